@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
