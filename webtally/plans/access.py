@@ -89,6 +89,28 @@ SELECT coalesce(reject_reason, 'accepted') AS outcome, count(*)::BIGINT AS lines
 FROM parsed GROUP BY 1
 """
 
+PARSE_ACCESS_LOG_SQL = "WITH" + ACCESS_CTE + """
+SELECT p.topic, p."partition", p."offset", p.raw,
+  a.ip_address, a.log_time, a.day, a.utc_offset, a.request,
+  CASE WHEN a.day IS NOT NULL AND regexp_full_match(p.f[4], '[0-9]+') THEN try_cast(p.f[4] AS INTEGER) END AS status,
+  CASE WHEN a.day IS NOT NULL AND regexp_full_match(p.f[5], '[0-9]+') THEN try_cast(p.f[5] AS BIGINT) END AS bytes_sent,
+  a.referer, a.browser, a.agent_ip, p.reject_reason
+FROM parsed p LEFT JOIN acc a USING (topic, "partition", "offset")
+"""
+
+SOURCE_TOPIC_GROUP_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS value FROM access_messages
+UNION
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS value FROM forum_messages
+"""
+
+SOURCE_TOPIC_DIRECT_SQL = """
+WITH m AS (SELECT "partition", min("offset") AS lo FROM forum_messages GROUP BY 1)
+SELECT DISTINCT f.topic, f."partition", f."offset", f."timestamp", decode(f.value) AS value
+FROM forum_messages f JOIN m USING ("partition")
+WHERE f."offset" >= m.lo + 100 AND f."offset" < m.lo + 600
+"""
+
 MESSAGE_VALUES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", decode(value) AS value FROM access_messages
 """
