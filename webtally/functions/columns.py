@@ -37,8 +37,18 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Characters with a meaning in Java regular expressions.
+REGEX_SPECIAL = ".$|()[]{}^?*+\\"
+
+
 def literal_regex(sep: str) -> str:
-    """A Java regular expression that matches ``sep`` literally."""
+    """A Java regular expression that matches ``sep`` literally.
+
+    A single ordinary character is returned as is, which lets Java's split take
+    its no-regex fast path.
+    """
+    if len(sep) == 1 and sep not in REGEX_SPECIAL:
+        return sep
     return r"\Q" + sep + r"\E"
 
 
@@ -57,8 +67,16 @@ def leading_field(line: str | Column, sep: str = "\t") -> Column:
     return F.substring_index(col_of(line), sep, 1)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _parts(text: Column, sep: str) -> Column:
+    # Single-character separators: Java's split takes its no-regex path.
+    return F.split(text, literal_regex(sep), -1)
+
+
+def _clock_interval(clock: Column) -> tuple[Column, Column]:
+    """(valid, interval) of an ``HH:mm:ss`` text already checked for shape."""
+    parts = _parts(clock, ":")
+    h, m, sec = (F.get(parts, i).cast("int") for i in range(3))
+    return (h < 24) & (m < 60) & (sec < 60), F.make_dt_interval(F.lit(0), h, m, sec)
 
 
 def parse_log_time(text: str | Column) -> Column:
@@ -66,15 +84,14 @@ def parse_log_time(text: str | Column) -> Column:
 
     The offset after the first space is ignored; the result is the time as
     written (TIMESTAMP_NTZ). Impossible dates, full month names, lower-case
-    months and malformed text give NULL instead of failing.
+    months and malformed text give NULL instead of failing. One pattern test
+    guards the exact shape; the calendar date is then checked by a date parse
+    and the clock by range tests, with no time-zone conversion anywhere.
     """
     t = F.substring_index(col_of(text), " ", 1)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(t, LOG_TIME_PATTERN, 2))
-    stamp = F.try_make_timestamp_ntz(
-        _group(t, LOG_TIME_PATTERN, 3), month.cast("int"), _group(t, LOG_TIME_PATTERN, 1),
-        _group(t, LOG_TIME_PATTERN, 4), _group(t, LOG_TIME_PATTERN, 5), _group(t, LOG_TIME_PATTERN, 6),
-    )
-    return F.when(t.rlike(LOG_TIME_PATTERN), stamp)
+    day = F.try_to_date(F.substring_index(t, ":", 1), "d/MMM/yyyy")
+    clock_ok, clock = _clock_interval(F.substring_index(t, ":", -3))
+    return F.when(t.rlike(LOG_TIME_PATTERN) & clock_ok, day.cast("timestamp_ntz") + clock)
 
 
 def utc_offset_text(text: str | Column) -> Column:
@@ -86,21 +103,15 @@ def utc_offset_text(text: str | Column) -> Column:
 def parse_event_time(text: str | Column) -> Column:
     """Wall time of ``yyyy-MM-dd HH:mm:ss`` (TIMESTAMP_NTZ); NULL unless a real date-time."""
     t = col_of(text)
-    stamp = F.try_make_timestamp_ntz(
-        _group(t, EVENT_TIME_PATTERN, 1), _group(t, EVENT_TIME_PATTERN, 2), _group(t, EVENT_TIME_PATTERN, 3),
-        _group(t, EVENT_TIME_PATTERN, 4), _group(t, EVENT_TIME_PATTERN, 5), _group(t, EVENT_TIME_PATTERN, 6),
-    )
-    return F.when(t.rlike(EVENT_TIME_PATTERN), stamp)
+    day = F.try_to_date(F.substring_index(t, " ", 1), "yyyy-MM-dd")
+    clock_ok, clock = _clock_interval(F.substring_index(t, " ", -1))
+    return F.when(t.rlike(EVENT_TIME_PATTERN) & clock_ok, day.cast("timestamp_ntz") + clock)
 
 
 def parse_day(text: str | Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd``, else NULL."""
     t = col_of(text)
-    d = F.try_make_timestamp_ntz(
-        _group(t, DAY_PATTERN, 1), _group(t, DAY_PATTERN, 2), _group(t, DAY_PATTERN, 3),
-        F.lit(0), F.lit(0), F.lit(0),
-    )
-    return F.when(t.rlike(DAY_PATTERN), F.to_date(d))
+    return F.when(t.rlike(DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def offset_seconds(offset: str | Column) -> Column:

@@ -23,28 +23,66 @@ def _cut(df: DataFrame, iteration: int) -> DataFrame:
     return df
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph given as distinct (left, right) edges.
+def _undirected(edges: DataFrame) -> DataFrame:
+    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
+    m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    out = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return _undirected(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    smaller = e.where(F.col("dst") < F.col("src"))
+    m = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    out = smaller.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")) \
+        .union(m.select("src", F.col("m").alias("dst")))
+    return _undirected(out)
+
 
-    Every node is labelled with the smallest left node (in byte order) of its
-    component, by alternating min-label propagation left -> right -> left until
-    no label changes. Returns (left labels, right labels).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of an undirected graph: the smallest node id in it.
+
+    Alternates the large-star and small-star steps (Kiveris et al., 2014) until
+    the edge set stops changing, which takes O(log^2 n) rounds; at that point
+    each component is a star around its smallest node. A round reads its input
+    edges several times, so every round's edges are checkpointed: the next
+    round's plan then starts from a stored table instead of the whole history.
+    Returns (node, component) for every node that has an edge.
     """
-    e = edges.select(left, right).distinct().cache()
-    labels = e.select(left).distinct().withColumn("label", F.col(left))
-    iteration = 0
+    e = _undirected(edges).checkpoint(eager=True)
     while True:
-        iteration += 1
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_labels = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_labels = _cut(new_labels, iteration)
-        changed = (new_labels.alias("n").join(labels.alias("o"), left)
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
+        after = _small_star(_large_star(e)).checkpoint(eager=True)
+        changed = after.exceptAll(e).limit(1).count() + e.exceptAll(after).limit(1).count()
+        e = after
         if changed == 0:
             break
-    right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-    return labels, right_labels
+    return e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component")) \
+        .select(F.col("src").alias("node"), "component")
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Connected components of a bipartite graph given as (left, right) edges.
+
+    Left and right values become distinct nodes (a value in both roles gives two
+    nodes). Every node is labelled with the smallest left value (in byte order)
+    of its component. Returns (left labels, right labels) with column ``label``.
+    """
+    tagged = edges.select(F.concat(F.lit("L"), F.col(left)).alias("src"),
+                          F.concat(F.lit("R"), F.col(right)).alias("dst")).distinct()
+    comp = connected_components(tagged)
+    is_left = F.substring("node", 1, 1) == "L"
+    name = F.expr("substring(node, 2)")
+    lefts = comp.where(is_left).select(name.alias(left), "component")
+    label = lefts.groupBy("component").agg(F.min(left).alias("label"))
+    left_labels = lefts.join(label, "component").select(left, "label")
+    right_labels = (comp.where(~is_left).select(name.alias(right), "component")
+                    .join(label, "component").select(right, "label"))
+    return left_labels, right_labels
 
 
 def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str) -> DataFrame:

@@ -49,8 +49,10 @@ def accepted_access(spark: SparkSession, data_dir: str, columns: list[str],
     keep = tuple(keep) + tuple(c for c in columns if c == "timestamp" and c not in keep)
     columns = [c for c in columns if c not in keep]
     parsed = access.parse_access_log(messages(spark, data_dir, ACCESS_TOPIC_TABLE), keep=keep)
-    return (access.accepted(parsed).select(*MESSAGE_ID, *keep, *columns)
-            .dropDuplicates(MESSAGE_ID))
+    # De-duplicate before filtering: a filter on the reason would be pushed below
+    # the parse and evaluate it twice, while a filter above the aggregate stays put.
+    unique = parsed.select(*MESSAGE_ID, *keep, *columns, "reject_reason").dropDuplicates(MESSAGE_ID)
+    return access.accepted(unique).drop("reject_reason")
 
 
 def parsed_forum(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -64,8 +66,8 @@ def accepted_forum(spark: SparkSession, data_dir: str, columns: list[str],
     keep = tuple(keep) + tuple(c for c in columns if c == "timestamp" and c not in keep)
     columns = [c for c in columns if c not in keep]
     parsed = forum.parse_forum_events(messages(spark, data_dir, FORUM_TOPIC_TABLE), keep=keep)
-    return (forum.accepted(parsed).select(*MESSAGE_ID, *keep, *columns)
-            .dropDuplicates(MESSAGE_ID))
+    unique = parsed.select(*MESSAGE_ID, *keep, *columns, "reject_reason").dropDuplicates(MESSAGE_ID)
+    return forum.accepted(unique).drop("reject_reason")
 
 
 def token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
