@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it agrees with that SQL.
+"""Every job that has check SQL beside it agrees with that SQL.
 
 A job ``name`` in a plan module is compared with the constant ``NAME_SQL`` of
 the same module, run in DuckDB over the same tables. The odd tables carry
@@ -40,7 +40,7 @@ def test_cases_cover_most_jobs():
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql_on_odd_tables(spark, odd, odd_duck, name, fn, sql):
+def test_job_matches_check_sql_on_odd_tables(spark, odd, odd_duck, name, fn, sql):
     assert_same(fn(spark, odd), odd_duck, sql)
 
 
@@ -49,7 +49,7 @@ SAMPLE = ["daily_pv", "daily_uv", "visitor_day_hits", "parse_forum_events", "cel
 
 
 @pytest.mark.parametrize("name", SAMPLE)
-def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
+def test_job_matches_check_sql_at_sf001(spark, sf001, name):
     fn, sql = next((f, s) for n, f, s in CASES if n == name)
     assert_same(fn(spark, sf001), duck(sf001), sql)
 

@@ -29,7 +29,7 @@ SIGNED_DIGITS = r"^-?[0-9]+\z"
 #: Decimal digits only.
 DIGITS = r"^[0-9]+\z"
 
-#: Seconds in the reference micro-batch interval.
+#: Seconds in the default micro-batch interval of the traffic jobs.
 BATCH_SECONDS = 5
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.functions.columns import batch_of, compose_key, format_day, leading_field
+from webtally.functions.columns import batch_of
 from webtally.operators import access, cells, traffic
 from webtally.plans.common import (
     ACCESS_TOPIC_TABLE, accepted_access, messages, parsed_access, prepare, report_days,
@@ -27,7 +27,7 @@ from webtally.sources.topics import MESSAGE_ID
 DEFAULT_FILTER_DAY = "2026-03-13"
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). ACCESS_CTE validates access lines the same way as
+# Check SQL (DuckDB). ACCESS_CTE validates access lines the same way as
 # parse_access_log: decoded messages once per identity, split on tabs, first
 # failing rule wins.
 # ---------------------------------------------------------------------------
@@ -582,13 +582,3 @@ def source_topic_direct(spark: SparkSession, data_dir: str, skip: int = 100, len
     ranges = offset_ranges_from_start(m, skip, length)
     return select_offset_ranges(m, ranges).dropDuplicates(MESSAGE_ID).select(
         "topic", "partition", "offset", "timestamp", "value")
-
-
-def leading_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leading tab field of every message (helper view)."""
-    return unique_messages(spark, data_dir, ACCESS_TOPIC_TABLE).select(
-        *MESSAGE_ID, leading_field("value").alias("first_field"))
-
-
-def visitor_keys(detail: DataFrame) -> DataFrame:
-    return detail.select(compose_key(format_day("day"), "agent_ip").alias("row_key"), "hits")

@@ -17,7 +17,7 @@ from webtally.sources.topics import MESSAGE_ID
 EXPORT_TOPIC = "forum-events-clean"
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). FORUM_CTE validates forum lines like parse_forum_events.
+# Check SQL (DuckDB). FORUM_CTE validates forum lines like parse_forum_events.
 # ---------------------------------------------------------------------------
 FORUM_CTE = r"""
 msg AS (

@@ -24,7 +24,7 @@ from webtally.streaming import traffic as tstream
 from webtally.streaming import users as ustream
 from webtally.streaming import windows as wstream
 
-# Reference SQL (DuckDB) for the streams whose results are fixed; they reuse the
+# Check SQL (DuckDB) for the streams whose results are fixed; they reuse the
 # batch definitions because a stream must end with the batch result.
 from webtally.plans.access import DAILY_TRAFFIC_SQL as STREAM_DAILY_TRAFFIC_SQL
 from webtally.plans.access import ACCESS_CTE

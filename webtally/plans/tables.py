@@ -19,7 +19,7 @@ from webtally.sources.tables import read_table
 DEFAULT_ROW_KEYS = ["Counter", "test", "2026-03-13", "no-such-row"]
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
 MERGED_CELLS_CTE = r"""
 cand AS (

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webtally.functions.columns import batch_of
 from webtally.operators import cells
 from webtally.operators import tokens as tok
 from webtally.plans.common import token_lines
 
-# Reference SQL (DuckDB). TOKEN_CTE splits lines like Java's String.split(","):
+# Check SQL (DuckDB). TOKEN_CTE splits lines like Java's String.split(","):
 # trailing empty tokens dropped, an empty line is one empty token.
 TOKEN_CTE = r"""
 lines AS (

@@ -14,7 +14,7 @@ def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     """Start ``stream`` with a ``foreachBatch`` handler and a checkpoint of consumed offsets.
 
     ``trigger`` is a processing-time interval such as ``"5 seconds"`` (the
-    reference micro-batch); ``available_now`` processes what is there and stops.
+    5-second micro-batch); ``available_now`` processes what is there and stops.
     """
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
