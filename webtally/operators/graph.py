@@ -55,11 +55,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component) for every node that has an edge.
     """
     e = _undirected(edges).checkpoint(eager=True)
+    size = e.count()
     while True:
         after = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = after.exceptAll(e).limit(1).count() + e.exceptAll(after).limit(1).count()
-        e = after
-        if changed == 0:
+        after_size = after.count()
+        # Both are sets: equal sizes and nothing new means the same edges.
+        same = after_size == size and after.exceptAll(e).limit(1).count() == 0
+        e, size = after, after_size
+        if same:
             break
     return e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component")) \
         .select(F.col("src").alias("node"), "component")

@@ -31,13 +31,13 @@ def unique_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 
 
 def parsed_access(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed access lines, one per message identity.
+    """Every access message parsed, one per message identity.
 
-    Parsing runs before the de-duplication shuffle so that only the columns a
-    job keeps travel through it (Catalyst prunes the rest).
+    The full output keeps the raw line, so the shuffle carries the line either
+    way; de-duplicating first lets the parse run after the shuffle, spread over
+    all shuffle partitions, and only once per message.
     """
-    parsed = access.parse_access_log(messages(spark, data_dir, ACCESS_TOPIC_TABLE), keep=keep)
-    return parsed.dropDuplicates(MESSAGE_ID)
+    return access.parse_access_log(unique_messages(spark, data_dir, ACCESS_TOPIC_TABLE), keep=keep)
 
 
 def accepted_access(spark: SparkSession, data_dir: str, columns: list[str],
@@ -56,8 +56,8 @@ def accepted_access(spark: SparkSession, data_dir: str, columns: list[str],
 
 
 def parsed_forum(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    parsed = forum.parse_forum_events(messages(spark, data_dir, FORUM_TOPIC_TABLE), keep=keep)
-    return parsed.dropDuplicates(MESSAGE_ID)
+    """Every forum message parsed, one per message identity (de-duplicated first)."""
+    return forum.parse_forum_events(unique_messages(spark, data_dir, FORUM_TOPIC_TABLE), keep=keep)
 
 
 def accepted_forum(spark: SparkSession, data_dir: str, columns: list[str],

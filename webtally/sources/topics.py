@@ -91,15 +91,24 @@ def offset_ranges_from_start(messages: DataFrame, skip: int, length: int) -> Dat
                     (F.col("m") + skip + length).alias("until_offset")))
 
 
-def select_offset_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+#: Largest number of offset ranges that is broadcast to every task.
+MAX_BROADCAST_RANGES = 200_000
+
+
+def select_offset_ranges(messages: DataFrame, ranges: DataFrame,
+                         max_broadcast_ranges: int = MAX_BROADCAST_RANGES) -> DataFrame:
     """Messages whose offset lies in [from_offset, until_offset) of a range for its partition.
 
-    ``ranges`` has one row per (topic, partition) range; it is small (bounded by
-    the topic's partition count), so the adaptive planner broadcasts it after
-    measuring it at run time.
+    The range list is counted first: when it is within ``max_broadcast_ranges``
+    (it normally has a few rows per topic partition) it is broadcast, so every
+    task filters its own messages and no topic partition is gathered into one
+    task. A longer list falls back to a shuffled join, where adaptive skew
+    handling splits oversized topic partitions.
     """
     r = ranges.select(F.col("topic").alias("r_topic"), F.col("partition").alias("r_partition"),
                       "from_offset", "until_offset")
+    if r.count() <= max_broadcast_ranges:
+        r = F.broadcast(r)
     cond = ((messages["topic"] == r["r_topic"]) & (messages["partition"] == r["r_partition"])
             & (messages["offset"] >= r["from_offset"]) & (messages["offset"] < r["until_offset"]))
     return messages.join(r, cond, "left_semi")
