@@ -87,3 +87,17 @@ def test_tumbling_windows_have_one_count_per_token_across_batches(spark, odd):
     wstream.run_token_windows_available(stream, root, "10 seconds")
     assert_same(wstream.read_window_counts(spark, root), duck(odd), STREAM_TUMBLING_TOKENS_SQL)
     assert os.path.isdir(os.path.join(root, "checkpoint"))
+
+
+def test_an_empty_topic_gives_empty_tables(spark):
+    inbox = tempfile.mkdtemp(prefix="empty-inbox-")
+    spark.createDataFrame([], MESSAGE_ENVELOPE).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(MESSAGE_ENVELOPE).parquet(inbox)
+    paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="empty-"))
+    tstream.run_traffic_available(stream, paths)
+    assert tstream.read_summary(spark, paths).count() == 0
+    assert tstream.read_summary(spark, paths).columns == ["day", "pv", "uv"]
+    root = tempfile.mkdtemp(prefix="empty-counters-")
+    cstream.run_counters_available(spark.readStream.schema(MESSAGE_ENVELOPE).parquet(inbox), root,
+                                   cstream.token_deltas)
+    assert cstream.read_totals(spark, root).count() == 0

@@ -75,6 +75,9 @@ def fan_out(outputs: Sequence[BatchOutput]) -> BatchOutput:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         try:
             for output in outputs:
                 output(batch, batch_id)
@@ -93,9 +96,14 @@ def batch_partition_writer(path: str, transform: Callable[[DataFrame], DataFrame
     return write
 
 
-def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table written by these sinks."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by these sinks; a table never written (no batch had
+    rows yet) reads as empty with ``schema`` (a DDL string)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)

@@ -21,7 +21,7 @@ from webtally.functions.columns import format_day
 from webtally.operators import forum
 from webtally.operators.counters import totals_from_deltas
 from webtally.operators.tokens import tokens_only
-from webtally.sources.sinks import write_partitions
+from webtally.sources.sinks import read_written, write_partitions
 from webtally.streaming.runner import run_until_done, start_foreach_batch
 from webtally.streaming.traffic import DEFAULT_DEDUP_DELAY, unique_message_stream
 
@@ -55,6 +55,8 @@ class DeltaSink:
         self.deltas = deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         out = self.deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(out, self.path, ["batch_id"])
 
@@ -82,4 +84,5 @@ def run_counters_available(envelopes: DataFrame, root: str, deltas: Callable[[Da
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current counters: the sum of every stored batch's deltas."""
     delta_path, _ = counter_paths(root)
-    return totals_from_deltas(spark.read.parquet(delta_path))
+    deltas = read_written(spark, delta_path, "row_key string, qualifier string, delta bigint, batch_id bigint")
+    return totals_from_deltas(deltas)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from webtally.operators import forum
-from webtally.sources.sinks import write_partitions
+from webtally.sources.sinks import read_written, write_partitions
 from webtally.streaming.runner import run_until_done, start_foreach_batch
 from webtally.streaming.traffic import DEFAULT_DEDUP_DELAY, unique_message_stream
 
@@ -29,6 +29,8 @@ class UpdateSink:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, ["batch_id"])
 
 
@@ -44,7 +46,10 @@ def run_first_seen_available(envelopes: DataFrame, root: str) -> None:
 
 
 def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    updates = spark.read.parquet(os.path.join(root, "updates"))
+    updates = read_written(spark, os.path.join(root, "updates"),
+                           "user_id bigint, first struct<event_time: timestamp_ntz, epoch_ms: bigint, "
+                           "partition: int, offset: bigint, channel: string, action: string>, "
+                           "events bigint, batch_id bigint")
     latest = updates.groupBy("user_id").agg(F.max_by(F.struct("first", "events"), "batch_id").alias("u"))
     return latest.select("user_id", F.col("u.first.event_time").alias("first_time"),
                          F.col("u.first.channel").alias("channel"), F.col("u.first.action").alias("action"),

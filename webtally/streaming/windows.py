@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from webtally.functions.columns import ntz_epoch_micros
 from webtally.operators import forum
 from webtally.operators.tokens import tokens_only
-from webtally.sources.sinks import write_partitions
+from webtally.sources.sinks import read_written, write_partitions
 from webtally.sources.topics import decode_messages
 from webtally.streaming.runner import run_until_done, start_foreach_batch
 
@@ -35,6 +35,8 @@ class WindowCellSink:
         self.path, self.key_col, self.family = path, key_col, family
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         out = batch.select(
             F.date_format("window.start", "yyyy-MM-dd HH:mm:ss").alias("row_key"),
             F.lit(self.family).alias("family"),
@@ -73,7 +75,10 @@ def run_token_windows_available(lines: DataFrame, root: str, length: str, slide:
 
 def read_window_counts(spark: SparkSession, root: str, key_name: str = "token") -> DataFrame:
     """Current window counts: the newest written version of each (window, key) cell."""
-    written = spark.read.parquet(os.path.join(root, "cells"))
+    written = read_written(spark, os.path.join(root, "cells"),
+                           "row_key string, family string, qualifier string, value string, "
+                           "version struct<batch_id: bigint, offset: bigint>, window_start timestamp, "
+                           "window_end timestamp, batch_id bigint")
     latest = written.groupBy("window_start", "qualifier").agg(
         F.max_by(F.struct("window_end", "value"), "batch_id").alias("w"))
     return latest.select("window_start", F.col("w.window_end").alias("window_end"),
