@@ -277,6 +277,25 @@ FROM m GROUP BY topic, "partition"
 """
 
 
+STATUS_DAILY_SQL = "WITH" + ACCESS_CTE + """,
+st AS (
+  SELECT day, CASE WHEN regexp_full_match(f3, '[0-9]+') THEN try_cast(f3 AS INTEGER) END AS status,
+         CASE WHEN regexp_full_match(f4, '[0-9]+') THEN try_cast(f4 AS BIGINT) END AS bytes_sent
+  FROM (SELECT a.day, p.f[4] AS f3, p.f[5] AS f4 FROM acc a JOIN parsed p USING (topic, "partition", "offset"))
+)
+SELECT day, status, count(*)::BIGINT AS hits, sum(bytes_sent)::BIGINT AS bytes_sent,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM st GROUP BY day, status
+"""
+
+REFERER_HOSTS_DAILY_SQL = "WITH" + ACCESS_CTE + """,
+hosts AS (
+  SELECT day, lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)) AS host FROM acc
+)
+SELECT day, host, count(*)::BIGINT AS hits FROM hosts WHERE host <> '' GROUP BY day, host
+"""
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
@@ -582,3 +601,24 @@ def source_topic_direct(spark: SparkSession, data_dir: str, skip: int = 100, len
     ranges = offset_ranges_from_start(m, skip, length)
     return select_offset_ranges(m, ranges).dropDuplicates(MESSAGE_ID).select(
         "topic", "partition", "offset", "timestamp", "value")
+
+
+def status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted hits and bytes per day and HTTP status, with the status's share of the day.
+
+    A NULL status stands for a status field that is not a number (for example ``-``).
+    """
+    lines = accepted_access(spark, data_dir, ["day", "status", "bytes_sent"])
+    per_status = lines.groupBy("day", "status").agg(F.count(F.lit(1)).alias("hits"),
+                                                     F.sum("bytes_sent").cast("long").alias("bytes_sent"))
+    day_total = per_status.groupBy("day").agg(F.sum("hits").alias("day_hits"))
+    return (per_status.join(day_total, "day")
+            .select("day", "status", "hits", "bytes_sent", (F.col("hits") / F.col("day_hits")).alias("share")))
+
+
+def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted hits per day and referring host (lower-cased), for lines with an absolute referer URL."""
+    lines = accepted_access(spark, data_dir, ["day", "referer"])
+    host = F.lower(F.regexp_extract("referer", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)", 1))
+    return (lines.select("day", host.alias("host")).where(F.col("host") != "")
+            .groupBy("day", "host").agg(F.count(F.lit(1)).alias("hits")))
