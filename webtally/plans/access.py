@@ -499,7 +499,9 @@ def compact_visitor_detail(spark: SparkSession, data_dir: str, settle_hours: int
 
     lines = accepted_access(spark, data_dir, ["day", "agent_ip", "timestamp"])
     per_batch = traffic.visitor_day_hits(lines.withColumn("batch_id", batch_of("timestamp")), ("batch_id",))
-    closed = closed_days(lines, settle_hours)
+    # The horizon is the newest arrival of any message, accepted or not.
+    horizon = messages(spark, data_dir, ACCESS_TOPIC_TABLE).agg(F.max("timestamp")).first()[0]
+    closed = closed_days(lines, settle_hours, horizon)
     out = work_dir(spark, "compacted-detail")
     return compact_detail(spark, per_batch, closed, out)
 
