@@ -35,7 +35,7 @@ def test_daily_traffic_stream_equals_batch_over_many_files(spark, odd):
     inbox = chunked_inbox(spark, odd, "access_messages", 5)
     stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="traffic-"))
-    tstream.run_traffic_available(stream, paths)
+    tstream.run_traffic_available(stream, paths, fold_every=2)
     con = duck(odd)
     assert_same(tstream.read_summary(spark, paths), con, DAILY_TRAFFIC_SQL)
     assert_same(tstream.read_detail(spark, paths), con, VISITOR_DAY_HITS_SQL)
@@ -51,14 +51,14 @@ def test_hourly_traffic_stream_equals_batch(spark, odd):
     inbox = chunked_inbox(spark, odd, "access_messages", 3)
     stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="hourly-"))
-    tstream.run_traffic_available(stream, paths, grain="hour")
+    tstream.run_traffic_available(stream, paths, grain="hour", fold_every=3)
     assert_same(tstream.read_summary(spark, paths, "hour"), duck(odd), STREAM_HOURLY_TRAFFIC_SQL)
 
 
 def test_rerunning_a_batch_leaves_the_tables_unchanged(spark, odd):
     batch = decode_messages(read_table(spark, odd, "access_messages")).dropDuplicates(["topic", "partition", "offset"])
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="replay-"))
-    sink = tstream.TrafficSink(paths)
+    sink = tstream.TrafficSink(paths, fold_every=1)
     sink(batch, 0)
     first = sorted(tstream.read_summary(spark, paths).collect())
     sink(batch, 0)
