@@ -10,9 +10,9 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from webtally.plans import access, analytics, forum, streams, tables, tokens
+from webtally.plans import access, analytics, fields, forum, streams, tables, tokens
 
-MODULES = [access, forum, tokens, tables, analytics, streams]
+MODULES = [access, forum, tokens, tables, analytics, streams, fields]
 
 
 def pairs():
