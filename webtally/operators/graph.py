@@ -1,9 +1,9 @@
 """Graph jobs on DataFrames: connected components and PageRank.
 
-Both iterate joins and grouped aggregates until a fixed point. Per-iteration
-results are cached, and every few iterations the lineage is cut with a
-reliable ``checkpoint()`` into the session's checkpoint folder, so a lost
-executor recomputes at most a few iterations.
+Both iterate joins and grouped aggregates until a fixed point. The iterated
+state is written with a reliable ``checkpoint()`` into the session's
+checkpoint folder (every round for components, every block of iterations for
+PageRank), so plans stay small and a lost executor recomputes little.
 """
 
 from __future__ import annotations
@@ -11,16 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Iterations between reliable checkpoints of the iterated state.
-CHECKPOINT_EVERY = 8
-
-
-def _cut(df: DataFrame, iteration: int) -> DataFrame:
-    if iteration % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    df = df.cache()
-    df.count()
-    return df
+from webtally.session import checkpoint_root
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -30,7 +21,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
-    m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    m = e.groupBy("src").agg(F.min("dst").alias("mn")).select("src", F.least("mn", "src").alias("m"))
     out = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return _undirected(out)
 
@@ -54,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round's plan then starts from a stored table instead of the whole history.
     Returns (node, component) for every node that has an edge.
     """
+    checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
     size = e.count()
     while True:
@@ -64,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e, size = after, after_size
         if same:
             break
-    return e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component")) \
-        .select(F.col("src").alias("node"), "component")
+    return (e.groupBy("src").agg(F.min("dst").alias("mn"))
+            .select(F.col("src").alias("node"), F.least("mn", "src").alias("component")))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -116,6 +108,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     re-planning is paused inside the loop so that this co-partitioning holds.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     aqe = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -18,6 +18,13 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
+    # Target shuffle partitions of about 256 MB after adaptive coalescing, and
+    # input splits of the same size; set spark.sql.shuffle.partitions high on a
+    # cluster (a few per core) and let adaptive execution merge small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
