@@ -33,11 +33,11 @@ def closed_days(lines: DataFrame, settle_hours: int, horizon=None) -> DataFrame:
 def compact_detail(spark: SparkSession, per_batch: DataFrame, days: DataFrame, location: str) -> DataFrame:
     """Fold the per-batch rows of ``days`` into one row per visitor-day at ``location``.
 
-    ``days`` holds calendar days (one row each), so the semi join is planned with
-    it as the small side. The write goes to a fresh location; nothing is visible
+    The write goes to a fresh location; nothing is visible
     to readers until Spark commits the whole job.
     """
-    folded = (per_batch.join(days, "day", "left_semi")
+    # ``days`` has one row per calendar day: a bounded, broadcast-sized list.
+    folded = (per_batch.join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
               .groupBy("day", "agent_ip").agg(F.sum("hits").cast("long").alias("hits")))
     write_partitions(folded, location, ["day"])
     return spark.read.parquet(location).select("day", "agent_ip", "hits")
@@ -45,6 +45,7 @@ def compact_detail(spark: SparkSession, per_batch: DataFrame, days: DataFrame, l
 
 def current_detail(per_batch: DataFrame, compacted: DataFrame) -> DataFrame:
     """The visitor detail readers should see: compacted days plus open days' batch rows."""
-    open_rows = (per_batch.join(compacted.select("day").distinct(), "day", "left_anti")
+    compacted_days = F.broadcast(compacted.select("day").distinct())
+    open_rows = (per_batch.join(compacted_days, "day", "left_anti")
                  .groupBy("day", "agent_ip").agg(F.sum("hits").cast("long").alias("hits")))
     return compacted.select("day", "agent_ip", "hits").unionByName(open_rows)
