@@ -101,3 +101,31 @@ def test_an_empty_topic_gives_empty_tables(spark):
     cstream.run_counters_available(spark.readStream.schema(MESSAGE_ENVELOPE).parquet(inbox), root,
                                    cstream.token_deltas)
     assert cstream.read_totals(spark, root).count() == 0
+
+
+def test_forum_streams_equal_batch_over_many_files(spark, odd):
+    from webtally.plans.streams import STREAM_CHANNEL_DAY_COUNTERS_SQL, STREAM_USER_FIRST_SEEN_SQL
+    from webtally.streaming import users as ustream
+
+    inbox = chunked_inbox(spark, odd, "forum_messages", 4)
+    con = duck(odd)
+
+    def stream():
+        return spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
+
+    root = tempfile.mkdtemp(prefix="first-seen-")
+    ustream.run_first_seen_available(stream(), root)
+    assert_same(ustream.read_first_seen(spark, root), con, STREAM_USER_FIRST_SEEN_SQL)
+    root = tempfile.mkdtemp(prefix="channel-days-")
+    cstream.run_counters_available(stream(), root, cstream.channel_day_view_deltas)
+    assert_same(cstream.read_totals(spark, root), con, STREAM_CHANNEL_DAY_COUNTERS_SQL)
+
+
+def test_sliding_windows_over_many_files(spark, odd):
+    from webtally.plans.tokens import STREAM_SLIDING_TOKENS_SQL
+
+    inbox = chunked_inbox(spark, odd, "token_lines", 3, time_col="arrival")
+    stream = spark.readStream.schema(TEXT_LINE).option("maxFilesPerTrigger", 1).parquet(inbox)
+    root = tempfile.mkdtemp(prefix="sliding-")
+    wstream.run_token_windows_available(stream, root, "3 seconds", "1 second")
+    assert_same(wstream.read_window_counts(spark, root), duck(odd), STREAM_SLIDING_TOKENS_SQL)
