@@ -90,7 +90,7 @@ def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
-             block: int = 10) -> DataFrame:
+             block: int = 4) -> DataFrame:
     """PageRank over distinct directed edges (src, dst) with dangling mass spread evenly.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + sum over dangling u of r(u)/N).
