@@ -28,10 +28,11 @@ def test_version_order_null_oldest_and_ties_by_bytes(spark):
 def test_counters_add_deltas_and_skip_lower_attempts(spark):
     store = spark.createDataFrame([("Counter", "a", 1)], COUNTER)
     deltas = spark.createDataFrame([("Counter", "a", 2, 0, 0), ("Counter", "a", 3, 0, 0), ("Counter", "a", -1, 0, 0),
-                                    ("Counter", "b", 5, 1, 0), ("Counter", "b", 7, 1, 1), ("Counter", "b", 7, 1, 1)],
+                                    ("Counter", "b", 5, 1, 0), ("Counter", "b", 7, 1, 1), ("Counter", "b", 7, 1, 1),
+                                    ("Counter", "partial", 9, 1, 0)],
                                    COUNTER_DELTA)
     merged = {r["qualifier"]: r["value"] for r in counters.apply_deltas(store, deltas).collect()}
-    assert merged == {"a": 5, "b": 14}
+    assert merged == {"a": 5, "b": 14, "partial": 0}
     keys = spark.createDataFrame([("Counter", "a"), ("Counter", "zz"), ("counter", "a"), ("Counter", None),
                                   ("Counter", "a")], COUNTER_KEY)
     got = {(r["row_key"], r["qualifier"]): (r["value"], r["found"]) for r in

@@ -32,9 +32,16 @@ def collapse_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def apply_deltas(store: DataFrame, deltas: DataFrame) -> DataFrame:
-    """New totals: stored value (0 if absent) plus the counted deltas (0 if none)."""
-    d = counted_attempts(deltas).select(*COUNTER_KEY, F.col("delta").alias("value"))
-    return (store.select(*COUNTER_KEY, "value").unionByName(d)
+    """New totals: stored value (0 if absent) plus the counted deltas (0 if none).
+
+    Every key of either table gets a row, including a key that only appears in
+    an attempt that does not count (its total is then its stored value or 0).
+    """
+    last = deltas.groupBy("batch_id").agg(F.max("attempt").alias("last_attempt"))
+    marked = deltas.join(last, "batch_id").select(
+        *COUNTER_KEY,
+        F.when(F.col("attempt") == F.col("last_attempt"), F.col("delta")).otherwise(F.lit(0)).alias("value"))
+    return (store.select(*COUNTER_KEY, "value").unionByName(marked)
             .groupBy(*COUNTER_KEY).agg(F.sum("value").cast("long").alias("value")))
 
 

@@ -75,7 +75,8 @@ counted AS (SELECT d.* FROM counter_deltas d JOIN last USING (batch_id, attempt)
 merged AS (
   SELECT row_key, qualifier, sum(value)::BIGINT AS value FROM (
     SELECT row_key, qualifier, value FROM counter_store
-    UNION ALL SELECT row_key, qualifier, delta FROM counted) GROUP BY row_key, qualifier
+    UNION ALL SELECT row_key, qualifier, delta FROM counted
+    UNION ALL SELECT row_key, qualifier, 0 FROM counter_deltas) GROUP BY row_key, qualifier
 )
 """
 
