@@ -129,3 +129,20 @@ def test_sliding_windows_over_many_files(spark, odd):
     root = tempfile.mkdtemp(prefix="sliding-")
     wstream.run_token_windows_available(stream, root, "3 seconds", "1 second")
     assert_same(wstream.read_window_counts(spark, root), duck(odd), STREAM_SLIDING_TOKENS_SQL)
+
+
+def test_lagging_partitions_and_late_copies_count_once(spark, odd):
+    # Files cut by topic partition, so one batch's arrival times run days ahead
+    # of the next one's; a later file redelivers copies of processed messages.
+    df = read_table(spark, odd, "access_messages")
+    inbox = tempfile.mkdtemp(prefix="lagging-")
+    parts = sorted(r[0] for r in df.select("partition").distinct().collect())
+    for p in parts[:2]:
+        df.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(inbox)
+    df.where(F.col("partition").isin(parts[:2]) & (F.col("offset") % 3 == 0)).coalesce(1) \
+        .write.mode("append").parquet(inbox)
+    df.where(~F.col("partition").isin(parts[:2])).coalesce(1).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
+    paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="lagging-traffic-"))
+    tstream.run_traffic_available(stream, paths, fold_every=2)
+    assert_same(tstream.read_summary(spark, paths), duck(odd), DAILY_TRAFFIC_SQL)

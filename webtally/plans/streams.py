@@ -18,11 +18,12 @@ from webtally.plans.common import ACCESS_TOPIC_TABLE, FORUM_TOPIC_TABLE, TOKEN_L
 from webtally.session import work_dir
 from webtally.sources.lines import read_line_table
 from webtally.sources.sinks import batch_partition_writer, fan_out
-from webtally.sources.topics import read_envelopes
+from webtally.sources.topics import decode_messages, read_envelopes
 from webtally.streaming import counters as cstream
 from webtally.streaming import traffic as tstream
 from webtally.streaming import users as ustream
 from webtally.streaming import windows as wstream
+from webtally.streaming.ledger import exactly_once
 
 # Check SQL (DuckDB) for the streams whose results are fixed; they reuse the
 # batch definitions because a stream must end with the batch result.
@@ -166,8 +167,8 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from webtally.streaming.runner import run_until_done, start_foreach_batch
 
     root = work_dir(spark, "batch-metrics")
-    stream = tstream.unique_message_stream(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
-    sink = tstream.BatchMetricsSink(os.path.join(root, "metrics"))
+    stream = decode_messages(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
+    sink = exactly_once(tstream.BatchMetricsSink(os.path.join(root, "metrics")), os.path.join(root, "offsets"))
     run_until_done(start_foreach_batch(stream, sink, os.path.join(root, "checkpoint"), available_now=True))
     return spark.read.parquet(os.path.join(root, "metrics")).select(
         F.col("bucket").alias("batch_id"), "lines", "accepted", "visitors")
@@ -190,8 +191,9 @@ def sink_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarantine": lambda b: access.rejected(access.parse_access_log(b)),
         "visitor_detail": lambda b: traffic.visitor_day_hits(access.accepted(access.parse_access_log(b))),
     }
-    handler = fan_out([batch_partition_writer(os.path.join(root, name), fn) for name, fn in outputs.items()])
-    stream = tstream.unique_message_stream(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
+    handler = exactly_once(fan_out([batch_partition_writer(os.path.join(root, name), fn)
+                                    for name, fn in outputs.items()]), os.path.join(root, "offsets"))
+    stream = decode_messages(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
     run_until_done(start_foreach_batch(stream, handler, os.path.join(root, "checkpoint"), available_now=True))
     written = [spark.read.parquet(os.path.join(root, name)).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows")).withColumn("output", F.lit(name)) for name in outputs]

@@ -5,7 +5,8 @@ as deltas under its own ``batch_id`` partition, replacing that partition if the
 batch runs again. Totals are the sum of all stored deltas, so replays,
 restarts and different batch cuts give the same counters. The checkpoint
 records which batches are committed; a batch that crashed half-way is re-run
-with the same id and the same input.
+with the same id and the same input. Redelivered messages are dropped by the
+offset ledger before counting.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from webtally.functions.columns import format_day
 from webtally.operators import forum
 from webtally.operators.counters import totals_from_deltas
 from webtally.operators.tokens import tokens_only
+from webtally.sources.topics import decode_messages
 from webtally.sources.sinks import read_written, write_partitions
 from webtally.streaming.runner import run_until_done, start_foreach_batch
-from webtally.streaming.traffic import DEFAULT_DEDUP_DELAY, unique_message_stream
+from webtally.streaming.ledger import exactly_once
 
 #: Row that holds the all-time token totals.
 TOKEN_COUNTER_ROW = "Counter"
@@ -65,20 +67,23 @@ def counter_paths(root: str) -> tuple[str, str]:
     return os.path.join(root, "deltas"), os.path.join(root, "checkpoint")
 
 
+def offsets_path(root: str) -> str:
+    return os.path.join(root, "offsets")
+
+
 def start_counter_stream(envelopes: DataFrame, root: str, deltas: Callable[[DataFrame], DataFrame], *,
-                         handler=None, trigger: str | None = "2 seconds", available_now: bool = False,
-                         dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                         handler=None, trigger: str | None = "2 seconds",
+                         available_now: bool = False) -> StreamingQuery:
     """Start a counter stream over a topic; deltas go to ``root/deltas``."""
     delta_path, checkpoint = counter_paths(root)
-    stream = unique_message_stream(envelopes, dedup_delay)
-    return start_foreach_batch(stream, handler or DeltaSink(delta_path, deltas), checkpoint,
+    sink = exactly_once(handler or DeltaSink(delta_path, deltas), offsets_path(root))
+    return start_foreach_batch(decode_messages(envelopes), sink, checkpoint,
                                trigger=trigger, available_now=available_now)
 
 
 def run_counters_available(envelopes: DataFrame, root: str, deltas: Callable[[DataFrame], DataFrame], *,
-                           handler=None, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> None:
-    run_until_done(start_counter_stream(envelopes, root, deltas, handler=handler,
-                                        available_now=True, dedup_delay=dedup_delay))
+                           handler=None) -> None:
+    run_until_done(start_counter_stream(envelopes, root, deltas, handler=handler, available_now=True))
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,10 @@
-"""First-seen records of forum users, kept current from the stream."""
+"""First-seen records of forum users, kept current from the stream.
+
+Each micro-batch writes, per user, its earliest accepted event and its event
+count under its own ``batch_id`` partition; the current record of a user is
+the earliest of those events and the sum of the counts. Nothing is held in
+streaming state, and a re-run batch replaces its own partition.
+"""
 
 from __future__ import annotations
 
@@ -10,35 +16,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from webtally.operators import forum
 from webtally.sources.sinks import read_written, write_partitions
+from webtally.sources.topics import decode_messages
+from webtally.streaming.ledger import exactly_once
 from webtally.streaming.runner import run_until_done, start_foreach_batch
-from webtally.streaming.traffic import DEFAULT_DEDUP_DELAY, unique_message_stream
+
+#: Fields of the first event, in the order that decides which event is first.
+FIRST_FIELDS = ["event_time", "epoch_ms", "partition", "offset", "channel", "action"]
 
 
-def first_seen_aggregate(messages: DataFrame) -> DataFrame:
-    """Streaming per-user earliest event and event count (state: one row per user)."""
+def first_seen_rows(messages: DataFrame) -> DataFrame:
+    """Per identified user: earliest accepted event and number of accepted events."""
     ev = forum.accepted(forum.parse_forum_events(messages, keep=("partition", "offset")))
     ev = ev.where(F.col("user_id").isNotNull())
-    first = F.min(F.struct("event_time", "epoch_ms", "partition", "offset", "channel", "action"))
-    return ev.groupBy("user_id").agg(first.alias("first"), F.count(F.lit(1)).alias("events"))
-
+    return ev.groupBy("user_id").agg(F.min(F.struct(*FIRST_FIELDS)).alias("first"), F.count(F.lit(1)).alias("events"))
 
-class UpdateSink:
-    """Writes each batch's updated rows under ``batch_id``; readers keep the newest per key."""
 
+class FirstSeenSink:
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, ["batch_id"])
+        rows = first_seen_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitions(rows, self.path, ["batch_id"])
 
 
 def start_first_seen(envelopes: DataFrame, root: str, *, trigger: str | None = "5 seconds",
-                     available_now: bool = False, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
-    agg = first_seen_aggregate(unique_message_stream(envelopes, dedup_delay))
-    return start_foreach_batch(agg, UpdateSink(os.path.join(root, "updates")), os.path.join(root, "checkpoint"),
-                               trigger=trigger, available_now=available_now, output_mode="update")
+                     available_now: bool = False) -> StreamingQuery:
+    sink = exactly_once(FirstSeenSink(os.path.join(root, "updates")), os.path.join(root, "offsets"))
+    return start_foreach_batch(decode_messages(envelopes), sink, os.path.join(root, "checkpoint"),
+                               trigger=trigger, available_now=available_now)
 
 
 def run_first_seen_available(envelopes: DataFrame, root: str) -> None:
@@ -50,7 +58,7 @@ def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
                            "user_id bigint, first struct<event_time: timestamp_ntz, epoch_ms: bigint, "
                            "partition: int, offset: bigint, channel: string, action: string>, "
                            "events bigint, batch_id bigint")
-    latest = updates.groupBy("user_id").agg(F.max_by(F.struct("first", "events"), "batch_id").alias("u"))
-    return latest.select("user_id", F.col("u.first.event_time").alias("first_time"),
-                         F.col("u.first.channel").alias("channel"), F.col("u.first.action").alias("action"),
-                         F.col("u.events").alias("events"))
+    merged = updates.groupBy("user_id").agg(F.min("first").alias("first"), F.sum("events").alias("events"))
+    return merged.select("user_id", F.col("first.event_time").alias("first_time"),
+                         F.col("first.channel").alias("channel"), F.col("first.action").alias("action"),
+                         F.col("events").cast("long").alias("events"))

@@ -100,7 +100,10 @@ def channel_views_with_watermark(envelopes: DataFrame, length: str = "1 minute",
     """
     ev = forum.parse_forum_events(decode_messages(envelopes))
     views = forum_event_instant(forum.views(forum.accepted(ev)))
+    # Copies share the original's event time, so the same watermark bounds the
+    # de-duplication state.
     return (views.withWatermark("event_ts", watermark)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
             .groupBy(F.window("event_ts", length).alias("window"), "channel")
             .agg(F.count(F.lit(1)).alias("count")))
 
