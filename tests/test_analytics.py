@@ -171,3 +171,16 @@ def test_bot_flags(spark):
     assert out["H"]["is_bot"] and "heavy_share" in out["H"]["reasons"] and "burst_rate" in out["H"]["reasons"]
     assert out["K"]["is_bot"] and out["K"]["reasons"] == ["bot_user_agent"]
     assert not out["N3"]["is_bot"]
+
+
+def test_daily_sketches_do_not_depend_on_batches(spark, sf001):
+    from webtally.functions.columns import batch_of
+    from webtally.operators.sketches import daily_uv_estimate
+    lines = access_plans.accepted_access(spark, sf001, ["day", "agent_ip", "timestamp"])
+    direct = {r["day"]: (r["pv"], r["uv_estimate"]) for r in daily_uv_estimate(lines).collect()}
+    batched = {r["day"]: (r["pv"], r["uv_estimate"]) for r in
+               daily_uv_estimate(lines.withColumn("batch_id", batch_of("timestamp")), by_batch=True).collect()}
+    assert direct.keys() == batched.keys()
+    for d in direct:
+        assert direct[d][0] == batched[d][0]
+        assert abs(direct[d][1] - batched[d][1]) <= 0.02 * direct[d][1]

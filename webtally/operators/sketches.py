@@ -33,8 +33,20 @@ def merge_sketches(sketches: DataFrame, keys: list[str], count_name: str = "n")
                  F.sum(count_name).cast("long").alias(count_name)))
 
 
-def daily_uv_estimate(lines: DataFrame, lg_config_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Exact PV and estimated UV per day, built from per-(batch, day) sketches."""
+def daily_uv_estimate(lines: DataFrame, lg_config_k: int = DEFAULT_LG_K, by_batch: bool = False) -> DataFrame:
+    """Exact PV and estimated UV per day.
+
+    The sketch aggregate is partial: every task builds one sketch per day and
+    the shuffle carries only those sketches, which are then unioned. With
+    ``by_batch`` the sketches are first kept per (batch, day), the form a stream
+    stores batch by batch, and unioned per day; the union does not depend on the
+    split.
+    """
+    if not by_batch:
+        return (lines.groupBy("day")
+                .agg(F.count(F.lit(1)).alias("pv"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg(F.col("agent_ip"), lg_config_k))
+                     .cast("double").alias("uv_estimate")))
     per_batch = distinct_sketches(lines, ["batch_id", "day"], "agent_ip", lg_config_k, "pv")
     merged = merge_sketches(per_batch, ["day"], "pv")
     return merged.select("day", "pv", F.col("estimate").alias("uv_estimate"))

@@ -555,13 +555,12 @@ def visitor_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_uv(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Exact PV and a HyperLogLog estimate of UV per day, with fixed memory per day.
 
-    Sketches are built per (5 s batch, day) and merged per day, the way a stream
-    would store them; a union of HLL sketches is independent of the split.
+    Each task keeps one sketch per day and only sketches are shuffled; sketch
+    unions do not depend on how the input was split.
     """
     from webtally.operators.sketches import daily_uv_estimate
 
-    lines = accepted_access(spark, data_dir, ["day", "agent_ip", "timestamp"])
-    return daily_uv_estimate(lines.withColumn("batch_id", batch_of("timestamp")), lg_config_k)
+    return daily_uv_estimate(accepted_access(spark, data_dir, ["day", "agent_ip"]), lg_config_k)
 
 
 def replay_dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
