@@ -244,10 +244,7 @@ def forum_event_export(spark: SparkSession, data_dir: str, topic: str = EXPORT_T
 
 def approx_channel_users_hourly(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Exact views and HLL-estimated distinct identified viewers per hour and channel."""
-    from webtally.operators.sketches import distinct_sketches, merge_sketches
-
     v = _views(spark, data_dir, ["event_time", "channel", "user_id"]).where(F.col("user_id").isNotNull())
-    v = v.withColumn("hour_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
-    sk = distinct_sketches(v, ["hour_start", "channel"], "user_id", lg_config_k, "views")
-    return merge_sketches(sk, ["hour_start", "channel"], "views").select(
-        "hour_start", "channel", "views", F.col("estimate").alias("users_estimate"))
+    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).cast("double")
+    return v.groupBy(hour, "channel").agg(F.count(F.lit(1)).alias("views"), estimate.alias("users_estimate"))
