@@ -146,3 +146,28 @@ def test_lagging_partitions_and_late_copies_count_once(spark, odd):
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="lagging-traffic-"))
     tstream.run_traffic_available(stream, paths, fold_every=2)
     assert_same(tstream.read_summary(spark, paths), duck(odd), DAILY_TRAFFIC_SQL)
+
+
+def test_channel_view_watermark_drops_very_late_events(spark):
+    from helpers import envelopes
+
+    # Made-up forum lines. The third file brings a view two hours older than
+    # everything seen before, beyond the one-hour watermark. With two stateful
+    # steps Spark judges lateness against the previous batch's watermark, so
+    # the late view comes two batches after the newest time is seen.
+    inbox = tempfile.mkdtemp(prefix="late-views-")
+    first = ["2026-03-01 12:00:05,1,1,1,Spark,View", "2026-03-01 12:00:30,2,2,1,Spark,View",
+             "2026-03-01 12:01:10,3,3,1,Hive,View"]
+    envelopes(spark, first, topic="forum-events").coalesce(1).write.mode("append").parquet(inbox)
+    second = ["2026-03-01 12:01:20,5,5,1,Hive,View"]
+    envelopes(spark, second, topic="forum-events", start_offset=10).coalesce(1).write.mode("append").parquet(inbox)
+    late = ["2026-03-01 10:00:00,4,4,1,Spark,View"]
+    envelopes(spark, late, topic="forum-events", start_offset=20).coalesce(1).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
+    root = tempfile.mkdtemp(prefix="late-views-out-")
+    from webtally.streaming.runner import run_until_done
+    run_until_done(wstream.start_channel_views(stream, root, available_now=True))
+    got = {(r["window_start"].hour, r["window_start"].minute, r["channel"]): r["count"]
+           for r in wstream.read_window_counts(spark, root, key_name="channel").collect()}
+    # Wall times are UTC+8, so 12:00 local is 04:00 UTC.
+    assert got == {(4, 0, "Spark"): 2, (4, 1, "Hive"): 2}
