@@ -66,17 +66,29 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     Left and right values become distinct nodes (a value in both roles gives two
     nodes). Every node is labelled with the smallest left value (in byte order)
     of its component. Returns (left labels, right labels) with column ``label``.
+
+    Left nodes with a single edge (a visitor seen behind one address) cannot
+    join two components, so the iterative search runs on the other edges only
+    and those leaves take their address's component afterwards.
     """
-    tagged = edges.select(F.concat(F.lit("L"), F.col(left)).alias("src"),
-                          F.concat(F.lit("R"), F.col(right)).alias("dst")).distinct()
+    e = edges.select(left, right).distinct()
+    degree = e.groupBy(left).agg(F.count(F.lit(1)).alias("_deg"))
+    e = e.join(degree, left)
+    core = e.where(F.col("_deg") > 1).select(left, right)
+    leaves = e.where(F.col("_deg") == 1).select(left, right)
+    tagged = core.select(F.concat(F.lit("L"), F.col(left)).alias("src"),
+                         F.concat(F.lit("R"), F.col(right)).alias("dst"))
     comp = connected_components(tagged)
-    is_left = F.substring("node", 1, 1) == "L"
     name = F.expr("substring(node, 2)")
-    lefts = comp.where(is_left).select(name.alias(left), "component")
+    rights = e.select(right).distinct().withColumn("node", F.concat(F.lit("R"), F.col(right)))
+    right_comp = (rights.join(comp, "node", "left")
+                  .select(right, F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    core_left = comp.where(F.substring("node", 1, 1) == "L").select(name.alias(left), "component")
+    leaf_left = leaves.join(right_comp, right).select(left, "component")
+    lefts = core_left.unionByName(leaf_left)
     label = lefts.groupBy("component").agg(F.min(left).alias("label"))
     left_labels = lefts.join(label, "component").select(left, "label")
-    right_labels = (comp.where(~is_left).select(name.alias(right), "component")
-                    .join(label, "component").select(right, "label"))
+    right_labels = right_comp.join(label, "component").select(right, "label")
     return left_labels, right_labels
 
 
