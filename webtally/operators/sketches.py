@@ -62,18 +62,25 @@ def misra_gries_partition(capacity: int):
     lowered by the (capacity+1)-th largest one and non-positive counts are
     dropped: the standard batch form of the summary. Each kept count
     underestimates its true partition count by at most n_partition/(capacity+1).
+    The partition's token count is emitted too, under a NULL token, so the
+    total comes out of the same pass.
     """
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
+        seen = 0
         for b in batches:
-            vc = b["token"].value_counts(dropna=False)
+            tokens = b["token"].dropna()
+            seen += len(tokens)
+            vc = tokens.value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * capacity:
                 counts = _reduce(counts, capacity)
         if counts is None or len(counts) == 0:
             return
         counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"token": counts.index.astype(object), "weight": counts.values.astype("int64")})
+        yield pd.DataFrame({"token": list(counts.index) + [None],
+                            "weight": [int(v) for v in counts.values] + [seen]})
     return summarize
 
 
@@ -98,8 +105,9 @@ def frequent_tokens(tokens: DataFrame, support: float, error: float) -> DataFram
 
     capacity = int(math.ceil(1.0 / error))
     summaries = tokens.select("token").mapInPandas(misra_gries_partition(capacity), MG_SCHEMA)
-    merged = summaries.groupBy("token").agg(F.sum("weight").alias("est"))
-    total = tokens.agg(F.count(F.lit(1))).first()[0]
+    merged = summaries.groupBy("token").agg(F.sum("weight").alias("est")).cache()
+    total = merged.where(F.col("token").isNull()).select("est").first()
+    total = total[0] if total else 0
     threshold = (support - error) * total
-    return merged.where(F.col("est") >= F.lit(threshold)).select(
+    return merged.where(F.col("token").isNotNull() & (F.col("est") >= F.lit(threshold))).select(
         "token", F.col("est").cast("double").alias("est_count"))
