@@ -35,6 +35,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
+def _edge_state(e: DataFrame) -> tuple[int, int | None]:
+    """Size and order-free checksum of an edge set."""
+    return tuple(e.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))")).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph: the smallest node id in it.
 
@@ -43,18 +48,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each component is a star around its smallest node. A round reads its input
     edges several times, so every round's edges are checkpointed: the next
     round's plan then starts from a stored table instead of the whole history.
-    Returns (node, component) for every node that has an edge.
+    Equal size and checksum of two successive edge sets end the search.
+    Use BIGINT node ids: they are shuffled in every round, and a hot star centre
+    is a hot join key that adaptive skew handling splits.
+    Returns (node, component) for every node that has an edge to another one.
     """
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
-    size = e.count()
-    while True:
-        after = _small_star(_large_star(e)).checkpoint(eager=True)
-        after_size = after.count()
-        # Both are sets: equal sizes and nothing new means the same edges.
-        same = after_size == size and after.exceptAll(e).limit(1).count() == 0
-        e, size = after, after_size
-        if same:
+    state = _edge_state(e)
+    while state[0]:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        before, state = state, _edge_state(e)
+        if state == before:
             break
     return (e.groupBy("src").agg(F.min("dst").alias("mn"))
             .select(F.col("src").alias("node"), F.least("mn", "src").alias("component")))
@@ -63,21 +68,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph given as (left, right) edges.
 
-    Left and right values become distinct nodes (a value in both roles gives two
-    nodes). Every node is labelled with the smallest left value (in byte order)
-    of its component. Returns (left labels, right labels) with column ``label``.
+    Left and right values are numbered once, so that the search itself moves
+    BIGINT ids only (a value in both roles gives two nodes). Every node is
+    labelled with the smallest left value (in byte order) of its component.
+    Returns (left labels, right labels) with column ``label``.
     """
-    tagged = edges.select(F.concat(F.lit("L"), F.col(left)).alias("src"),
-                          F.concat(F.lit("R"), F.col(right)).alias("dst")).distinct()
-    comp = connected_components(tagged)
-    is_left = F.substring("node", 1, 1) == "L"
-    name = F.expr("substring(node, 2)")
-    lefts = comp.where(is_left).select(name.alias(left), "component")
-    label = lefts.groupBy("component").agg(F.min(left).alias("label"))
-    left_labels = lefts.join(label, "component").select(left, "label")
-    right_labels = (comp.where(~is_left).select(name.alias(right), "component")
-                    .join(label, "component").select(right, "label"))
-    return left_labels, right_labels
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.select(left, right).distinct()
+    # Numbers are stored before use: a recomputed task may number its rows anew.
+    lefts = (pairs.select(left).distinct()
+             .select(left, (F.monotonically_increasing_id() * 2).alias("l_id")).checkpoint(eager=True))
+    rights = (pairs.select(right).distinct()
+              .select(right, (F.monotonically_increasing_id() * 2 + 1).alias("r_id")).checkpoint(eager=True))
+    numbered = pairs.join(lefts, left).join(rights, right)
+    comp = connected_components(numbered.select(F.col("l_id").alias("src"), F.col("r_id").alias("dst")))
+    comp = comp.checkpoint(eager=True)
+    in_left = lefts.join(comp.withColumnRenamed("node", "l_id"), "l_id").select(left, "component")
+    label = in_left.groupBy("component").agg(F.min(left).alias("label"))
+    in_right = rights.join(comp.withColumnRenamed("node", "r_id"), "r_id").select(right, "component")
+    return (in_left.join(label, "component").select(left, "label"),
+            in_right.join(label, "component").select(right, "label"))
 
 
 def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str) -> DataFrame:
