@@ -184,7 +184,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
                                               x.cast(pa.list_(pa.float32()))], ["doc_id", "label", "x"])
 
     table = docs.sparkSession.sparkContext.broadcast(vectors)
-    rows = (docs.select("doc_id", "text").join(chosen.withColumn("label", F.col("label").cast("double")), "doc_id")
+    # ``sample`` bounds the chosen rows, so they are sent to the texts.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("label", F.col("label").cast("double"))), "doc_id")
             .mapInArrow(run, "doc_id bigint, label double, x array<float>").toPandas().sort_values("doc_id"))
     x = np.stack(rows["x"].to_list()).astype(np.float64) if len(rows) else np.zeros((0, FEATURES))
     return vectors, train(x, rows["label"].to_numpy(np.float64))
