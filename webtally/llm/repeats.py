@@ -13,9 +13,12 @@ mostly share theirs, so about one suffix in 35 is left to compare.
    settles the inside of long copies, first in each task and then after one shuffle.
 2. Anchors with equal seeds in different surroundings remain, as at the edges of copies. Their
    suffixes are range-partitioned at sampled splitters by leading bytes. Each bucket sorts its
-   suffixes by multikey quicksort and compares strings among neighbours with equal seeds.
-3. A seed so frequent that it spans buckets is compared across their boundaries by the
-   hashes of its distinct strings.
+   suffixes by multikey quicksort and compares strings among neighbours with equal seeds. No
+   splitter falls between equal seeds, so nothing is left to compare across bucket boundaries.
+3. A seed with more suffixes than a bucket should hold is dealt out by the hashes of its strings
+   instead, and the first of equal hashes is found by an aggregate.
+
+Texts are joined twice, to read suffixes and to cut; they are compressed before the shuffles.
 
 Defined results: null and short texts keep all bytes; rows without doc_id stay as they are and
 remove nothing; rows that repeat a doc_id should repeat its text, and then lose the same bytes.
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,9 +156,28 @@ def _settle_sorted(length: int):
     return run
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed to binary, for a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            text = pa.array([None if t is None else pack(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+    return docs.mapInArrow(run, tx.schema_of(docs.withColumn("text", F.col("text").cast("binary"))))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for whole in batches:
+        for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
+            text = pa.array([None if t is None else unpack(t).decode() for t in batch.column("text").to_pylist()], pa.string())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The seed and the covered text of each open anchor, read from its document."""
-    for batch in batches:
+    for batch in _unpacked(batches):
         rows = []
         for doc, text, places in zip(*(batch.column(k) for k in ("doc_id", "text", "places")), strict=True):
             raw, doc = (text.as_py() or "").encode(), doc.as_py()
@@ -188,37 +211,49 @@ def multikey_order(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _strings(table: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """(row of ``table``, hash, document, start) of every string that the rows' texts cover."""
+    covers = table["cover"].to_pylist()
+    sizes = np.array([len(c) for c in covers])
+    sums = tx.prefix_hashes(np.frombuffer(b"".join(covers), np.uint8))
+    strings = sizes - length + 1
+    row = np.repeat(np.arange(len(covers)), strings)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    at = (np.cumsum(sizes) - sizes)[row] + nth
+    return row, tx.span_hashes(sums, at, at + length), table["doc_id"].to_numpy()[row], table["start"].to_numpy()[row] + nth
+
+
 def _compare_bucket(length: int):
-    """Later copies of strings among suffixes with equal seeds; distinct strings of the seeds at both ends."""
+    """Spans of later copies of strings among suffixes with equal seeds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if batch.num_rows]
         if not rows:
             return
         table = pa.Table.from_batches(rows)
         order, new = multikey_order(table["seed"].to_pylist())
-        group = np.cumsum(new)
-        table = table.take(order)
-        covers = table["cover"].to_pylist()
-        sizes = np.array([len(c) for c in covers])
-        sums = tx.prefix_hashes(np.frombuffer(b"".join(covers), np.uint8))
-        # One row for each string: its suffix, its start in the joined covers, its start in the document.
-        strings = sizes - length + 1
-        row = np.repeat(np.arange(len(covers)), strings)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        at = (np.cumsum(sizes) - sizes)[row] + nth
-        hashes = tx.span_hashes(sums, at, at + length)
-        doc, start = table["doc_id"].to_numpy()[row], table["start"].to_numpy()[row] + nth
-        by = np.lexsort((start, doc, hashes, group[row]))
-        hashes, doc, start, owner = hashes[by], doc[by], start[by], group[row][by]
-        again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])])
-        gone = merge_spans(doc[again], start[again], start[again] + length)
-        yield _batch(gone | {"string": np.zeros(len(gone["start"]), np.int64)})
-        edge = ~again & ((owner == group[0]) | (owner == group[-1]))
-        yield _batch({"doc_id": doc[edge], "start": start[edge], "end": start[edge] + length,
-                      "string": hashes[edge].view(np.int64) | 1})
+        row, hashes, doc, start = _strings(table.take(order), length)
+        group = np.cumsum(new)[row]
+        by = np.lexsort((start, doc, hashes, group))
+        hashes, doc, start, group = hashes[by], doc[by], start[by], group[by]
+        again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (group[1:] == group[:-1])])
+        yield _batch(merge_spans(doc[again], start[again], start[again] + length))
     return run
 
 
+def _compare_frequent(suffixes: DataFrame, length: int) -> DataFrame:
+    """The same for seeds with any number of suffixes, dealt out by string."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                _, hashes, doc, start = _strings(pa.Table.from_batches([batch]), length)
+                yield _batch({"string": hashes.view(np.int64), "doc_id": doc, "start": start})
+
+    strings = suffixes.mapInArrow(run, "string bigint, doc_id bigint, start bigint")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    return (strings.join(first, "string").where(F.struct("doc_id", "start") > F.col("first"))
+            .select("doc_id", "start", (F.col("start") + length).alias("end")))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, end): byte ranges that repeat earlier text; ranges of a document may overlap."""
     if not SEED < length < 1000:
@@ -230,23 +265,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .mapInArrow(_settle_sorted(length), "doc_id bigint, start bigint, end bigint, lead bigint")
              .checkpoint(eager=True))
     places = found.where("lead >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "lead", "end")).alias("places"))
-    suffixes = (docs.join(places, "doc_id")
+    suffixes = (packed(docs).join(places, "doc_id")
                 .mapInArrow(_suffixes, "seed binary, doc_id bigint, start bigint, lead bigint, cover binary")
                 .checkpoint(eager=True))
-    buckets = suffixes.count() // BUCKET + 1
-    compared = (suffixes.repartitionByRange(buckets, "seed", "doc_id", "start")
-                .mapInArrow(_compare_bucket(length), "doc_id bigint, start bigint, end bigint, string bigint")
-                .checkpoint(eager=True))
-    edges = compared.where("string != 0")
-    first = edges.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    across = edges.join(first, "string").where(F.struct("doc_id", "start") > F.col("first"))
-    spans = ["doc_id", "start", "end"]
-    return found.where("lead < 0").select(spans).union(compared.where("string = 0").select(spans)).union(across.select(spans))
+    by_seed = suffixes.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+    total, most = by_seed.agg(F.sum("n"), F.max("n")).first()
+    spans = found.where("lead < 0").select("doc_id", "start", "end")
+    if (most or 0) > BUCKET:
+        frequent = by_seed.where(F.col("n") > BUCKET).select("seed").checkpoint(eager=True)
+        spans = spans.union(_compare_frequent(suffixes.join(frequent, "seed", "left_semi"), length))
+        suffixes = suffixes.join(frequent, "seed", "left_anti")
+    return spans.union(suffixes.repartitionByRange((total or 0) // BUCKET + 1, "seed")
+                       .mapInArrow(_compare_bucket(length), "doc_id bigint, start bigint, end bigint"))
 
 
 def _cut(as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in tx.slices(batches):
+        for batch, data, offsets in tx.slices(_unpacked(batches)):
             kept, removed, runs = [], [], []
             for i, spans in enumerate(batch.column("spans").to_pylist()):
                 raw = data[offsets[i]:offsets[i + 1]]
@@ -276,7 +311,7 @@ def _cut(as_text: bool):
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "spans")
+    return packed(docs).join(spans, "doc_id", "left").select(*docs.columns, "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
