@@ -120,14 +120,16 @@ class Shard:
         owner = np.searchsorted(upper, pairs >> np.uint64(32))
         first = np.searchsorted(upper, upper)
         total = np.bincount(first, weights=counts, minlength=len(words))[owner]
-        levels = np.clip(np.rint(-np.log10((seen - DISCOUNT) / total) * STEPS), 0, 255).astype(np.uint8)
-        taken = np.bincount(owner, weights=10 ** (-levels / STEPS), minlength=len(words))[first]
-        over = np.maximum(taken, 1)  # rounding may bring a word's successors a little over one
+        levels = np.clip(np.rint(-np.log10((seen - DISCOUNT) / total) * STEPS), 0, 255)
+        taken = np.bincount(owner, weights=(seen - DISCOUNT) / total, minlength=len(words))[first]
+        # Rounding to the scale changes what a word's successors take; this factor makes up for it.
+        rounded = np.bincount(owner, weights=10 ** (-levels / STEPS), minlength=len(words))[first]
+        over = np.where(taken > 0, rounded / np.maximum(taken, 1e-300), 1)
         follows = Monotone.build((owner.astype(np.uint64) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF)), 32, len(words) + 1)
         known = Monotone.build(words & inside, low, (1 << wide) + 1)
         return _pack({f"word_{k}": v for k, v in known.items()} | {f"next_{k}": v for k, v in follows.items()}
-                     | {"counts": counts.astype(np.int64), "levels": levels,
-                        "rest": np.stack([np.maximum(1 - taken / over, 1e-4), over, first], 1).ravel()}, shard=number, low=low)
+                     | {"counts": counts.astype(np.int64), "levels": levels.astype(np.uint8),
+                        "rest": np.stack([1 - taken, over, first], 1).ravel()}, shard=number, low=low)
 
     def look_up(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
         """(count, share left to single words, scale of successors, range of successors) of each word."""

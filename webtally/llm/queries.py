@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.llm import bpe, contamination, quality, repeats, simhash
+from webtally.llm import bpe, contamination, licenses, nearest, ngrams, quality, repeats, simhash, warc
+from webtally.session import work_dir
 from webtally.sources.tables import read_table
 
 
@@ -65,3 +66,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (quality.fold() == 0).alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all pages hold, written to the shared work folder and read back."""
+    path = f"{work_dir(spark, 'archives')}/warc"
+    warc.write(read_table(spark, data_dir, "pages"), path)
+    return warc.contents(warc.read(spark, path))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the documents outside fold 1."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = ngrams.learn(docs.where(quality.fold() != 1))
+    return ngrams.score(docs, model).select(
+        "doc_id", (quality.fold() == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
