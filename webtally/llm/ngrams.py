@@ -36,9 +36,9 @@ DISCOUNT = 0.75
 #: Successors seen less often are left to the words' own probabilities.
 LEAST = 2
 #: Entries of a shard, about ten bytes each.
-SHARD = 2_000_000
+SHARD = 400_000
 #: Keys a task counts before it passes them on.
-HELD = 4_000_000
+HELD = 2_000_000
 #: Steps of the one-byte scale of probabilities, for each factor of ten.
 STEPS = 40
 _SCHEMA = "level int, key bigint, n bigint"
