@@ -75,7 +75,7 @@ def _parts(text: Column, sep: str) -> Column:
 def _clock_interval(clock: Column) -> tuple[Column, Column]:
     """(valid, interval) of an ``HH:mm:ss`` text already checked for shape."""
     parts = _parts(clock, ":")
-    h, m, sec = (F.get(parts, i).cast("int") for i in range(3))
+    h, m, sec = (F.get(parts, i).try_cast("int") for i in range(3))
     return (h < 24) & (m < 60) & (sec < 60), F.make_dt_interval(F.lit(0), h, m, sec)
 
 

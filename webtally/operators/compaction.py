@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.sources.sinks import write_partitions
+from webtally.sources.sinks import read_written, write_partitions
 
 
 def closed_days(lines: DataFrame, settle_hours: int, horizon=None) -> DataFrame:
@@ -40,7 +40,7 @@ def compact_detail(spark: SparkSession, per_batch: DataFrame, days: DataFrame, l
     folded = (per_batch.join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
               .groupBy("day", "agent_ip").agg(F.sum("hits").cast("long").alias("hits")))
     write_partitions(folded, location, ["day"])
-    return spark.read.parquet(location).select("day", "agent_ip", "hits")
+    return read_written(spark, location, "agent_ip string, hits bigint, day date").select("day", "agent_ip", "hits")
 
 
 def current_detail(per_batch: DataFrame, compacted: DataFrame) -> DataFrame:

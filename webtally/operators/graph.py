@@ -155,5 +155,7 @@ def _pagerank(edges: DataFrame, damping: float, tol: float, max_iter: int, block
                  .first())
         if stats["delta"] <= tol * stats["mass"]:
             break
+    else:
+        raise RuntimeError(f"no convergence within {max_iter} iterations")
     mass = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(mass)).alias("rank"))

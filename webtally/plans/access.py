@@ -8,6 +8,7 @@ compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,19 @@ from webtally.plans.common import (
     ACCESS_TOPIC_TABLE, accepted_access, messages, parsed_access, prepare, report_days,
     unique_messages,
 )
-from webtally.session import work_dir
-from webtally.sources.sinks import first_rows_per_group, write_partitions, write_table
+from webtally.session import checkpoint_root, work_dir
+from webtally.sources.sinks import first_rows_per_group, read_written, write_partitions, write_table
 from webtally.sources.topics import MESSAGE_ID
 
 #: Day used by the single-day detail filter when none is given.
 DEFAULT_FILTER_DAY = "2026-03-13"
 
+#: Month names as access lines write them.
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+
+#: Stored detail rows of micro-batches.
+BATCH_DETAIL = "batch_id bigint, day date, agent_ip string, hits bigint, arrival_day date"
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB). ACCESS_CTE validates access lines the same way as
 # parse_access_log: decoded messages once per identity, split on tabs, first
@@ -362,17 +369,20 @@ def visitor_day_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted hits per visitor and day, written as a detail table partitioned by day."""
     out = work_dir(spark, "visitor-detail")
     write_partitions(visitor_detail(spark, data_dir), out, ["day"])
-    return spark.read.parquet(out).select("day", "agent_ip", "hits")
+    return read_written(spark, out, "agent_ip string, hits bigint, day date").select("day", "agent_ip", "hits")
 
 
 def filter_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_FILTER_DAY) -> DataFrame:
     """Visitor detail rows of one day.
 
-    The day predicate is on a grouping key, so Catalyst applies it to the parsed
-    lines before the aggregation; on a stored detail table partitioned by day
-    the same predicate prunes partitions.
+    Lines without the day in their text are dropped before they are shuffled and
+    parsed. The text may write days below 10 with one digit or two, so it is
+    searched without a leading zero, and the parsed day decides.
     """
-    return visitor_detail(spark, data_dir).where(F.col("day") == F.lit(day).cast("date"))
+    wanted = dt.date.fromisoformat(day)
+    written = f"{wanted.day}/{MONTHS[wanted.month - 1]}/{wanted.year}:"
+    lines = accepted_access(spark, data_dir, ["day", "agent_ip"], containing=written)
+    return traffic.visitor_day_hits(lines).where(F.col("day") == F.lit(wanted))
 
 
 def visitor_detail_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +428,10 @@ def daily_traffic_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PV where each 5 s batch replaces a visitor's stored count, beside the true PV."""
     lines = accepted_access(spark, data_dir, ["day", "agent_ip", "timestamp"])
     per_batch = traffic.visitor_day_hits(lines.withColumn("batch_id", batch_of("timestamp")), ("batch_id",))
-    stored = cells.replace_counts(per_batch, ["day", "agent_ip"], "hits")
+    out = work_dir(spark, "replaced-detail")
+    write_partitions(cells.replace_counts(per_batch, ["day", "agent_ip"], "hits")
+                     .select("agent_ip", "replace_count", "accumulate_count", "day"), out, ["day"])
+    stored = read_written(spark, out, "agent_ip string, replace_count bigint, accumulate_count bigint, day date")
     return (stored.groupBy("day")
             .agg(F.sum("accumulate_count").cast("long").alias("pv"),
                  F.sum("replace_count").cast("long").alias("pv_replace"),
@@ -473,19 +486,32 @@ def sink_preview(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["batch_id"], ["partition", "offset"], 10)
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Store the detail ``rows`` of some batches in place of what ``path`` has of the same batches.
+
+    Only the arrival days of these batches are rewritten, with the other batches' rows carried over.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    rows = rows.withColumn("arrival_day", F.to_date(F.timestamp_seconds(F.col("batch_id") * 5))) \
+        .select("batch_id", "day", "agent_ip", "hits", "arrival_day").checkpoint(eager=True)
+    others = (read_written(spark, path, BATCH_DETAIL)
+              .join(rows.select("arrival_day").distinct(), "arrival_day", "left_semi")
+              .join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+              .select(rows.columns).checkpoint(eager=True))
+    write_partitions(rows.union(others), path, ["arrival_day"])
+
+
 def visitor_batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted hits per (batch, day, agent): the detail rows each batch stores.
 
-    A historical rebuild writes them partitioned by day with dynamic overwrite,
-    so re-running it replaces the rows of the days it covers. (The streaming job
-    writes the same rows one micro-batch at a time under ``batch_id=<n>``; a
-    folder per 5-second batch is only sensible there, one batch per trigger.)
+    They are stored by arrival day, and writing a batch again replaces its rows alone.
     """
     lines = accepted_access(spark, data_dir, ["day", "agent_ip", "timestamp"])
     rows = traffic.visitor_day_hits(lines.withColumn("batch_id", batch_of("timestamp")), ("batch_id",))
     out = work_dir(spark, "visitor-batch-detail")
-    write_partitions(rows, out, ["day"])
-    return spark.read.parquet(out).select("batch_id", "day", "agent_ip", "hits")
+    write_batches(rows, out)
+    return read_written(spark, out, BATCH_DETAIL).select("batch_id", "day", "agent_ip", "hits")
 
 
 def compact_visitor_detail(spark: SparkSession, data_dir: str, settle_hours: int = 48) -> DataFrame:

@@ -65,7 +65,8 @@ def visitor_proxy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_links(lines: DataFrame) -> DataFrame:
     """Distinct (referring page, requested page) pairs between different forum pages."""
-    ref_path = F.try_parse_url(F.col("referer"), F.lit("PATH"))
+    # Plain string functions: a URL parser rejects the raw spaces and bars that logged query strings hold.
+    ref_path = F.regexp_extract("referer", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     req_path = F.substring_index(field_at("request", 1, " "), "?", 1)
     src = F.when(ref_path.rlike(PAGE_PATH_PATTERN), F.regexp_extract(ref_path, PAGE_PATH_PATTERN, 1))
     dst = F.when(req_path.rlike(PAGE_PATH_PATTERN), F.regexp_extract(req_path, PAGE_PATH_PATTERN, 1))

@@ -41,14 +41,18 @@ def parsed_access(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()
 
 
 def accepted_access(spark: SparkSession, data_dir: str, columns: list[str],
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), containing: str | None = None) -> DataFrame:
     """Accepted access lines with ``columns`` (plus identity), one per message.
 
+    With ``containing``, only lines whose raw text has that string are read further.
     Envelope columns such as ``timestamp`` are carried through the parser.
     """
     keep = tuple(keep) + tuple(c for c in columns if c == "timestamp" and c not in keep)
     columns = [c for c in columns if c not in keep]
-    parsed = access.parse_access_log(messages(spark, data_dir, ACCESS_TOPIC_TABLE), keep=keep)
+    lines = messages(spark, data_dir, ACCESS_TOPIC_TABLE)
+    if containing:
+        lines = lines.where(F.contains("value", F.lit(containing)))
+    parsed = access.parse_access_log(lines, keep=keep)
     # De-duplicate before filtering: a filter on the reason would be pushed below
     # the parse and evaluate it twice, while a filter above the aggregate stays put.
     unique = parsed.select(*MESSAGE_ID, *keep, *columns, "reject_reason").dropDuplicates(MESSAGE_ID)

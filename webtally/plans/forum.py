@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webtally.functions.columns import default_user
 from webtally.operators import cells, forum
 from webtally.operators.traffic import top_per_group
-from webtally.plans.common import FORUM_TOPIC_TABLE, accepted_forum, parsed_forum, unique_messages
+from webtally.plans.common import FORUM_TOPIC_TABLE, accepted_forum, messages, parsed_forum, unique_messages
 from webtally.session import work_dir
 from webtally.sources.sinks import publish_to_topic, to_topic_envelopes, write_partitions
 from webtally.sources.topics import MESSAGE_ID
@@ -214,7 +214,8 @@ def latest_message_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The write is checked: the job fails unless exactly one cell results.
     """
-    m = unique_messages(spark, data_dir, FORUM_TOPIC_TABLE)
+    # Copies of the latest message are equal, so none needs removing first.
+    m = messages(spark, data_dir, FORUM_TOPIC_TABLE)
     cell = cells.latest_cell(m, "test", "f", "cid")
     out = work_dir(spark, "latest-cell")
     cell.write.mode("overwrite").parquet(out)

@@ -154,14 +154,15 @@ def cell_value_codec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_create(spark: SparkSession, data_dir: str, name: str = "webtally_cells",
                  families: tuple[str, ...] = ("timeIp", "info", "c1", "f")) -> DataFrame:
-    """Create the cell table with its column families unless it exists, load the
-    stored cells into it, and return its contents per family.
+    """Create the cell table with its column families and load the stored cells into
+    it, unless it exists; return its contents per family.
 
-    Creating it a second time leaves the existing table alone.
+    An existing table keeps its rows.
     """
+    if spark.catalog.tableExists(name):
+        return spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
     location = os.path.join(work_dir(spark, "cell-table"), name)
     cells.create_cell_table(spark, name, families, location)
-    cells.create_cell_table(spark, name, families, location)
     store = _table(spark, data_dir, "cell_store").select("row_key", "qualifier", "value", "version", "family")
     store.write.mode("overwrite").insertInto(name)
     return spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
