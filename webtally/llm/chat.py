@@ -72,9 +72,10 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         rounds.append(jumps.select("tree_id", "node_id", "up"))
         above = jumps.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
                              F.col("score").alias("extra"))
-        jumps = jumps.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score")).checkpoint(eager=True)
+        further = jumps.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("score") + F.col("extra")).alias("score"))
+        jumps = jumps.where("up is null").select(further.columns).union(further).checkpoint(eager=True)
     rooted = jumps.where("up is null").select("tree_id", "node_id", "depth", "score")
     replied = parents.where("up is not null").select("tree_id", F.col("up").alias("node_id")).distinct()
     rank = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("depth")), "node_id")
