@@ -19,13 +19,16 @@ from webtally.functions.columns import compose_key, format_day
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 
+#: Stands for a missing part of a version.
+OLDEST = -(1 << 63)
+
 
 def version_order(version: str | Column = "version") -> Column:
-    """Sort key of a version: NULL (unknown) is older than any known version."""
+    """Sort key of a version: NULL is older than any version, and a NULL part older than any number."""
     v = F.col(version) if isinstance(version, str) else version
     return F.struct(v.isNotNull().alias("known"),
-                    F.coalesce(v["batch_id"], F.lit(0).cast("long")).alias("batch_id"),
-                    F.coalesce(v["offset"], F.lit(0).cast("long")).alias("offset"))
+                    F.coalesce(v["batch_id"], F.lit(OLDEST)).alias("batch_id"),
+                    F.coalesce(v["offset"], F.lit(OLDEST)).alias("offset"))
 
 
 def merge_cells(store: DataFrame, puts: DataFrame) -> DataFrame:
@@ -97,14 +100,6 @@ def summary_cells(days: DataFrame) -> DataFrame:
                        ).select("row_key", "family", F.col("c.q").alias("qualifier"), F.col("c.v").alias("value"))
 
 
-def to_cells(df: DataFrame, row_key: Column, family: str, qualifier: Column, value: Column,
-             version: Column | None = None) -> DataFrame:
-    """Any keyed result as cell rows."""
-    v = version if version is not None else F.lit(None).cast("struct<batch_id:bigint,offset:bigint>")
-    return df.select(row_key.alias("row_key"), F.lit(family).alias("family"),
-                     qualifier.alias("qualifier"), value.cast("string").alias("value"), v.alias("version"))
-
-
 def create_cell_table(spark: SparkSession, name: str, families: Sequence[str], location: str) -> DataFrame:
     """Create a cell table with its column families unless it already exists.
 

@@ -3,17 +3,15 @@
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each group keeps
 a fixed-size sketch, sketches of different batches or files merge with
 ``hll_union_agg``, and the estimate does not depend on how the input was split.
-Frequent tokens use mergeable Misra-Gries summaries.
+Frequent tokens use Spark's sketch of frequent items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 #: Default HLL size: 2^14 registers, about 0.8% relative standard error.
 DEFAULT_LG_K = 14
@@ -52,62 +50,15 @@ def daily_uv_estimate(lines: DataFrame, lg_config_k: int = DEFAULT_LG_K, by_batc
     return merged.select("day", "pv", F.col("estimate").alias("uv_estimate"))
 
 
-MG_SCHEMA = StructType([StructField("token", StringType()), StructField("weight", LongType())])
-
-
-def misra_gries_partition(capacity: int):
-    """Per-partition Misra-Gries summary with ``capacity`` counters.
-
-    The partition's tokens are counted exactly in pandas, then every count is
-    lowered by the (capacity+1)-th largest one and non-positive counts are
-    dropped: the standard batch form of the summary. Each kept count
-    underestimates its true partition count by at most n_partition/(capacity+1).
-    The partition's token count is emitted too, under a NULL token, so the
-    total comes out of the same pass.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        seen = 0
-        for b in batches:
-            tokens = b["token"].dropna()
-            seen += len(tokens)
-            vc = tokens.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        if counts is None or len(counts) == 0:
-            return
-        counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"token": list(counts.index) + [None],
-                            "weight": [int(v) for v in counts.values] + [seen]})
-    return summarize
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def frequent_tokens(tokens: DataFrame, support: float, error: float) -> DataFrame:
     """Tokens whose share of all tokens may reach ``support``, with estimated counts.
 
-    Summaries of ``ceil(1/error)`` counters are built per partition and merged by
-    summing per token; the merged count underestimates the true count by at most
-    ``error * total``. A token is reported when its estimate is at least
-    ``(support - error) * total``: every token at ``support`` or above is
-    reported, and the estimate lies within ``error * total`` of the truth.
+    Each task keeps a sketch of the most frequent tokens, and only sketches are shuffled.
+    With ``4 / error`` tracked tokens an estimate is within ``error`` of all tokens of the
+    true count. A token is reported when its estimate is at least ``support - error`` of all
+    tokens, so every token at ``support`` or above is reported.
     """
-    import math
-
-    capacity = int(math.ceil(1.0 / error))
-    summaries = tokens.select("token").mapInPandas(misra_gries_partition(capacity), MG_SCHEMA)
-    merged = summaries.groupBy("token").agg(F.sum("weight").alias("est")).cache()
-    total = merged.where(F.col("token").isNull()).select("est").first()
-    total = total[0] if total else 0
-    threshold = (support - error) * total
-    return merged.where(F.col("token").isNotNull() & (F.col("est") >= F.lit(threshold))).select(
-        "token", F.col("est").cast("double").alias("est_count"))
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (support - 2 * error)) + 1
+    found = tokens.agg(F.expr(f"approx_top_k(token, {most}, {tracked})").alias("top"), F.count("token").alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (support - error))
+            .select(F.col("item").alias("token"), F.col("count").cast("double").alias("est_count")))

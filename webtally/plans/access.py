@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.columns import batch_of
-from webtally.operators import access, cells, traffic
+from webtally.operators import access, cells, summary_check, traffic, visits
+from webtally.operators.stored_cells import update_cells
 from webtally.plans.common import (
     ACCESS_TOPIC_TABLE, accepted_access, messages, parsed_access, prepare, report_days,
     unique_messages,
 )
 from webtally.session import checkpoint_root, work_dir
 from webtally.sources.sinks import first_rows_per_group, read_written, write_partitions, write_table
+from webtally.sources.tables import read_table
 from webtally.sources.topics import MESSAGE_ID
 
 #: Day used by the single-day detail filter when none is given.
@@ -295,6 +297,47 @@ SELECT day, status, count(*)::BIGINT AS hits, sum(bytes_sent)::BIGINT AS bytes_s
 FROM st GROUP BY day, status
 """
 
+VISITOR_SESSIONS_SQL = "WITH" + ACCESS_CTE + """,
+gaps AS (
+  SELECT *, lag(log_time) OVER (PARTITION BY agent_ip ORDER BY log_time, topic, "partition", "offset") AS before FROM acc
+),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR log_time > before + INTERVAL 30 MINUTE)
+    OVER (PARTITION BY agent_ip ORDER BY log_time, topic, "partition", "offset") AS visit
+  FROM gaps
+)
+SELECT agent_ip, min(log_time) AS session_start, max(log_time) AS session_end, count(*)::BIGINT AS hits,
+       arg_min(request, (log_time, topic, "partition", "offset")) AS entry_request,
+       arg_max(request, (log_time, topic, "partition", "offset")) AS exit_request
+FROM visits GROUP BY agent_ip, visit
+"""
+
+VISITOR_RETENTION_SQL = "WITH" + ACCESS_CTE + """,
+firsts AS (SELECT agent_ip, min(day) AS first_day FROM detail GROUP BY agent_ip),
+cohorts AS (SELECT first_day, count(*)::BIGINT AS cohort FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(date_diff('day', first_day, day) AS INT) AS days_after, count(*)::BIGINT AS visitors,
+       any_value(cohort) AS cohort, count(*) / any_value(cohort) AS retention
+FROM detail JOIN firsts USING (agent_ip) JOIN cohorts USING (first_day) GROUP BY 1, 2
+"""
+
+DAILY_SUMMARY_REPAIR_SQL = "WITH" + ACCESS_CTE + """,
+figures AS (
+  SELECT DISTINCT CAST(try_strptime(row_key, '%Y-%m-%d') AS DATE) AS day, qualifier AS metric, value AS stored
+  FROM cell_store WHERE family = 'info' AND qualifier IN ('PV', 'UV')
+    AND regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(row_key, '%Y-%m-%d') IS NOT NULL
+),
+traffic AS (
+  SELECT day, 'PV' AS metric, sum(hits)::BIGINT AS n FROM detail GROUP BY day
+  UNION ALL SELECT day, 'UV', count(*)::BIGINT FROM detail GROUP BY day
+),
+wanted AS (
+  SELECT day, metric FROM (SELECT day FROM figures UNION SELECT day FROM traffic), (VALUES ('PV'), ('UV')) m(metric)
+)
+SELECT day, metric, stored, coalesce(n, 0)::BIGINT AS actual,
+       coalesce(stored = CAST(coalesce(n, 0) AS VARCHAR), false) AS correct
+FROM wanted LEFT JOIN figures USING (day, metric) LEFT JOIN traffic USING (day, metric)
+"""
+
 REFERER_HOSTS_DAILY_SQL = "WITH" + ACCESS_CTE + """,
 hosts AS (
   SELECT day, lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)) AS host FROM acc
@@ -518,8 +561,9 @@ def compact_visitor_detail(spark: SparkSession, data_dir: str, settle_hours: int
     """Fold per-batch detail of closed days into one row per visitor-day.
 
     A day is closed when all its accepted lines arrived ``settle_hours`` before
-    the newest arrival. Compacted days are written to a new location; readers
-    switch to it only after the write completed, so totals never change mid-swap.
+    the newest arrival. The detail of the batches stays where it is and compacted
+    days go to a place of their own; ``read_compacted`` takes a day from there as
+    soon as it is complete, so its totals are the same before and after.
     """
     from webtally.operators.compaction import closed_days, compact_detail
 
@@ -529,7 +573,17 @@ def compact_visitor_detail(spark: SparkSession, data_dir: str, settle_hours: int
     horizon = messages(spark, data_dir, ACCESS_TOPIC_TABLE).agg(F.max("timestamp")).first()[0]
     closed = closed_days(lines, settle_hours, horizon)
     out = work_dir(spark, "compacted-detail")
-    return compact_detail(spark, per_batch, closed, out)
+    write_batches(per_batch, os.path.join(out, "batches"))
+    stored = read_written(spark, os.path.join(out, "batches"), BATCH_DETAIL)
+    return compact_detail(spark, stored, closed, os.path.join(out, "days"))
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """Visitor detail of a folder that holds ``batches`` and, after compaction, ``days``."""
+    from webtally.operators.compaction import current_detail
+
+    return current_detail(read_written(spark, os.path.join(path, "batches"), BATCH_DETAIL),
+                          read_written(spark, os.path.join(path, "days"), "agent_ip string, hits bigint, day date"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -649,3 +703,28 @@ def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     host = F.lower(F.regexp_extract("referer", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)", 1))
     return (lines.select("day", host.alias("host")).where(F.col("host") != "")
             .groupBy("day", "host").agg(F.count(F.lit(1)).alias("hits")))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's visits (30 minutes without a line end one) with length, entry and exit request."""
+    return visits.sessions(accepted_access(spark, data_dir, ["agent_ip", "log_time", "request"]))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first day and days since: visitors that came back, and their share of all who first came that day."""
+    return visits.retention(visitor_detail(spark, data_dir))
+
+
+def daily_summary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily PV and UV beside the actual figures; wrong or missing ones get a corrected cell.
+
+    The corrected cells are applied to a stored copy of the cell table.
+    """
+    prepare(spark)
+    stored = read_table(spark, data_dir, "cell_store")
+    out = work_dir(spark, "summary-repair")
+    write_table(summary_check.check_summary(_daily(spark, data_dir), stored), os.path.join(out, "checked"))
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    update_cells(stored, os.path.join(out, "cells"))
+    update_cells(summary_check.corrections(checked), os.path.join(out, "cells"))
+    return checked.select("day", "metric", "stored", "actual", "correct")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.columns import default_user
-from webtally.operators import cells, forum
+from webtally.operators import cells, forum, visits
 from webtally.operators.traffic import top_per_group
 from webtally.plans.common import FORUM_TOPIC_TABLE, accepted_forum, messages, parsed_forum, unique_messages
 from webtally.session import work_dir
@@ -104,6 +104,14 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY views DESC, pa
 SELECT day, CAST(rnk AS INT) AS rank, page_id, views FROM ranked WHERE rnk <= 10
 """
 
+REGISTRATION_CONVERSION_SQL = "WITH" + FORUM_CTE + """,
+seen AS (SELECT channel, user_id, min(event_time) AS first_view FROM views WHERE user_id IS NOT NULL GROUP BY 1, 2),
+regs AS (SELECT user_id, max(event_time) AS registered_at FROM ev WHERE action = 'Register' AND user_id IS NOT NULL GROUP BY 1)
+SELECT channel, count(*)::BIGINT AS viewers, count(*) FILTER (WHERE registered_at > first_view)::BIGINT AS registered,
+       (count(*) FILTER (WHERE registered_at > first_view)) / count(*) AS conversion
+FROM seen LEFT JOIN regs USING (user_id) GROUP BY channel
+"""
+
 LATEST_MESSAGE_CELL_SQL = """
 SELECT 'test' AS row_key, 'f' AS family, 'cid' AS qualifier, decode(value) AS value, "partition", "offset"
 FROM forum_messages ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 1
@@ -183,6 +191,11 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("registrations"), F.count_distinct("user_id").alias("users")))
 
 
+def registration_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: identified viewers, and how many of them register after their first view of it."""
+    return visits.conversions(accepted_forum(spark, data_dir, ["event_time", "user_id", "channel", "action"]))
+
+
 def page_pv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct identified viewers per day and page."""
     v = _views(spark, data_dir, ["event_time", "page_id", "user_id"])

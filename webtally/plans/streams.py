@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from webtally.plans.common import ACCESS_TOPIC_TABLE, FORUM_TOPIC_TABLE, TOKEN_LINE_TABLE, prepare
 from webtally.session import work_dir
 from webtally.sources.lines import read_line_table
-from webtally.sources.sinks import batch_partition_writer, fan_out
+from webtally.sources.sinks import batch_partition_writer, fan_out, read_written
 from webtally.sources.topics import decode_messages, read_envelopes
 from webtally.streaming import counters as cstream
+from webtally.streaming import latest, wide_row
 from webtally.streaming import traffic as tstream
 from webtally.streaming import users as ustream
 from webtally.streaming import windows as wstream
@@ -29,7 +30,9 @@ from webtally.streaming.ledger import exactly_once
 # batch definitions because a stream must end with the batch result.
 from webtally.plans.access import DAILY_TRAFFIC_SQL as STREAM_DAILY_TRAFFIC_SQL
 from webtally.plans.access import ACCESS_CTE
+from webtally.plans.access import FIRST_FIELD_WIDE_COUNTS_SQL as STREAM_FIRST_FIELD_COUNTS_SQL
 from webtally.plans.forum import FORUM_CTE
+from webtally.plans.forum import LATEST_MESSAGE_CELL_SQL as STREAM_LATEST_MESSAGE_SQL
 from webtally.plans.tokens import STREAM_SLIDING_TOKENS_SQL, STREAM_TUMBLING_TOKENS_SQL, TOKEN_CTE
 
 STREAM_HOURLY_TRAFFIC_SQL = "WITH" + ACCESS_CTE + """
@@ -86,7 +89,8 @@ FROM v GROUP BY batch_id
 __all__ = [
     "STREAM_DAILY_TRAFFIC_SQL", "STREAM_HOURLY_TRAFFIC_SQL", "STREAM_RUNNING_COUNTERS_SQL",
     "STREAM_TUMBLING_TOKENS_SQL", "STREAM_SLIDING_TOKENS_SQL", "STREAM_USER_FIRST_SEEN_SQL",
-    "STREAM_CHANNEL_DAY_COUNTERS_SQL", "STREAM_BATCH_METRICS_SQL", "TOKEN_CTE",
+    "STREAM_CHANNEL_DAY_COUNTERS_SQL", "STREAM_BATCH_METRICS_SQL", "STREAM_FIRST_FIELD_COUNTS_SQL",
+    "STREAM_LATEST_MESSAGE_SQL", "TOKEN_CTE",
 ]
 
 
@@ -162,15 +166,29 @@ def stream_user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return ustream.read_first_seen(spark, root)
 
 
+def stream_first_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide row ``Counter``/``c1`` kept current from the access topic: latest batch's lines per leading field."""
+    root = work_dir(spark, "wide-row")
+    wide_row.run_wide_row_available(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE), root)
+    return wide_row.read_wide_row(spark, root)
+
+
+def stream_latest_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell ``test``/``f``/``cid`` kept current from the forum topic: always the latest message."""
+    root = work_dir(spark, "latest-message")
+    latest.run_latest_message_available(_topic_stream(spark, data_dir, FORUM_TOPIC_TABLE), root)
+    return latest.read_latest_message(spark, root)
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh lines, accepted lines and visitors for each 5-second batch of the access topic."""
     from webtally.streaming.runner import run_until_done, start_foreach_batch
 
     root = work_dir(spark, "batch-metrics")
     stream = decode_messages(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
-    sink = exactly_once(tstream.BatchMetricsSink(os.path.join(root, "metrics")), os.path.join(root, "offsets"))
+    sink = exactly_once(tstream.BatchMetricsSink(root), os.path.join(root, "offsets"))
     run_until_done(start_foreach_batch(stream, sink, os.path.join(root, "checkpoint"), available_now=True))
-    return spark.read.parquet(os.path.join(root, "metrics")).select(
+    return tstream.metrics_store(root).read(spark).select(
         F.col("bucket").alias("batch_id"), "lines", "accepted", "visitors")
 
 
@@ -195,7 +213,7 @@ def sink_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                     for name, fn in outputs.items()]), os.path.join(root, "offsets"))
     stream = decode_messages(_topic_stream(spark, data_dir, ACCESS_TOPIC_TABLE))
     run_until_done(start_foreach_batch(stream, handler, os.path.join(root, "checkpoint"), available_now=True))
-    written = [spark.read.parquet(os.path.join(root, name)).groupBy("batch_id").agg(
+    written = [read_written(spark, os.path.join(root, name), "batch_id bigint").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows")).withColumn("output", F.lit(name)) for name in outputs]
     out = written[0]
     for w in written[1:]:

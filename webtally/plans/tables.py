@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from webtally.functions.codec import counter_hex_to_long, counter_text_to_long, long_to_counter_hex
 from webtally.functions.columns import format_day, parse_day, split_key as split_key_col
 from webtally.operators import cells, counters
+from webtally.operators.stored_cells import read_cells, update_cells
 from webtally.plans.common import prepare, report_days
 from webtally.session import work_dir
 from webtally.sources.sinks import write_table
@@ -28,14 +29,16 @@ cand AS (
 ),
 merged AS (
   SELECT row_key, family, qualifier,
-    arg_max(value, (version IS NOT NULL, coalesce(version.batch_id, 0), coalesce(version."offset", 0), encode(value))) AS value,
-    arg_max(version, (version IS NOT NULL, coalesce(version.batch_id, 0), coalesce(version."offset", 0), encode(value))) AS version
+    arg_max(value, (version IS NOT NULL, coalesce(version.batch_id, -9223372036854775808), coalesce(version."offset", -9223372036854775808), encode(value))) AS value,
+    arg_max(version, (version IS NOT NULL, coalesce(version.batch_id, -9223372036854775808), coalesce(version."offset", -9223372036854775808), encode(value))) AS version
   FROM cand GROUP BY row_key, family, qualifier
 )
 """
 
 CELL_MERGE_SQL = "WITH" + MERGED_CELLS_CTE + "SELECT * FROM merged"
 
+CELL_TABLE_UPDATE_SQL = CELL_MERGE_SQL
+
 SUMMARY_ROWS_FOR_DAYS_SQL = "WITH" + MERGED_CELLS_CTE + """
 SELECT * FROM merged WHERE row_key IN (SELECT strftime(day, '%Y-%m-%d') FROM report_days)
 """
@@ -118,6 +121,14 @@ def cell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def cell_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the written cells into a stored cell table in place; only the buckets they fall in are rewritten."""
+    path = os.path.join(work_dir(spark, "stored-cells"), "table")
+    update_cells(_table(spark, data_dir, "cell_store"), path)
+    update_cells(_table(spark, data_dir, "cell_puts"), path)
+    return read_cells(spark, path)
+
+
 def summary_rows_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged cells of the rows named by requested days (``yyyy-MM-dd``)."""
     merged = cells.merge_cells(_table(spark, data_dir, "cell_store"), _table(spark, data_dir, "cell_puts"))

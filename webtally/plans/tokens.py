@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.functions.columns import batch_of
 from webtally.operators import cells
 from webtally.operators import tokens as tok
-from webtally.plans.common import token_lines
+from webtally.plans.common import TOKEN_LINE_TABLE, prepare, token_lines
+from webtally.schemas import TEXT_LINE
+from webtally.session import work_dir
+from webtally.sources.lines import read_line_table
+from webtally.streaming.runner import run_until_done
 
 # Check SQL (DuckDB). TOKEN_CTE splits lines like Java's String.split(","):
 # trailing empty tokens dropped, an empty line is one empty token.
@@ -60,8 +66,14 @@ FROM shifted GROUP BY ALL
 
 
 def source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text lines with their arrival time, unchanged (empty and repeated lines kept)."""
-    return token_lines(spark, data_dir)
+    """Text lines read as a stream, with their arrival time, unchanged (empty and repeated lines kept)."""
+    prepare(spark)
+    root = work_dir(spark, "lines")
+    out = os.path.join(root, "lines")
+    lines = read_line_table(spark, data_dir, TOKEN_LINE_TABLE, stream=True)
+    run_until_done(lines.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoint"))
+                   .trigger(availableNow=True).start(out))
+    return spark.read.schema(TEXT_LINE).parquet(out)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +99,7 @@ def counts_upsert_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_tokens(spark: SparkSession, data_dir: str, support: float = 0.01,
                       error: float = 0.0005) -> DataFrame:
-    """Frequent tokens from mergeable Misra-Gries summaries (bounded memory per task).
+    """Frequent tokens from a sketch of bounded size per task.
 
     Every token with at least ``support`` of all tokens is reported; estimates
     are within ``error`` of all tokens of the true count, and nothing below

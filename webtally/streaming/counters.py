@@ -1,8 +1,8 @@
 """Replay-safe running counters from a stream.
 
-Each micro-batch counts its tokens (or channel views) and writes the counts
-as deltas under its own ``batch_id`` partition, replacing that partition if the
-batch runs again. Totals are the sum of all stored deltas, so replays,
+Each micro-batch counts its tokens (or channel views) and stores the counts
+as its deltas, replacing them if the batch runs again. Totals are the sum of all
+deltas, which are folded from time to time (see ``store``), so replays,
 restarts and different batch cuts give the same counters. The checkpoint
 records which batches are committed; a batch that crashed half-way is re-run
 with the same id and the same input. Redelivered messages are dropped by the
@@ -23,9 +23,9 @@ from webtally.operators import forum
 from webtally.operators.counters import totals_from_deltas
 from webtally.operators.tokens import tokens_only
 from webtally.sources.topics import decode_messages
-from webtally.sources.sinks import read_written, write_partitions
 from webtally.streaming.runner import run_until_done, start_foreach_batch
 from webtally.streaming.ledger import exactly_once
+from webtally.streaming.store import DEFAULT_FOLD_EVERY, BatchStore
 
 #: Row that holds the all-time token totals.
 TOKEN_COUNTER_ROW = "Counter"
@@ -49,18 +49,25 @@ def channel_day_view_deltas(batch: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("delta")))
 
 
+def sum_deltas(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("row_key", "qualifier").agg(F.sum("delta").cast("long").alias("delta"))
+
+
+def delta_store(path: str, fold_every: int = DEFAULT_FOLD_EVERY) -> BatchStore:
+    return BatchStore(path, "row_key string, qualifier string, delta bigint", sum_deltas, fold_every)
+
+
 class DeltaSink:
-    """Writes ``deltas(batch)`` under ``batch_id=<id>``; a re-run replaces it."""
+    """Stores ``deltas(batch)``; a re-run replaces them."""
 
-    def __init__(self, path: str, deltas: Callable[[DataFrame], DataFrame]):
-        self.path = path
+    def __init__(self, path: str, deltas: Callable[[DataFrame], DataFrame], fold_every: int = DEFAULT_FOLD_EVERY):
+        self.store = delta_store(path, fold_every)
         self.deltas = deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        out = self.deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_partitions(out, self.path, ["batch_id"])
+        self.store.write(self.deltas(batch), batch_id)
 
 
 def counter_paths(root: str) -> tuple[str, str]:
@@ -89,5 +96,4 @@ def run_counters_available(envelopes: DataFrame, root: str, deltas: Callable[[Da
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current counters: the sum of every stored batch's deltas."""
     delta_path, _ = counter_paths(root)
-    deltas = read_written(spark, delta_path, "row_key string, qualifier string, delta bigint, batch_id bigint")
-    return totals_from_deltas(deltas)
+    return totals_from_deltas(delta_store(delta_path).rows(spark))

@@ -20,19 +20,35 @@ from pyspark.sql.streaming import StreamingQuery
 from webtally.functions.columns import ntz_epoch_micros
 from webtally.operators import forum
 from webtally.operators.tokens import tokens_only
-from webtally.sources.sinks import read_written, write_partitions
 from webtally.sources.topics import decode_messages
 from webtally.streaming.runner import run_until_done, start_foreach_batch
+from webtally.streaming.store import DEFAULT_FOLD_EVERY, BatchStore
 
 #: Offset of the forum's wall-clock event times from UTC (UTC+8).
 FORUM_UTC_OFFSET_SECONDS = 8 * 3600
 
 
+WINDOW_CELL = ("row_key string, family string, qualifier string, value string, "
+               "version struct<batch_id: bigint, offset: bigint>, window_start timestamp, window_end timestamp")
+
+
+def newest_cells(rows: DataFrame) -> DataFrame:
+    """The newest version of each (window, key) cell."""
+    rest = ["row_key", "family", "value", "version", "window_end"]
+    newest = F.max_by(F.struct(*rest), "version.batch_id").alias("w")
+    return rows.groupBy("window_start", "qualifier").agg(newest).select(
+        "w.row_key", "w.family", "qualifier", "w.value", "w.version", "window_start", "w.window_end")
+
+
+def window_store(root: str, fold_every: int = DEFAULT_FOLD_EVERY) -> BatchStore:
+    return BatchStore(os.path.join(root, "cells"), WINDOW_CELL, newest_cells, fold_every)
+
+
 class WindowCellSink:
     """Writes updated window counts as cells (row ``window_start``, qualifier = key)."""
 
-    def __init__(self, path: str, key_col: str, family: str):
-        self.path, self.key_col, self.family = path, key_col, family
+    def __init__(self, store: BatchStore, key_col: str, family: str):
+        self.store, self.key_col, self.family = store, key_col, family
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -44,9 +60,8 @@ class WindowCellSink:
             F.col("count").cast("string").alias("value"),
             F.struct(F.lit(batch_id).cast("long").alias("batch_id"),
                      F.lit(0).cast("long").alias("offset")).alias("version"),
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            F.lit(batch_id).cast("long").alias("batch_id"))
-        write_partitions(out, self.path, ["batch_id"])
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+        self.store.write(out, batch_id)
 
 
 def windowed_token_counts(lines: DataFrame, length: str, slide: str | None = None,
@@ -61,28 +76,23 @@ def windowed_token_counts(lines: DataFrame, length: str, slide: str | None = Non
 
 def start_token_windows(lines: DataFrame, root: str, length: str, slide: str | None = None, *,
                         watermark: str | None = None, trigger: str | None = "5 seconds",
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False, fold_every: int = DEFAULT_FOLD_EVERY) -> StreamingQuery:
     counts = windowed_token_counts(lines, length, slide, watermark)
-    sink = WindowCellSink(os.path.join(root, "cells"), "token", "w")
+    sink = WindowCellSink(window_store(root, fold_every), "token", "w")
     return start_foreach_batch(counts, sink, os.path.join(root, "checkpoint"), trigger=trigger,
                                available_now=available_now, output_mode="update")
 
 
 def run_token_windows_available(lines: DataFrame, root: str, length: str, slide: str | None = None,
-                                watermark: str | None = None) -> None:
-    run_until_done(start_token_windows(lines, root, length, slide, watermark=watermark, available_now=True))
+                                watermark: str | None = None, fold_every: int = DEFAULT_FOLD_EVERY) -> None:
+    run_until_done(start_token_windows(lines, root, length, slide, watermark=watermark, available_now=True,
+                                       fold_every=fold_every))
 
 
 def read_window_counts(spark: SparkSession, root: str, key_name: str = "token") -> DataFrame:
     """Current window counts: the newest written version of each (window, key) cell."""
-    written = read_written(spark, os.path.join(root, "cells"),
-                           "row_key string, family string, qualifier string, value string, "
-                           "version struct<batch_id: bigint, offset: bigint>, window_start timestamp, "
-                           "window_end timestamp, batch_id bigint")
-    latest = written.groupBy("window_start", "qualifier").agg(
-        F.max_by(F.struct("window_end", "value"), "batch_id").alias("w"))
-    return latest.select("window_start", F.col("w.window_end").alias("window_end"),
-                         F.col("qualifier").alias(key_name), F.col("w.value").cast("long").alias("count"))
+    return window_store(root).read(spark).select("window_start", "window_end", F.col("qualifier").alias(key_name),
+                                                 F.col("value").cast("long").alias("count"))
 
 
 def forum_event_instant(events: DataFrame) -> DataFrame:
@@ -111,6 +121,6 @@ def channel_views_with_watermark(envelopes: DataFrame, length: str = "1 minute",
 def start_channel_views(envelopes: DataFrame, root: str, *, length: str = "1 minute", watermark: str = "1 hour",
                         trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
     counts = channel_views_with_watermark(envelopes, length, watermark)
-    sink = WindowCellSink(os.path.join(root, "cells"), "channel", "views")
+    sink = WindowCellSink(window_store(root), "channel", "views")
     return start_foreach_batch(counts, sink, os.path.join(root, "checkpoint"), trigger=trigger,
                                available_now=available_now, output_mode="update")
