@@ -7,6 +7,7 @@ from oracle import assert_same, duck
 from webtally import cli
 from webtally.plans.access import DAILY_TRAFFIC_SQL
 from webtally.streaming import traffic as tstream
+from webtally.streaming.latest import read_latest_message
 
 
 def test_daily_traffic_once_then_resume(spark, odd):
@@ -16,3 +17,9 @@ def test_daily_traffic_once_then_resume(spark, odd):
     cli.run(args)
     assert os.path.isdir(os.path.join(out, "checkpoint"))
     assert_same(tstream.read_summary(spark, tstream.TrafficPaths(out)), duck(odd), DAILY_TRAFFIC_SQL)
+
+
+def test_latest_message_once(spark, odd):
+    out = tempfile.mkdtemp(prefix="cli-latest-")
+    cli.run(cli.parse_args(["latest-message", "--out", out, "--input-dir", odd, "--table", "forum_messages", "--once"]))
+    assert read_latest_message(spark, out).count() == 1

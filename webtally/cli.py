@@ -21,9 +21,17 @@ from webtally.sources.topics import read_envelopes, read_kafka
 from webtally.streaming import counters as cstream
 from webtally.streaming import traffic as tstream
 from webtally.streaming import windows as wstream
+from webtally.streaming.latest import start_latest_message
 from webtally.streaming.runner import run_until_done
+from webtally.streaming.users import start_first_seen
+from webtally.streaming.wide_row import start_wide_row
 
-JOBS = ["daily-traffic", "hourly-traffic", "running-counters", "channel-day-counters", "token-windows"]
+JOBS = ["daily-traffic", "hourly-traffic", "running-counters", "channel-day-counters", "token-windows",
+        "first-seen", "channel-views", "wide-row", "latest-message"]
+
+#: Jobs that take nothing but a topic.
+TOPIC_JOBS = {"first-seen": start_first_seen, "channel-views": wstream.start_channel_views,
+              "wide-row": start_wide_row, "latest-message": start_latest_message}
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -68,6 +76,8 @@ def run(args: argparse.Namespace):
         deltas = cstream.token_deltas if args.job == "running-counters" else cstream.channel_day_view_deltas
         q = cstream.start_counter_stream(source(spark, args), args.out, deltas, trigger=trigger,
                                          available_now=args.once)
+    elif args.job in TOPIC_JOBS:
+        q = TOPIC_JOBS[args.job](source(spark, args), args.out, trigger=trigger, available_now=args.once)
     else:
         q = wstream.start_token_windows(source(spark, args, lines=True), args.out, args.window, args.slide,
                                         watermark=args.watermark, trigger=trigger, available_now=args.once)

@@ -22,11 +22,3 @@ def tokens_only(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...
 def token_counts(tokens: DataFrame, keys: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Occurrences of each token per key (partial-aggregated before the shuffle)."""
     return tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("count"))
-
-
-def window_counts(tokens: DataFrame, time_col: str, length: str, slide: str | None = None) -> DataFrame:
-    """Token counts per event-time window ``[start, start + length)`` sliding by ``slide``."""
-    w = F.window(time_col, length, slide) if slide else F.window(time_col, length)
-    return (tokens.groupBy(w.alias("window"), "token").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "token", "count"))

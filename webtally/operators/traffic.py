@@ -87,7 +87,3 @@ def top_per_group(df: DataFrame, group: list[str], order: list, n: int, rank_nam
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_name, F.row_number().over(w))
             .where(F.col(rank_name) <= n))
-
-
-def hour_of(ts_col: str) -> F.Column:
-    return F.date_trunc("hour", F.col(ts_col))

@@ -1,7 +1,7 @@
 """Declared schemas of every input and result format."""
 
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DateType, IntegerType, LongType, MapType, StringType,
+    BinaryType, DateType, IntegerType, LongType, MapType, StringType,
     StructField, StructType, TimestampNTZType, TimestampType,
 )
 
@@ -104,21 +104,3 @@ COUNTER_ROW = StructType([
 ])
 
 REPORT_DAY = StructType([StructField("day", DateType())])
-
-VISITOR_DAY_HITS = StructType([
-    StructField("day", DateType()),
-    StructField("agent_ip", StringType()),
-    StructField("hits", LongType()),
-])
-
-DAILY_TRAFFIC = StructType([
-    StructField("day", DateType()),
-    StructField("pv", LongType()),
-    StructField("uv", LongType()),
-])
-
-SPLIT_KEY = StructType([
-    StructField("row_key", StringType()),
-    StructField("day_part", StringType()),
-    StructField("is_day", BooleanType()),
-])
