@@ -62,3 +62,15 @@ def test_multikey_order():
     ordered = [keys[i] for i in order]
     assert ordered == sorted(keys)
     assert new.tolist() == [True, *(a != b for a, b in zip(ordered, ordered[1:], strict=False))]
+
+
+def test_repeated_and_missing_ids(spark):
+    """Copies of a row lose the same bytes; other texts under the same id are judged apart."""
+    first, second = ("".join(random.Random(k).choices("abcdefgh ", k=400)) for k in (1, 2))
+    rows = [(1, first), (1, first), (2, first[:200] + second), (2, None), (2, "short"), (3, second), (None, second), (None, None)]
+    df = spark.createDataFrame([(i, t, 7, 8) for i, t in rows], "doc_id bigint, text string, version int, number int").repartition(3)
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(df).collect() if r.doc_id)
+    assert got == sorted([(1, 400, 0), (1, 400, 0), (2, 600, 200), (2, 0, 0), (2, 5, 0), (3, 400, 400)])
+    trimmed = repeats.trim_texts(df)
+    assert trimmed.columns == df.columns
+    assert sorted(r.text or "" for r in trimmed.collect()) == sorted([first, first, second, "", "short", "", second, ""])

@@ -63,3 +63,11 @@ def test_close_pairs(split):
     got = {(int(a), int(b)) for x in simhash.close_pairs(np.array(fps, np.uint64), 2, split) for a, b in zip(*x, strict=True)}
     assert got == {(i, j) for i in range(90) for j in range(i + 1, 90)
                    if (fps[i] ^ fps[j]).bit_count() <= 2 and (not split or i < split <= j)}
+
+
+def test_repeated_and_missing_ids(spark):
+    """No text is lost where ids repeat or are missing."""
+    a, b = "one two three four", "five six seven eight"
+    df = spark.createDataFrame([(None, a), (None, a), (None, "nine ten eleven"), (3, a), (5, a), (5, b), (7, b), (7, b)], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, a), (None, "nine ten eleven"), (3, a), (5, a), (5, b)], key=str)

@@ -59,3 +59,14 @@ def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "none")
     warc.write(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
     assert warc.read(spark, path).collect() == []
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    """Pages without an id, and different pages with the same one, keep their payloads."""
+    rows = [(None, "x"), (1, "x"), (2, "x"), (2, "y"), (2, "y"), (None, None), (3, "y"), (4, "zz")]
+    path = str(tmp_path / "odd")
+    warc.write(spark.createDataFrame([(i, None, h) for i, h in rows], "page_id bigint, url string, html string").coalesce(1), path)
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.contents(warc.read(spark, path)).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, 1, "response", None), (1, 1, "response", None), (2, 1, "revisit", 1), (2, 1, "response", None), (2, 1, "response", None),
+        (None, 0, "response", None), (3, 1, "revisit", 2), (4, 2, "response", None)], key=str)

@@ -10,8 +10,8 @@ A turn is written as ``<|im_start|>role\ntext<|im_end|>\n``. So that texts can't
 ``<|`` in a text becomes ``<\|``, and ``<\|`` becomes ``<\\|``; taking one backslash away
 restores the text. ``loss_spans`` are the characters of the assistant's texts.
 
-Defined results: a null text, role or score is empty or 0; a message whose parent doesn't exist
-is a root; messages in a ring of replies have no root and belong to no conversation; equal means
+Defined results: a null text, role or score is empty or 0; messages without a tree id belong to no
+conversation; a message whose parent doesn't exist is a root; messages in a ring of replies have no root and belong to no conversation; equal means
 rank the smaller leaf first.
 """
 

@@ -21,7 +21,8 @@ mostly share theirs, so about one suffix in 35 is left to compare.
 Texts are joined twice, to read suffixes and to cut; they are compressed before the shuffles.
 
 Defined results: null and short texts keep all bytes; rows without doc_id stay as they are and
-remove nothing; rows that repeat a doc_id should repeat its text, and then lose the same bytes.
+remove nothing; rows that repeat a doc_id and its text are one document and lose the same bytes;
+different texts under one doc_id are documents of their own, in the order of their hashes.
 """
 
 from __future__ import annotations
@@ -255,7 +256,10 @@ def _compare_frequent(suffixes: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, start, end): byte ranges that repeat earlier text; ranges of a document may overlap."""
+    """(doc_id, start, end): byte ranges that repeat earlier text; ranges of a document may overlap.
+
+    Each doc_id must stand in one row only.
+    """
     if not SEED < length < 1000:
         raise ValueError(f"length must be over {SEED} and under 1000")
     checkpoint_root(docs.sparkSession)
@@ -310,8 +314,22 @@ def _cut(as_text: bool):
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return packed(docs).join(spans, "doc_id", "left").select(*docs.columns, "spans")
+    checkpoint_root(docs.sparkSession)
+    in_lists = lambda spans: spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return packed(docs).join(in_lists(repeated_spans(docs, length)), "doc_id", "left").select(*docs.columns, "spans")
+    # Ids repeat: number the different texts in the order of their ids, and find each by id and hash.
+    version = F.xxhash64("text").alias("version")
+    numbers = (named.select("doc_id", version).distinct().orderBy("doc_id", "version")
+               .withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True))
+    once = (named.select("doc_id", "text", version).join(numbers, ["doc_id", "version"])
+            .select(F.col("number").alias("doc_id"), "text").dropDuplicates(["doc_id"]).checkpoint(eager=True))
+    spans = (in_lists(repeated_spans(once, length)).withColumnRenamed("doc_id", "number").join(numbers, "number")
+             .select("doc_id", "version", "spans"))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    return packed(docs.select("doc_id", "text", version, others)).join(spans, ["doc_id", "version"], "left").select(
+        *(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns), "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

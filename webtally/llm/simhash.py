@@ -17,7 +17,8 @@ is its own row, so a large group of near copies spreads over many tasks without
 link.
 
 Defined results: null, empty and blank texts have fingerprint zero and are linked like any
-others; a text with fewer words than a shingle is hashed whole.
+others; a text with fewer words than a shingle is hashed whole; a group without any doc_id has a
+null ``component_id``, and rows without doc_id always stay.
 """
 
 from __future__ import annotations
@@ -185,17 +186,21 @@ def groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fp, component_id): every document with the smallest doc_id of its group."""
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint(eager=True)
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
-    found = connected_components(links(distinct, radius))
-    named = (distinct.join(found, "node", "left")
-             .select("fp", F.coalesce("component", "node").alias("component_id")))
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    # Fingerprints are the nodes: unlike ids, they are never null and stand for one text each.
+    found = connected_components(links(distinct.select("fp", F.col("fp").alias("node")), radius))
+    joined = (distinct.join(found.withColumnRenamed("node", "fp"), "fp", "left")
+              .select("fp", "first", F.coalesce("component", "fp").alias("component")))
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = joined.join(smallest, "component").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each group, the one with the smallest doc_id; columns unchanged.
 
-    Rows that repeat a doc_id all stay or all go.
+    Rows that repeat a doc_id all stay or all go; they stay if one of them is the first of its group.
     """
-    gone = groups(docs, shingle, radius).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    gone = (groups(docs, shingle, radius).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+            .where("not first").select("doc_id"))
     return docs.join(gone, "doc_id", "left_anti")

@@ -11,7 +11,8 @@ chain; a chain leaves at its last successor into another chain. Pointer jumping
 from the start of each file doubles the distance covered in every round, and what it doesn't
 reach stands inside a payload. There are few chains beside the records, and few rounds.
 
-Defined results: a null payload is empty; a null url leaves its header out; an archive that
+Defined results: a null payload is empty; a null url leaves its header out; a page without page_id
+is a response that no revisit refers to; an archive that
 doesn't begin with a record, and whatever follows a broken header, gives no records.
 """
 
@@ -52,21 +53,21 @@ def write(pages: DataFrame, path: str, min_bytes: int = 0, compression: str = "g
         .withColumn("digest", base32_sha1(F.col("html")))
     long_enough = pages.where(F.octet_length("html") >= min_bytes).select("page_id", "digest")
     first = long_enough.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
-    repeats = _small(long_enough.join(first, "digest").where("page_id > first").select("page_id", "first").distinct())
+    repeats = _small(long_enough.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct())
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
-    urn = lambda column: F.concat(F.lit("<urn:page:"), F.col(column), F.lit(">"))
+    urn = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
     again = F.col("first").isNotNull()
     block = F.concat(F.lit(HTTP + END), F.when(again, "").otherwise(F.col("html")))
     record = F.concat(
         F.lit(MAGIC), header("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        header("WARC-Record-ID", urn("page_id")), header("WARC-Date", F.lit("2000-01-01T00:00:00Z")),
+        header("WARC-Record-ID", urn(F.coalesce(F.col("page_id").cast("string"), F.lit("")))), header("WARC-Date", F.lit("2000-01-01T00:00:00Z")),
         F.coalesce(header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " ")), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        F.coalesce(header("WARC-Refers-To", urn("first")), F.lit("")),
+        F.coalesce(header("WARC-Refers-To", urn(F.col("first"))), F.lit("")),
         F.when(again, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n").otherwise(""),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
-    pages.join(repeats, "page_id", "left").select(record.alias("value")) \
+    pages.join(repeats, ["page_id", "digest"], "left").select(record.alias("value")) \
         .write.option("lineSep", END).option("compression", compression).text(path)
 
 
@@ -149,6 +150,7 @@ def contents(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(base32_sha1(F.col("payload"))).alias("payload_digest"),
         "record_type", "refers_to").checkpoint(eager=True)
-    full = seen.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full")).distinct()
-    return seen.join(full, "refers_to", "left").select(
+    full = seen.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full")).distinct()
+    return seen.join(full, ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("full", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
