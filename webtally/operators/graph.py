@@ -108,9 +108,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     The iteration runs on the equivalent "leaky" system x = (1 - d)/N + d * M x,
     where dangling mass is simply lost, and the result is normalised at the end:
     r = x / sum(x) solves the equation above exactly. Without a per-iteration
-    dangling total, ``block`` iterations chain into one plan; the state is
-    checkpointed after each block and the relative L1 change between blocks
-    decides convergence.
+    dangling total, ``block`` iterations chain into one plan, and the state is
+    checkpointed after each block. Starting from x = (1 - d)/N, no node's value ever
+    falls, so the growth of sum(x) over a block is the L1 change that decides
+    convergence.
 
     Edges are hash-partitioned by source and the rank vector by node with the
     same partitioning, so the per-iteration join needs no exchange and each
@@ -139,23 +140,18 @@ def _pagerank(edges: DataFrame, damping: float, tol: float, max_iter: int, block
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_iter:
-        prev = x
+    x = nodes.select("node", F.lit(base).alias("x"))
+    mass = 1.0 - damping
+    for _ in range(0, max_iter, block):
         for _ in range(block):
             contrib = (weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
                        .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("c")))
             x = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                  .select("node", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x")))
-        done += block
         x = x.checkpoint(eager=True)
-        stats = (x.alias("a").join(prev.alias("b"), "node")
-                 .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x"))).alias("delta"), F.sum("a.x").alias("mass"))
-                 .first())
-        if stats["delta"] <= tol * stats["mass"]:
+        before, mass = mass, x.agg(F.sum("x")).first()[0]
+        if mass - before <= tol * mass:
             break
     else:
         raise RuntimeError(f"no convergence within {max_iter} iterations")
-    mass = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(mass)).alias("rank"))

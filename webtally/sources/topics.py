@@ -99,15 +99,20 @@ def select_offset_ranges(messages: DataFrame, ranges: DataFrame,
                          max_broadcast_ranges: int = MAX_BROADCAST_RANGES) -> DataFrame:
     """Messages whose offset lies in [from_offset, until_offset) of a range for its partition.
 
-    The range list is counted first: when it is within ``max_broadcast_ranges``
-    (it normally has a few rows per topic partition) it is broadcast, so every
-    task filters its own messages and no topic partition is gathered into one
-    task. A longer list falls back to a shuffled join, where adaptive skew
-    handling splits oversized topic partitions.
+    The smallest and largest offset of all ranges go to the scan as plain filters,
+    which skip the files and row groups outside. The range list is counted in the
+    same pass: when it is within ``max_broadcast_ranges`` (it normally has a few
+    rows per topic partition) it is broadcast, so every task filters its own
+    messages and no topic partition is gathered into one task. A longer list falls
+    back to a shuffled join, where adaptive skew handling splits oversized topic
+    partitions.
     """
     r = ranges.select(F.col("topic").alias("r_topic"), F.col("partition").alias("r_partition"),
                       "from_offset", "until_offset")
-    if r.count() <= max_broadcast_ranges:
+    n, low, high = r.agg(F.count(F.lit(1)), F.min("from_offset"), F.max("until_offset")).first()
+    if n:
+        messages = messages.where((F.col("offset") >= low) & (F.col("offset") < high))
+    if n <= max_broadcast_ranges:
         r = F.broadcast(r)
     cond = ((messages["topic"] == r["r_topic"]) & (messages["partition"] == r["r_partition"])
             & (messages["offset"] >= r["from_offset"]) & (messages["offset"] < r["until_offset"]))
