@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from helpers import EPOCH, access_line, envelopes
 from webtally.functions.columns import batch_of
 from webtally.operators import access, cells, traffic
+from webtally.plans.access import written_months
 from webtally.sources.topics import decode_messages
 
 
@@ -98,3 +99,10 @@ def test_filters_on_leading_field(spark):
     kept_nm = sorted(r["offset"] for r in access.drop_no_match(m).collect())
     assert kept_ip == [0, 3, 4, 5]
     assert kept_nm == [1, 2, 3, 5, 6]
+
+
+def test_requested_months(spark):
+    days = spark.createDataFrame([("2026-03-05",), ("2026-03-09",), (None,), ("2025-12-31",)], "day string").selectExpr("cast(day as date) as day")
+    assert written_months(days) == ["/Dec/2025:", "/Mar/2026:"]
+    assert written_months(days, most=1) == []
+    assert written_months(days.limit(0)) == []

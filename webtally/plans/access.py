@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.functions.columns import batch_of
+from webtally.functions.columns import MONTHS, batch_of
 from webtally.operators import access, cells, summary_check, traffic, visits
 from webtally.operators.stored_cells import update_cells
 from webtally.plans.common import (
@@ -29,9 +29,6 @@ from webtally.sources.topics import MESSAGE_ID
 #: Day used by the single-day detail filter when none is given.
 DEFAULT_FILTER_DAY = "2026-03-13"
 
-#: Month names as access lines write them.
-MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
-
 #: Stored detail rows of micro-batches.
 BATCH_DETAIL = "batch_id bigint, day date, agent_ip string, hits bigint, arrival_day date"
 
@@ -403,9 +400,21 @@ def filter_no_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.drop_no_match(m).select(*MESSAGE_ID, "value")
 
 
-def visitor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(day, agent_ip, hits) over accepted lines."""
-    return traffic.visitor_day_hits(accepted_access(spark, data_dir, ["day", "agent_ip"]))
+def visitor_detail(spark: SparkSession, data_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """(day, agent_ip, hits) over accepted lines.
+
+    With ``days``, lines of months without any of these days are dropped before they
+    are shuffled; other days of the same months may remain.
+    """
+    months = written_months(days) if days else []
+    return traffic.visitor_day_hits(accepted_access(spark, data_dir, ["day", "agent_ip"], containing=months))
+
+
+def written_months(days: DataFrame, most: int = 24) -> list[str]:
+    """How log times write the months of ``days``; none if they are more than ``most``, too many to search each line for."""
+    months = (days.where("day is not null").select(F.year("day").alias("year"), F.month("day").alias("month"))
+              .distinct().orderBy("year", "month").take(most + 1))
+    return [f"/{MONTHS[m.month - 1]}/{m.year:04d}:" for m in months] if len(months) <= most else []
 
 
 def visitor_day_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +433,7 @@ def filter_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_FILTER_DAY
     """
     wanted = dt.date.fromisoformat(day)
     written = f"{wanted.day}/{MONTHS[wanted.month - 1]}/{wanted.year}:"
-    lines = accepted_access(spark, data_dir, ["day", "agent_ip"], containing=written)
+    lines = accepted_access(spark, data_dir, ["day", "agent_ip"], containing=[written])
     return traffic.visitor_day_hits(lines).where(F.col("day") == F.lit(wanted))
 
 
@@ -433,20 +442,20 @@ def visitor_detail_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.detail_cells(visitor_detail(spark, data_dir))
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.daily_traffic(visitor_detail(spark, data_dir))
+def _daily(spark: SparkSession, data_dir: str, days: DataFrame | None = None) -> DataFrame:
+    return traffic.daily_traffic(visitor_detail(spark, data_dir, days))
 
 
 def daily_pv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of each requested day, 0 without traffic."""
-    return traffic.for_requested_days(_daily(spark, data_dir).select("day", "pv"),
-                                      report_days(spark, data_dir), ("pv",))
+    days = report_days(spark, data_dir)
+    return traffic.for_requested_days(_daily(spark, data_dir, days).select("day", "pv"), days, ("pv",))
 
 
 def daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique visitors of each requested day, 0 without traffic."""
-    return traffic.for_requested_days(_daily(spark, data_dir).select("day", "uv"),
-                                      report_days(spark, data_dir), ("uv",))
+    days = report_days(spark, data_dir)
+    return traffic.for_requested_days(_daily(spark, data_dir, days).select("day", "uv"), days, ("uv",))
 
 
 def summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,8 +464,8 @@ def summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     The cells are written partitioned by day with dynamic overwrite, so only the
     published days of the summary table are replaced.
     """
-    days = traffic.for_requested_days(_daily(spark, data_dir), report_days(spark, data_dir), ("pv", "uv"))
-    summary_cells = cells.summary_cells(days)
+    days = report_days(spark, data_dir)
+    summary_cells = cells.summary_cells(traffic.for_requested_days(_daily(spark, data_dir, days), days, ("pv", "uv")))
     out = work_dir(spark, "summary-cells")
     write_partitions(summary_cells.withColumn("day", F.col("row_key")), out, ["day"])
     return spark.read.parquet(out).select("row_key", "family", "qualifier", "value")

@@ -34,7 +34,8 @@ FROM req LEFT JOIN a USING (day) LEFT JOIN f USING (day)
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per requested day: access PV/UV/bounce beside forum views, sign-ups and anonymous events."""
-    detail = visitor_detail(spark, data_dir)
+    requested = report_days(spark, data_dir)
+    detail = visitor_detail(spark, data_dir, requested)
     access_days = detail.groupBy("day").agg(F.sum("hits").cast("long").alias("pv"),
                                             F.count(F.lit(1)).alias("uv"),
                                             F.count_if(F.col("hits") == 1).alias("bounced"))
@@ -43,7 +44,7 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("action") == forum.VIEW).alias("views"),
         F.count_if(F.col("action") == forum.REGISTER).alias("registrations"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous"))
-    days = traffic.requested_days(report_days(spark, data_dir))
+    days = traffic.requested_days(requested)
     out = days.join(access_days, "day", "left").join(forum_days, "day", "left")
     zero = F.lit(0).cast("long")
     return out.select(

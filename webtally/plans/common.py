@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators import access, forum
@@ -41,17 +44,17 @@ def parsed_access(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()
 
 
 def accepted_access(spark: SparkSession, data_dir: str, columns: list[str],
-                    keep: tuple[str, ...] = (), containing: str | None = None) -> DataFrame:
+                    keep: tuple[str, ...] = (), containing: Sequence[str] = ()) -> DataFrame:
     """Accepted access lines with ``columns`` (plus identity), one per message.
 
-    With ``containing``, only lines whose raw text has that string are read further.
+    With ``containing``, only lines whose raw text has one of these strings are read further.
     Envelope columns such as ``timestamp`` are carried through the parser.
     """
     keep = tuple(keep) + tuple(c for c in columns if c == "timestamp" and c not in keep)
     columns = [c for c in columns if c not in keep]
     lines = messages(spark, data_dir, ACCESS_TOPIC_TABLE)
     if containing:
-        lines = lines.where(F.contains("value", F.lit(containing)))
+        lines = lines.where(reduce(Column.__or__, (F.contains("value", F.lit(text)) for text in containing)))
     parsed = access.parse_access_log(lines, keep=keep)
     # De-duplicate before filtering: a filter on the reason would be pushed below
     # the parse and evaluate it twice, while a filter above the aggregate stays put.
