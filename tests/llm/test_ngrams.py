@@ -22,7 +22,7 @@ def by_hand(train, texts):
         words.update(w)
         pairs.update(zip([None, *w], w, strict=False))
     size, distinct = sum(words.values()), len(words)
-    kept = {p: (n - ngrams.DISCOUNT) / words[p[0]] for p, n in pairs.items() if n >= ngrams.LEAST}
+    kept = {p: (n - ngrams.DISCOUNT) / words[p[0]] for p, n in pairs.items()}
     taken = Counter()
     for (a, _), p in kept.items():
         taken[a] += p
@@ -60,6 +60,14 @@ def test_scores(spark, monkeypatch, shard):
     assert sum(got[i][3] for i in held) > 0.8 * sum(got[i][2] for i in held)
 
 
+def test_word_pairs_seen_once_count(spark):
+    df = spark.createDataFrame([(1, "a b c d"), (2, "b a d c")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in ngrams.score(df, ngrams.learn(df.where("doc_id = 1"))).collect()}
+    want = by_hand(["a b c d"], ["a b c d", "b a d c"])
+    assert [got[1], got[2]] == pytest.approx([w[3] for w in want], abs=0.1)
+    assert got[1] > got[2] + 1
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
     got = ngrams.score(df, ngrams.learn(df.where(F.lit(False)))).orderBy("doc_id").collect()

@@ -1,11 +1,11 @@
 """A bigram language model in a compact Elias-Fano trie, learned and applied on Spark.
 
 Counts come from all training texts. The trie has two levels. The first holds every word, as a
-hash, with its exact count. Under each word stand the words seen after it at least twice,
-with their discounted probabilities in one byte each; unary-coded monotone pointers lead from a
+hash, with its exact count. Under each word stand all words seen after it, with their
+discounted probabilities in one byte each; unary-coded monotone pointers lead from a
 word to its range of successors, and a successor is searched for in that range alone. What
-discounting and the cut-off take away goes to the words' own probabilities, so each word's
-successors still add up to one.
+discounting takes away goes to the words' own probabilities, so each word's successors still
+add up to one.
 
 The trie is split by word hash into shards. Tasks build them; Spark writes each to its own file in
 the shared folder and copies the files to every executor, where all workers map the same
@@ -33,8 +33,6 @@ from webtally.session import work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
-#: Successors seen less often are left to the words' own probabilities.
-LEAST = 2
 #: Entries of a shard, about ten bytes each.
 SHARD = 400_000
 #: Keys a task counts before it passes them on.
@@ -218,7 +216,7 @@ def learn(docs: DataFrame) -> Model:
     spark = docs.sparkSession
     folder = work_dir(spark, "ngrams")
     (docs.select("text").mapInArrow(_count, _SCHEMA).groupBy("level", "key").agg(F.sum("n").alias("n"))
-     .where((F.col("level") == 0) | (F.col("n") >= LEAST)).write.parquet(f"{folder}/counts"))
+     .write.parquet(f"{folder}/counts"))
     counts = spark.read.schema(_SCHEMA).parquet(f"{folder}/counts")
     size, distinct, tokens = counts.agg(F.count(F.lit(1)), F.count_if(F.col("level") == 0), F.sum(F.when(F.col("level") == 0, F.col("n")))).first()
     if not size:
