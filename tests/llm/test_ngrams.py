@@ -15,7 +15,7 @@ def tokens(text):
 
 
 def by_hand(train, texts):
-    """Counts in dictionaries; the same smoothing without the one-byte scale."""
+    """Counts in dictionaries; the same smoothing."""
     words, pairs = Counter(), Counter()
     for t in train:
         w = tokens(t)
@@ -55,7 +55,7 @@ def test_scores(spark, monkeypatch, shard):
     for i, row in enumerate(want):
         assert got[i][:2] == row[:2]
         assert got[i][2] == pytest.approx(row[2], rel=1e-12)
-        assert got[i][3] == pytest.approx(row[3], rel=0.02, abs=0.05)
+        assert got[i][3] == pytest.approx(row[3], rel=1e-9)
     held = [i for i in got if i % 5 == 4 and i > 4]
     assert sum(got[i][3] for i in held) > 0.8 * sum(got[i][2] for i in held)
 
@@ -64,10 +64,38 @@ def test_word_pairs_seen_once_count(spark):
     df = spark.createDataFrame([(1, "a b c d"), (2, "b a d c")], "doc_id bigint, text string")
     got = {r.doc_id: r.score for r in ngrams.score(df, ngrams.learn(df.where("doc_id = 1"))).collect()}
     want = by_hand(["a b c d"], ["a b c d", "b a d c"])
-    assert [got[1], got[2]] == pytest.approx([w[3] for w in want], abs=0.1)
+    assert [got[1], got[2]] == pytest.approx([w[3] for w in want], rel=1e-9)
     assert got[1] > got[2] + 1
 
 
+def test_probabilities_after_a_very_common_word(tmp_path):
+    """Counts as a large corpus gives them: rare and frequent successors of one word keep their shares."""
+    texts = ["the", "a", "b", "c", "d"]
+    raw = np.frombuffer("".join(texts).encode(), np.uint8)
+    at = np.cumsum([0, *map(len, texts)])
+    the, *others = ngrams.tx.span_hashes(ngrams.tx.prefix_hashes(raw), at[:-1], at[1:])
+    seen = dict(zip(others, [2, 40, 254, 99_999_704], strict=True))
+    counts = seen | {the: sum(seen.values())}
+    words = np.sort(np.array([*counts], np.uint64))
+    names = ngrams._pair(np.full(4, the), np.array(others))
+    order = np.argsort(names)
+    shards = {}
+    for k in (0, 1):
+        mine, pairs = words[words >> np.uint64(63) == k], names[order] if the >> np.uint64(63) == k else names[:0]
+        blob = ngrams.Shard.build(k, 1, mine, np.array([counts[w] for w in mine], np.int64), pairs,
+                                  np.array([*seen.values()])[order][:len(pairs)])
+        (tmp_path / str(k)).write_bytes(blob)
+        shards[k] = ngrams.Shard(str(tmp_path / str(k)))
+    total, size = counts[the], sum(counts.values())
+    model = ngrams.Model((), 1, size, len(words))
+    for word, n in zip("abcd", seen.values(), strict=True):
+        text = np.frombuffer(f"the {word}".encode(), np.uint8)
+        score = ngrams.score_texts(model, shards, text, np.array([0, len(text)]))[3][0]
+        single = lambda c: (c + 0.5) / (size + 0.5 * (len(words) + 1))
+        want = single(total) * ((n - 0.75) / total + 4 * 0.75 / total * single(n)) * single(0)
+        assert score == pytest.approx(np.log10(want), rel=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
     got = ngrams.score(df, ngrams.learn(df.where(F.lit(False)))).orderBy("doc_id").collect()

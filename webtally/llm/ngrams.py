@@ -1,11 +1,11 @@
 """A bigram language model in a compact Elias-Fano trie, learned and applied on Spark.
 
 Counts come from all training texts. The trie has two levels. The first holds every word, as a
-hash, with its exact count. Under each word stand all words seen after it, with their
-discounted probabilities in one byte each; unary-coded monotone pointers lead from a
-word to its range of successors, and a successor is searched for in that range alone. What
-discounting takes away goes to the words' own probabilities, so each word's successors still
-add up to one.
+hash, with its exact count. Under each word stand all words seen after it, with their exact
+counts: one byte each, and a list of the few counts that don't fit; unary-coded monotone
+pointers lead from a word to its range of successors, and a successor is searched for in that
+range alone. What discounting takes away goes to the words' own probabilities, so each word's
+successors still add up to one.
 
 The trie is split by word hash into shards. Tasks build them; Spark writes each to its own file in
 the shared folder and copies the files to every executor, where all workers map the same
@@ -37,8 +37,8 @@ DISCOUNT = 0.75
 SHARD = 400_000
 #: Keys a task counts before it passes them on.
 HELD = 2_000_000
-#: Steps of the one-byte scale of probabilities, for each factor of ten.
-STEPS = 40
+#: Counts from here on stand in the list of large counts.
+LARGE = 255
 _SCHEMA = "level int, key bigint, n bigint"
 
 
@@ -105,7 +105,8 @@ class Shard:
         self.number, self.low = head["shard"], head["low"]
         self.words = Monotone(*(part[f"word_{k}"] for k in ("bits", "zeros", "lows")))
         self.next = Monotone(*(part[f"next_{k}"] for k in ("bits", "zeros", "lows")))
-        self.counts, self.rest, self.levels = part["counts"], part["rest"], part["levels"]
+        self.counts, self.rest = part["counts"], part["rest"]
+        self.seen, self.large_at, self.large = part["seen"], part["large_at"], part["large"]
 
     @staticmethod
     def build(number: int, bits: int, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, seen: np.ndarray) -> bytes:
@@ -117,20 +118,18 @@ class Shard:
         upper = words >> np.uint64(32)
         owner = np.searchsorted(upper, pairs >> np.uint64(32))
         first = np.searchsorted(upper, upper)
-        total = np.bincount(first, weights=counts, minlength=len(words))[owner]
-        levels = np.clip(np.rint(-np.log10((seen - DISCOUNT) / total) * STEPS), 0, 255)
-        taken = np.bincount(owner, weights=(seen - DISCOUNT) / total, minlength=len(words))[first]
-        # Rounding to the scale changes what a word's successors take; this factor makes up for it.
-        rounded = np.bincount(owner, weights=10 ** (-levels / STEPS), minlength=len(words))[first]
-        over = np.where(taken > 0, rounded / np.maximum(taken, 1e-300), 1)
+        taken = np.bincount(owner, weights=seen - DISCOUNT, minlength=len(words))[first]
+        total = np.bincount(first, weights=counts, minlength=len(words))[first]
+        large = np.flatnonzero(seen >= LARGE)
         follows = Monotone.build((owner.astype(np.uint64) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF)), 32, len(words) + 1)
         known = Monotone.build(words & inside, low, (1 << wide) + 1)
         return _pack({f"word_{k}": v for k, v in known.items()} | {f"next_{k}": v for k, v in follows.items()}
-                     | {"counts": counts.astype(np.int64), "levels": levels.astype(np.uint8),
-                        "rest": np.stack([1 - taken, over, first], 1).ravel()}, shard=number, low=low)
+                     | {"counts": counts.astype(np.int64), "seen": np.minimum(seen, LARGE).astype(np.uint8),
+                        "large_at": large, "large": seen[large].astype(np.int64),
+                        "rest": np.stack([(total - taken) / total, total, first], 1).ravel()}, shard=number, low=low)
 
     def look_up(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
-        """(count, share left to single words, scale of successors, range of successors) of each word."""
+        """(count, share left to single words, count as a context, range of successors) of each word."""
         key = hashes & np.uint64((1 << (64 - bits)) - 1)
         high = (key >> np.uint64(self.low)).astype(np.int64)
         at = self.words.find(key & np.uint64((1 << self.low) - 1), self.words.first(high), self.words.first(high + 1))
@@ -141,6 +140,13 @@ class Shard:
         return (np.where(found, self.counts[np.maximum(at, 0)], 0), np.where(found, rest[:, 0], 1.0), rest[:, 1],
                 begin, np.where(found, self.next.first(owner + 1), begin))
 
+    def times(self, at: np.ndarray) -> np.ndarray:
+        """How often each successor, given by its place, was seen."""
+        n = self.seen[at].astype(np.int64)
+        large = n == LARGE
+        n[large] = self.large[np.searchsorted(self.large_at, at[large])]
+        return n
+
 
 def _token_stream(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, hash of the token before, text) of all tokens, ends included."""
@@ -237,7 +243,7 @@ def score_texts(model: Model, shards: dict[int, Shard], raw: np.ndarray, offsets
     hashes, before, owner = _token_stream(raw, offsets)
     n = len(offsets) - 1
     words, which = np.unique(np.concatenate([hashes, [END]]), return_inverse=True)
-    count, rest, over = np.zeros(len(words), np.int64), np.ones(len(words)), np.ones(len(words))
+    count, rest, context = np.zeros(len(words), np.int64), np.ones(len(words)), np.ones(len(words))
     begin, end = np.zeros((2, len(words)), np.int64)
     place = (words >> np.uint64(64 - model.bits)).astype(np.int64)
     previous = np.concatenate([which[-1:], which[:-2]])
@@ -249,11 +255,11 @@ def score_texts(model: Model, shards: dict[int, Shard], raw: np.ndarray, offsets
     pair_ends = np.searchsorted(place[previous][by_shard], np.arange((1 << model.bits) + 1))
     for number, shard in shards.items():
         own = slice(ends[number], ends[number + 1])
-        count[own], rest[own], over[own], begin[own], end[own] = shard.look_up(words[own], model.bits)
+        count[own], rest[own], context[own], begin[own], end[own] = shard.look_up(words[own], model.bits)
         pairs = by_shard[pair_ends[number]:pair_ends[number + 1]]
         at = shard.next.find(low[pairs], begin[previous[pairs]], end[previous[pairs]])
         hit = pairs[at >= 0]
-        term[hit] = 10 ** (-shard.levels[at[at >= 0]].astype(np.float64) / STEPS) / over[previous[hit]]
+        term[hit] = (shard.times(at[at >= 0]) - DISCOUNT) / context[previous[hit]]
     single = (count + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
     single = single[which]
     total = lambda x: np.bincount(owner, weights=x, minlength=n)
