@@ -19,6 +19,24 @@ def test_tells_held_out_documents_apart(spark, sf001):
     assert right[held.label == 0].mean() > 0.7
 
 
+def test_every_word_has_its_own_vector(spark, monkeypatch):
+    """More words than fit a small table, each between two neighbours of its own."""
+    monkeypatch.setattr(quality, "HELD", 5000)
+    df = spark.createDataFrame([(i, f"a{i} w{i} b{i}") for i in range(20_000)], "doc_id bigint, text string")
+    vectors = quality.word_vectors(df)
+    assert vectors.count() == vectors.select("token").distinct().count() == 60_000
+    alone = quality.word_vectors(df.where("doc_id = 7"))
+    assert alone.join(vectors, ["token", "vector"]).count() == 3
+
+
+def test_blocks_do_not_change_scores(spark, sf001, monkeypatch):
+    docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
+    model = quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    whole = {r.doc_id: r.score for r in quality.score(docs, model).select("doc_id", "score").collect()}
+    monkeypatch.setattr(quality, "BLOCK", 50_000)
+    assert {r.doc_id: r.score for r in quality.score(docs, model).select("doc_id", "score").collect()} == pytest.approx(whole, abs=1e-5)
+
+
 def test_odd_rows_and_columns(spark):
     """Made-up good and bad texts beside nulls, empties, repeated rows and a column named score."""
     rnd = random.Random(1)

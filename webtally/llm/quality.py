@@ -3,8 +3,9 @@
 Random indexing gives every token a fixed sparse random vector, its index, and adds to a
 token's meaning the indexes of its neighbours wherever it occurs. Tokens that keep the
 same company end up with similar vectors, without a matrix of all pairs of tokens. All
-documents take part. Tokens are hashed to ``ROWS`` rows, so the table has one size for any
-corpus: each task adds its documents up and Spark sums the rows.
+documents take part and every token has a vector of its own, in a table that Spark sums up and
+keeps in the shared folder. To be pooled, documents are dealt out in blocks, and each block
+gets the vectors of its own tokens, so no task or driver holds the whole table.
 
 A document is the mean of its tokens' vectors, with a few shares of the text beside them:
 how often a token repeats the one before, how many are signs or capitals, and the like. A
@@ -20,7 +21,7 @@ of labels to learn from, every score is the share of label 1 (0.5 without labels
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +30,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm import text as tx
+from webtally.session import work_dir
 
-ROWS = 1 << 14
 WIDTH = 32
 NEIGHBOURS = 2
 SAMPLE = 50_000
 THRESHOLD = 0.3
+#: Tokens a task takes together before it passes their sums on.
+HELD = 1_000_000
+#: Bytes of text in a block of documents, about.
+BLOCK = 16 << 20
 
 _UPPER = np.zeros(256, bool)
 _UPPER[0x41:0x5B] = True
@@ -55,40 +60,89 @@ def _tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return tx.span_hashes(sums, start, end), start, end, text
 
 
-def _row(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(ROWS - 1)).astype(np.int64)
-
-
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The (ROWS, WIDTH) table of unit vectors that all documents give."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ROWS * WIDTH)
-        for _, raw, offsets in tx.slices(batches):
-            hashes, _, _, text = _tokens(raw, offsets)
-            row = _row(hashes) * WIDTH
-            # An index vector has two entries, +1 or -1, at places that the token's upper hash bits choose.
-            places = [((hashes >> np.uint64(s)).astype(np.int64) & (WIDTH - 1),
-                       1.0 - 2.0 * ((hashes >> np.uint64(s + 8)) & np.uint64(1))) for s in (40, 50)]
-            for gap in range(1, NEIGHBOURS + 1):
-                near = text[gap:] == text[:-gap]
-                for at, sign in places:
-                    total += np.bincount(row[:-gap] + at[gap:], sign[gap:] * near, ROWS * WIDTH)
-                    total += np.bincount(row[gap:] + at[:-gap], sign[:-gap] * near, ROWS * WIDTH)
-        table = total.reshape(ROWS, WIDTH)
-        used = np.flatnonzero(table.any(axis=1))
-        vectors = pa.FixedSizeListArray.from_arrays(pa.array(table[used].ravel()), WIDTH).cast(pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([pa.array(used), vectors], ["row", "vector"])
-
-    sums = [F.sum(F.col("vector")[k]).alias(f"v{k}") for k in range(WIDTH)]
-    found = docs.select("text").mapInArrow(run, "row bigint, vector array<double>").groupBy("row").agg(*sums).toPandas()
-    table = np.zeros((ROWS, WIDTH), np.float32)
-    values = found.drop(columns="row").to_numpy(np.float64)
-    table[found["row"].to_numpy(np.int64)] = values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
-    return table
-
-
-def features(raw: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """(texts, FEATURES): the pooled word vectors and nine shares of each text."""
+def _held(batches: Iterator[pa.RecordBatch], column: str | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hash, text) of the tokens of many texts at a time; a text is told by its number, or by its value in ``column``."""
+    held, size, texts = [], 0, 0
+    for batch, raw, offsets in tx.slices(batches):
+        hashes, _, _, text = _tokens(raw, offsets)
+        held.append((hashes, text + texts if column is None else batch.column(column).to_numpy()[text]))
+        size, texts = size + len(hashes), texts + batch.num_rows
+        if size >= HELD:
+            yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+            held, size = [], 0
+    if size:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hashes, text in _held(batches):
+        tokens, row = np.unique(hashes, return_inverse=True)
+        row, size = row * WIDTH, len(tokens) * WIDTH
+        total = np.zeros(size)
+        # An index vector has two entries, +1 or -1, at places that the token's upper hash bits choose.
+        places = [((hashes >> np.uint64(s)).astype(np.int64) & (WIDTH - 1),
+                   1.0 - 2.0 * ((hashes >> np.uint64(s + 8)) & np.uint64(1))) for s in (40, 50)]
+        for gap in range(1, NEIGHBOURS + 1):
+            near = text[gap:] == text[:-gap]
+            for at, sign in places:
+                total += np.bincount(row[:-gap] + at[gap:], sign[gap:] * near, size)
+                total += np.bincount(row[gap:] + at[:-gap], sign[:-gap] * near, size)
+        total = total.reshape(-1, WIDTH).astype(np.int32)
+        for at in range(0, len(tokens), 50_000):
+            some = slice(at, at + 50_000)
+            vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[some].ravel()), WIDTH).cast(pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[some].view(np.int64)), vectors], ["token", "vector"])
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """(token, vector): the unit vector that all documents give each token, by the token's hash."""
+    spark = docs.sparkSession
+    sums = [F.sum(F.col("vector")[k]).cast("double").alias(f"v{k}") for k in range(WIDTH)]
+    length = F.sqrt(sum((F.col(f"v{k}") * F.col(f"v{k}") for k in range(1, WIDTH)), F.col("v0") * F.col("v0")))
+    path = f"{work_dir(spark, 'words')}/vectors"
+    (docs.select("text").mapInArrow(_sums, "token bigint, vector array<int>").groupBy("token").agg(*sums)
+     .withColumn("length", F.greatest(length, F.lit(1e-9)))
+     .select("token", F.array(*[(F.col(f"v{k}") / F.col("length")).cast("float") for k in range(WIDTH)]).alias("vector"))
+     .write.parquet(path))
+    return spark.read.schema("token bigint, vector array<float>").parquet(path)
+
+
+def _block_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, token) of the tokens in each block of documents, mostly once."""
+    for hashes, block in _held(batches, "block"):
+        order = np.lexsort((hashes, block))
+        hashes, block = hashes[order], block[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1])])
+        yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(hashes[new].view(np.int64))], ["block", "token"])
+
+
+def _with_features(docs: DataFrame, vectors: DataFrame, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+                   schema: str) -> DataFrame:
+    """What ``result`` makes of the documents and their features."""
+    n, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = size // BLOCK + 1
+    # Documents with neighbouring ids mostly lie together, so a task meets few blocks.
+    block = F.pmod(F.coalesce(F.expr(f"doc_id div {n // blocks + 1}"), F.xxhash64("text")), F.lit(blocks)).cast("bigint")
+    needed = (docs.select(block.alias("block"), "text").mapInArrow(_block_tokens, "block bigint, token bigint").distinct()
+              .join(vectors, "token"))
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        tokens = found["token"].to_numpy().view(np.uint64)
+        order = np.argsort(tokens)
+        table = np.zeros((len(tokens) + 1, WIDTH), np.float32)  # the last row is for tokens without a vector
+        if len(tokens):
+            table[:-1] = found["vector"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)[order]
+        return pa.Table.from_batches([result(batch, features(raw, offsets, tokens[order], table))
+                                      for batch, raw, offsets in tx.slices(texts.to_batches())])
+
+    return docs.groupBy(block.alias("block")).cogroup(needed.groupBy("block")).applyInArrow(run, schema)
+
+
+def features(raw: np.ndarray, offsets: np.ndarray, tokens: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """(texts, FEATURES): the pooled word vectors and nine shares of each text.
+
+    tokens: sorted hashes. vectors: a row for each of them, and one for all other tokens.
+    """
     n = len(offsets) - 1
     out = np.zeros((n, FEATURES), np.float32)
     hashes, start, end, text = _tokens(raw, offsets)
@@ -96,10 +150,12 @@ def features(raw: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.nd
     size = np.diff(offsets)
     some = np.flatnonzero(count)
     if len(some):
+        row = np.searchsorted(tokens, hashes)
+        row[np.append(tokens, np.uint64(0))[row] != hashes] = len(tokens)
         first = np.searchsorted(text, some)
         for at in range(0, len(some), 512):  # pooled in parts, to keep the gathered vectors small
             a, b = first[at], first[at + 512] if at + 512 < len(some) else len(text)
-            out[some[at:at + 512], :WIDTH] = np.add.reduceat(vectors[_row(hashes[a:b])], first[at:at + 512] - a, axis=0)
+            out[some[at:at + 512], :WIDTH] = np.add.reduceat(vectors[row[a:b]], first[at:at + 512] - a, axis=0)
     per_token = lambda x: np.bincount(text, weights=x, minlength=n) / np.maximum(count, 1)
     out[:, :WIDTH] /= np.maximum(count, 1)[:, None]
     again = lambda gap: np.concatenate([np.zeros(min(gap, len(text)), bool),
@@ -170,39 +226,33 @@ def train(x: np.ndarray, y: np.ndarray, units: int = 32, epochs: int = 60, seed:
     return net
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, Network]:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, Network]:
     """Word vectors from all ``docs``; a network from those with a ``label`` (0 or 1) in ``labels`` (doc_id, label)."""
     vectors = word_vectors(docs)
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     share = min(1.0, sample / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003) + (share == 1.0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, raw, offsets in tx.slices(batches):
-            x = pa.FixedSizeListArray.from_arrays(pa.array(features(raw, offsets, table.value).ravel()), FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"),
-                                              x.cast(pa.list_(pa.float32()))], ["doc_id", "label", "x"])
+    def result(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
+        x = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32()))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), x], ["doc_id", "label", "x"])
 
-    table = docs.sparkSession.sparkContext.broadcast(vectors)
     # ``sample`` bounds the chosen rows, so they are sent to the texts.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("label", F.col("label").cast("double"))), "doc_id")
-            .mapInArrow(run, "doc_id bigint, label double, x array<float>").toPandas().sort_values("doc_id"))
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("label", F.col("label").cast("double"))), "doc_id")
+    rows = _with_features(known, vectors, result, "doc_id bigint, label double, x array<float>").toPandas().sort_values("doc_id")
     x = np.stack(rows["x"].to_list()).astype(np.float64) if len(rows) else np.zeros((0, FEATURES))
     return vectors, train(x, rows["label"].to_numpy(np.float64))
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, Network]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[DataFrame, Network]) -> DataFrame:
     """``docs`` with ``score`` double: the probability of label 1. A column ``score`` of docs is replaced."""
     docs = docs.drop("score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    vectors, net = model
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, net = shared.value
-        for batch, raw, offsets in tx.slices(batches):
-            scores = pa.array(net.scores(features(raw, offsets, vectors)).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+    def result(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(net.scores(x).astype(np.float64))], [*batch.schema.names, "score"])
 
-    return docs.mapInArrow(run, f"{tx.schema_of(docs)}, score double")
+    return _with_features(docs, vectors, result, f"{tx.schema_of(docs)}, score double")
 
 
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
@@ -212,5 +262,6 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that a classifier trained on ``labels`` scores at ``threshold`` or more; columns unchanged."""
-    scored = score(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), fit(docs, labels))
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    scored = score(docs.select("doc_id", "text", others), fit(docs, labels))
+    return scored.where(F.col("score") >= threshold).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
