@@ -38,3 +38,16 @@ def test_notices_with_changed_words(spark):
     assert got[0][0] == "mit-text" and 0.8 < got[0][1] < 1
     assert got[1] == ("", 0.0)
     assert got[2] == ("cc-by-nc", 1.0)
+
+
+def test_short_notices_with_a_word_left_out(spark):
+    wanted = {"Licensed under the Apache License 2.0": "apache,apache-2.0",
+              "Licensed under Apache License, Version 2.0": "apache,apache-2.0",
+              "Licensed under Apache 2.0": "apache-2.0",
+              "Licensed under CC BY-NC.": "cc-by-nc",
+              "Licensed under CC BY 4.0": "",
+              "Licensed under the Apache License, Version 1.1": "apache",
+              "Licensed under the Apache License; needs Python 2.0": "apache"}
+    df = spark.createDataFrame(enumerate(wanted), "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan(df).collect()}
+    assert [got[i] for i in range(len(wanted))] == [*wanted.values()]

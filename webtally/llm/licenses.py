@@ -5,8 +5,9 @@ is hashed and joined to the places where the templates have it. A hit votes for
 the document position at which the template would start. A short phrase needs all its votes on
 one diagonal. A notice may have words inserted or left out, which moves the rest to a
 neighbouring diagonal; diagonals at most ``GAP`` words apart are merged, and the notice is found
-if its distinct template words cover at least ``COVERAGE`` of it. Hits are verified by comparing
-words, not hashes.
+if its distinct template words cover at least ``COVERAGE`` of it. In a notice of up to eight words
+a single word left out already costs more than that, so its usual shorter wordings are templates of their
+own, which must be there in full. Hits are verified by comparing words, not hashes.
 
 The templates are this module's constants, a few hundred runs of words, so they are broadcast
 and the documents' words never leave their tasks.
@@ -43,6 +44,20 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it": "gpl-text",
     "all rights reserved": "reserved",
 }
+#: Usual shorter wordings of the short notices, found only in full, and their labels.
+WORDINGS = {
+    "licensed under cc by nc": "cc-by-nc",
+    "licensed cc by nc": "cc-by-nc",
+    "licensed under cc by sa": "cc-by-sa",
+    "licensed cc by sa": "cc-by-sa",
+    "licensed under the apache license 2 0": "apache-2.0",
+    "licensed under the apache version 2 0": "apache-2.0",
+    "licensed under the apache 2 0": "apache-2.0",
+    "licensed under apache license version 2 0": "apache-2.0",
+    "licensed under apache license 2 0": "apache-2.0",
+    "licensed under apache version 2 0": "apache-2.0",
+    "licensed under apache 2 0": "apache-2.0",
+}
 
 
 def words(text: str) -> Column:
@@ -58,14 +73,14 @@ def _pairs(array: str, first: str, second: str) -> Column:
 
 
 def templates(spark: SparkSession, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
-    """(gram, a, b, template, place, size, label, exact): each pair of words of each template."""
-    rows = [(i, text, label, exact) for exact, texts in ((True, PHRASES if phrases is None else phrases),
-                                                         (False, NOTICES if notices is None else notices))
+    """(gram, a, b, template, place, size, least, label, exact): each pair of words of each template."""
+    rows = [(i, text, label, exact, 1.0 if exact or text in WORDINGS else COVERAGE) for exact, texts in ((True, PHRASES if phrases is None else phrases),
+                                                         (False, NOTICES | WORDINGS if notices is None else notices))
             for i, (text, label) in enumerate(texts.items(), 1000 * exact)]
-    table = spark.createDataFrame(rows, "template int, text string, label string, exact boolean") \
+    table = spark.createDataFrame(rows, "template int, text string, label string, exact boolean, least double") \
         .withColumn("w", F.split("text", " "))
-    return (table.select("template", "label", "exact", F.size("w").alias("size"), F.posexplode(_pairs("w", "a", "b")))
-            .select("template", "label", "exact", "size", F.col("pos").alias("place"), "col.a", "col.b")
+    return (table.select("template", "label", "exact", "least", F.size("w").alias("size"), F.posexplode(_pairs("w", "a", "b")))
+            .select("template", "label", "exact", "least", "size", F.col("pos").alias("place"), "col.a", "col.b")
             .where("b is not null").withColumn("gram", F.xxhash64("a", "b")))
 
 
@@ -77,8 +92,8 @@ def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     table = F.broadcast(templates(docs.sparkSession, phrases, notices))
     # The join finds equal hashes; comparing the words themselves verifies each hit.
     hits = (grams.join(table, F.xxhash64("x", "y") == F.col("gram")).where("x = a and y = b")
-            .select("doc_id", "text_key", "template", "label", "exact", "size", "place", "pos", (F.col("pos") - F.col("place")).alias("diagonal")))
-    key = ["doc_id", "text_key", "template", "label", "exact", "size"]
+            .select("doc_id", "text_key", "template", "label", "exact", "least", "size", "place", "pos", (F.col("pos") - F.col("place")).alias("diagonal")))
+    key = ["doc_id", "text_key", "template", "label", "exact", "least", "size"]
     votes = hits.groupBy(*key, "diagonal").agg(F.collect_set("place").alias("places"), F.min("pos").alias("start"),
                                                (F.max("pos") + K).alias("end"))
     whole = (votes.where(F.col("exact") & (F.size("places") == F.col("size") - K + 1))
@@ -90,7 +105,7 @@ def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
             .withColumn("grp", F.expr(f"sum(new) over ({order})"))
             .groupBy(*key, "grp").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                                       F.min("start").alias("start"), F.max("end").alias("end"))
-            .withColumn("score", F.size("places") / (F.col("size") - K + 1)).where(F.col("score") >= COVERAGE)
+            .withColumn("score", F.size("places") / (F.col("size") - K + 1)).where(F.col("score") >= F.col("least"))
             .select("doc_id", "text_key", "label", "exact", "start", "end", "score"))
     return whole.union(near)
 
