@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.llm import bpe, contamination, licenses, nearest, ngrams, quality, repeats, simhash, warc
+from webtally.llm import (
+    bpe, contamination, licenses, nearest, ngrams, quality, repeats, simhash, token_counts, warc, whitening,
+)
 from webtally.session import work_dir
 from webtally.sources.tables import read_table
 
@@ -92,3 +94,29 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every vector, in steps of 1/64, on each of the main components, scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.to_integers("embedding", scale=64, offset=1_000_000).alias("x"))
+    model = whitening.fit(vectors, components)
+    shares = [] if model is None else [float(v / model.total_variance) for v in model.variances]
+    return (whitening.transform(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model and model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+                    F.lit(model and model.identity_error).cast("double").alias("identity_error")))
+
+
+def token_numbers(spark: SparkSession, data_dir: str, tokenizer: str | None = None,
+                  cache: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than ``limit`` tokens.
+
+    ``cache`` is the folder that keeps counts from run to run; by default each run starts a new one.
+    """
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count(docs, path, cache or work_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
