@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import EPOCH, access_line, envelopes
 from webtally.operators import summary_check, visits
 from webtally.operators.stored_cells import newest_copies, read_cells, update_cells
 from webtally.sources.topics import decode_messages
-from webtally.streaming import latest, traffic, wide_row
+from webtally.streaming import latest, ledger, traffic, wide_row
 from webtally.streaming.counters import delta_store
+from webtally.streaming.ranges import RangeStore
 
 CELLS = "row_key string, family string, qualifier string, value string, version struct<batch_id: bigint, offset: bigint>"
 
@@ -37,6 +40,26 @@ def test_a_batch_over_two_triggers_has_one_row(spark, tmp_path):
     assert [(r.bucket, r.lines, r.accepted, r.visitors) for r in got] == [(int(EPOCH.timestamp()) // 5, 4, 3, 2)]
 
 
+def test_only_touched_ranges_are_read(spark, tmp_path):
+    store, at = RangeStore(str(tmp_path / "ranges"), 60), F.col("second")
+    rows = lambda *seconds: spark.createDataFrame([(s,) for s in seconds], "second bigint")
+    seconds = lambda df: sorted(r.second for r in df.collect())
+    assert seconds(store.put(rows(0, 59, 60, 600), at, 0)) == [0, 59, 60, 600]
+    near = store.put(rows(30, 31), at, 1)
+    assert seconds(near) == [0, 30, 31, 59]
+    assert near.inputFiles() and all("range_start=0/" in f for f in near.inputFiles())
+    assert seconds(store.put(rows(61), at, 1)) == [60, 61]
+    assert seconds(store.put(rows(), at, 2)) == []
+
+
+def test_offsets_merge_within_blocks_and_across_them(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "BLOCK", 10)
+    ranges = [(0, 5), (5, 9), (9, 35), (12, 13), (35, 36), (40, 41), (41, 60), (59, 61), (70, 71)]
+    df = spark.createDataFrame([("t", p, a, b) for p in (0, 1) for a, b in ranges], ledger.CONSUMED_SCHEMA)
+    got = sorted((r.partition, r.first_offset, r.next_offset) for r in ledger.merge_ranges(df).collect())
+    assert got == [(p, a, b) for p in (0, 1) for a, b in [(0, 36), (40, 61), (70, 71)]]
+
+
 def test_wide_row_keeps_the_latest_batch_in_any_order(spark, tmp_path):
     at = [EPOCH + dt.timedelta(seconds=s) for s in (0, 1, 10, 11, 12, 0)]
     messages = decode_messages(envelopes(spark, ["a\tx", "a", "a\ty", "a", "a", None], arrivals=at))

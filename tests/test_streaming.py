@@ -35,7 +35,7 @@ def test_daily_traffic_stream_equals_batch_over_many_files(spark, odd):
     inbox = chunked_inbox(spark, odd, "access_messages", 5)
     stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="traffic-"))
-    tstream.run_traffic_available(stream, paths, fold_every=2)
+    tstream.run_traffic_available(stream, paths)
     con = duck(odd)
     assert_same(tstream.read_summary(spark, paths), con, DAILY_TRAFFIC_SQL)
     assert_same(tstream.read_detail(spark, paths), con, VISITOR_DAY_HITS_SQL)
@@ -51,19 +51,20 @@ def test_hourly_traffic_stream_equals_batch(spark, odd):
     inbox = chunked_inbox(spark, odd, "access_messages", 3)
     stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="hourly-"))
-    tstream.run_traffic_available(stream, paths, grain="hour", fold_every=3)
+    tstream.run_traffic_available(stream, paths, grain="hour")
     assert_same(tstream.read_summary(spark, paths, "hour"), duck(odd), STREAM_HOURLY_TRAFFIC_SQL)
 
 
 def test_rerunning_a_batch_leaves_the_tables_unchanged(spark, odd):
-    batch = decode_messages(read_table(spark, odd, "access_messages")).dropDuplicates(["topic", "partition", "offset"])
+    messages = decode_messages(read_table(spark, odd, "access_messages")).dropDuplicates(["topic", "partition", "offset"])
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="replay-"))
-    sink = tstream.TrafficSink(paths, fold_every=1)
+    sink = tstream.TrafficSink(paths)
+    batch = tstream.with_first_visits(messages)
     sink(batch, 0)
     first = sorted(tstream.read_summary(spark, paths).collect())
     sink(batch, 0)
     assert sorted(tstream.read_summary(spark, paths).collect()) == first
-    accepted = access.accepted(access.parse_access_log(batch)).count()
+    accepted = access.accepted(access.parse_access_log(messages)).count()
     assert sum(r["pv"] for r in first) == accepted
 
 
@@ -144,7 +145,7 @@ def test_lagging_partitions_and_late_copies_count_once(spark, odd):
     df.where(~F.col("partition").isin(parts[:2])).coalesce(1).write.mode("append").parquet(inbox)
     stream = spark.readStream.schema(MESSAGE_ENVELOPE).option("maxFilesPerTrigger", 1).parquet(inbox)
     paths = tstream.TrafficPaths(tempfile.mkdtemp(prefix="lagging-traffic-"))
-    tstream.run_traffic_available(stream, paths, fold_every=2)
+    tstream.run_traffic_available(stream, paths)
     assert_same(tstream.read_summary(spark, paths), duck(odd), DAILY_TRAFFIC_SQL)
 
 

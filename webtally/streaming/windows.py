@@ -1,16 +1,22 @@
 """Windowed token counts and event-time channel views.
 
-Window aggregates run as Structured Streaming stateful aggregations in update
-mode. Each batch's updated (window, key, count) rows are written as cells with
-the batch id as version; the current table keeps the newest version per cell,
-so a token has exactly one count per window however many batches the window
-spans. Without a watermark no row is ever dropped (state grows with the number
-of windows); with one, state older than the watermark is evicted and very late
-rows are dropped.
+Token windows are added up from panes. Each batch counts its tokens once per pane, the
+longest stretch of time that no window's edge divides, and stores these counts by range
+of arrival time. The windows that the batch touched are then added up again from the
+panes of their ranges. No token is copied for overlapping windows, no line is too late,
+and the stream keeps no state.
+
+With a watermark, and for channel views, windows are stateful aggregations in update mode
+instead: state older than the watermark is evicted, and rows that come later are dropped.
+
+Either way a batch writes its updated (window, key, count) rows as cells with the batch id
+as version; the current table keeps the newest version per cell, so a token has exactly
+one count per window however many batches the window spans.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +27,7 @@ from webtally.functions.columns import ntz_epoch_micros
 from webtally.operators import forum
 from webtally.operators.tokens import tokens_only
 from webtally.sources.topics import decode_messages
+from webtally.streaming.ranges import RangeStore
 from webtally.streaming.runner import run_until_done, start_foreach_batch
 from webtally.streaming.store import DEFAULT_FOLD_EVERY, BatchStore
 
@@ -64,12 +71,46 @@ class WindowCellSink:
         self.store.write(out, batch_id)
 
 
-def windowed_token_counts(lines: DataFrame, length: str, slide: str | None = None,
-                          watermark: str | None = None) -> DataFrame:
-    """Streaming (window, token) counts over arrival time."""
-    toks = tokens_only(lines, keep=("arrival",))
-    if watermark:
-        toks = toks.withWatermark("arrival", watermark)
+class PaneSink:
+    """``foreachBatch`` handler for token lines: counts per pane, added up into windows of ``length`` every ``slide``.
+
+    Windows start at multiples of ``slide`` since 1970. A window is kept with the range that its start falls in,
+    so panes that reach over the edge of a range are stored on both sides.
+    """
+
+    def __init__(self, panes: RangeStore, cells: WindowCellSink, length: str, slide: str | None = None):
+        self.panes, self.cells, self.length, self.slide = panes, cells, length, slide or length
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        length, slide = (_micros(batch.sparkSession, x) for x in (self.length, self.slide))
+        pane = math.gcd(length, slide)
+        number = F.floor(F.unix_micros("arrival") / pane).cast("long")
+        counts = tokens_only(batch.select(number.alias("pane"), "value"), keep=("pane",)).groupBy("pane", "token").agg(
+            F.count(F.lit(1)).alias("count"))
+        # Numbers of the first and last window that holds a pane.
+        at = F.col("pane") * pane
+        first, last = F.floor((at - length) / slide) + 1, F.floor(at / slide)
+        per_range = self.panes.seconds * 1_000_000
+        ranges = F.sequence(F.floor(first * slide / per_range), F.floor(last * slide / per_range))
+        sides = counts.withColumn("side", F.explode(ranges))
+        stored = self.panes.put(sides, F.col("side") * self.panes.seconds, batch_id)
+        windows = (stored.withColumn("window", F.explode(F.sequence(first, last)))
+                   .withColumn("start", F.col("window") * slide)
+                   .where(F.floor(F.col("start") / per_range) == F.col("side")))
+        touched = windows.where(F.col("batch_id") == batch_id).select("start", "token").distinct()
+        window = F.struct(F.timestamp_micros("start").alias("start"), F.timestamp_micros(F.col("start") + length).alias("end"))
+        self.cells(windows.join(touched, ["start", "token"], "left_semi").groupBy("start", "token")
+                   .agg(F.sum("count").alias("count")).select(window.alias("window"), "token", "count"), batch_id)
+
+
+def _micros(spark: SparkSession, length: str) -> int:
+    """Microseconds of an interval such as ``10 seconds``."""
+    return spark.range(1).select(F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {length}"))).first()[0]
+
+
+def windowed_token_counts(lines: DataFrame, length: str, slide: str | None, watermark: str) -> DataFrame:
+    """Streaming (window, token) counts over arrival time, with state up to the watermark."""
+    toks = tokens_only(lines, keep=("arrival",)).withWatermark("arrival", watermark)
     w = F.window("arrival", length, slide) if slide else F.window("arrival", length)
     return toks.groupBy(w.alias("window"), "token").agg(F.count(F.lit(1)).alias("count"))
 
@@ -77,10 +118,13 @@ def windowed_token_counts(lines: DataFrame, length: str, slide: str | None = Non
 def start_token_windows(lines: DataFrame, root: str, length: str, slide: str | None = None, *,
                         watermark: str | None = None, trigger: str | None = "5 seconds",
                         available_now: bool = False, fold_every: int = DEFAULT_FOLD_EVERY) -> StreamingQuery:
-    counts = windowed_token_counts(lines, length, slide, watermark)
     sink = WindowCellSink(window_store(root, fold_every), "token", "w")
-    return start_foreach_batch(counts, sink, os.path.join(root, "checkpoint"), trigger=trigger,
-                               available_now=available_now, output_mode="update")
+    checkpoint = os.path.join(root, "checkpoint")
+    if watermark:
+        return start_foreach_batch(windowed_token_counts(lines, length, slide, watermark), sink, checkpoint,
+                                   trigger=trigger, available_now=available_now, output_mode="update")
+    panes = PaneSink(RangeStore(os.path.join(root, "panes")), sink, length, slide)
+    return start_foreach_batch(lines, panes, checkpoint, trigger=trigger, available_now=available_now)
 
 
 def run_token_windows_available(lines: DataFrame, root: str, length: str, slide: str | None = None,
