@@ -1,12 +1,13 @@
 """Stream results stay right however the stream is cut, and stored cells change in place. All rows are made up here."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
 from helpers import EPOCH, access_line, envelopes
 from webtally.operators import summary_check, visits
-from webtally.operators.stored_cells import newest_copies, read_cells, update_cells
+from webtally.operators.stored_cells import read_cells, update_cells
 from webtally.sources.topics import decode_messages
 from webtally.streaming import latest, ledger, traffic, wide_row
 from webtally.streaming.counters import delta_store
@@ -15,6 +16,12 @@ from webtally.streaming.ranges import RangeStore
 CELLS = "row_key string, family string, qualifier string, value string, version struct<batch_id: bigint, offset: bigint>"
 
 
+def bucket_files(path, table):
+    """Names of the files in each bucket of a stored table."""
+    return {int(folder.name.split("=")[1]): {f.name for f in folder.iterdir()}
+            for folder in pathlib.Path(path, table).glob("*/bucket=*")}
+
+
 def test_folded_batches_count_once(spark, tmp_path):
     path = str(tmp_path / "counters")
     put = lambda batch, n: delta_store(path, 2).write(
@@ -88,13 +95,13 @@ def test_updates_in_place_touch_only_their_buckets(spark, tmp_path):
     assert read_cells(spark, path).count() == 0
     stored = [("Counter", "c1", str(i), "0", (1, 0)) for i in range(50)] + [("none", "f", "q", "a", None)]
     update_cells(spark.createDataFrame(stored, CELLS), path, buckets=16)
-    before = newest_copies(spark, path)
+    before = bucket_files(path, "cells")
     puts = spark.createDataFrame([("Counter", "c1", "7", "new", (2, 0)), ("Counter", "c1", "7", "late", (0, 9)),
                                   ("Counter", "c1", "7", "part", (None, 9)), ("none", "f", "q", "b", None)], CELLS)
     touched = update_cells(puts, path)
     assert 1 <= len(touched) <= 2 and update_cells(puts.limit(0), path) == []
-    after = newest_copies(spark, path)
-    assert {b for b in after if after[b] != before[b]} == set(touched)
+    after = bucket_files(path, "cells")
+    assert {b for b in after if after[b] != before.get(b)} == set(touched)
     update_cells(puts, path)
     got = {(r.row_key, r.qualifier): r.value for r in read_cells(spark, path).collect()}
     assert got == {("Counter", str(i)): "0" for i in range(50)} | {("Counter", "7"): "new", ("none", "q"): "b"}

@@ -21,7 +21,9 @@ from webtally.plans.common import (
     ACCESS_TOPIC_TABLE, accepted_access, messages, parsed_access, prepare, report_days,
     unique_messages,
 )
+from webtally.schemas import ACCESS_RECORD
 from webtally.session import checkpoint_root, work_dir
+from webtally.sources.groups import ConsumerGroup, TopicArchive
 from webtally.sources.sinks import first_rows_per_group, read_written, write_partitions, write_table
 from webtally.sources.tables import read_table
 from webtally.sources.topics import MESSAGE_ID
@@ -32,6 +34,9 @@ DEFAULT_FILTER_DAY = "2026-03-13"
 #: Stored detail rows of micro-batches.
 BATCH_DETAIL = "batch_id bigint, day date, agent_ip string, hits bigint, arrival_day date"
 
+#: Published daily figures.
+SUMMARY_CELL = "row_key string, family string, qualifier string, value string, day string"
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB). ACCESS_CTE validates access lines the same way as
 # parse_access_log: decoded messages once per identity, split on tabs, first
@@ -110,6 +115,16 @@ UNION
 SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS value FROM forum_messages
 """
 
+TOPIC_ARCHIVE_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM access_messages
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM forum_messages
+)
+SELECT topic, "partition", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS messages,
+  min("offset") AS first_offset, max("offset") AS last_offset
+FROM m GROUP BY 1, 2, 3
+"""
+
 SOURCE_TOPIC_DIRECT_SQL = """
 WITH m AS (SELECT "partition", min("offset") AS lo FROM forum_messages GROUP BY 1)
 SELECT DISTINCT f.topic, f."partition", f."offset", f."timestamp", decode(f.value) AS value
@@ -367,7 +382,7 @@ def write_validated(parsed: DataFrame, path: str) -> None:
 
 
 def read_validated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*access.PARSED_COLUMNS)
+    return read_written(spark, path, ACCESS_RECORD).select(*access.PARSED_COLUMNS)
 
 
 def access_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,7 +394,7 @@ def access_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsed_access(spark, data_dir)
     out = work_dir(spark, "access-quarantine")
     write_validated(parsed.select(*MESSAGE_ID, "raw", "reject_reason"), out)
-    return (spark.read.parquet(out).groupBy("outcome")
+    return (read_written(spark, out, "outcome string").groupBy("outcome")
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
@@ -442,33 +457,59 @@ def visitor_detail_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.detail_cells(visitor_detail(spark, data_dir))
 
 
-def _daily(spark: SparkSession, data_dir: str, days: DataFrame | None = None) -> DataFrame:
-    return traffic.daily_traffic(visitor_detail(spark, data_dir, days))
+def maintained_detail(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """(day, agent_ip, hits, run) kept under ``path``, by day, after adding what the topic got since the last call.
+
+    Only new messages are parsed. A visitor has a row for each run that brought lines of theirs.
+    """
+    def add(new: DataFrame, run: int) -> DataFrame:
+        parsed = access.parse_access_log(new).select(*MESSAGE_ID, "day", "agent_ip", "reject_reason").persist()
+        hits = traffic.visitor_day_hits(access.accepted(parsed)).withColumn("run", F.lit(run).cast("long"))
+        write_partitions(hits.hint("rebalance", "day"), os.path.join(path, "detail"), ["day", "run"])
+        return parsed.select(*MESSAGE_ID)
+
+    ConsumerGroup(os.path.join(path, "positions")).run(messages(spark, data_dir, ACCESS_TOPIC_TABLE), add)
+    return read_written(spark, os.path.join(path, "detail"), "agent_ip string, hits bigint, day date, run bigint")
+
+
+def _daily(spark: SparkSession, data_dir: str, days: DataFrame | None = None, detail_dir: str | None = None) -> DataFrame:
+    """(day, pv, uv); with ``detail_dir`` from the detail maintained there, of which only the days asked for are read."""
+    if detail_dir is None:
+        return traffic.daily_traffic(visitor_detail(spark, data_dir, days))
+    detail = maintained_detail(spark, data_dir, detail_dir)
+    if days is not None:
+        detail = detail.join(F.broadcast(traffic.requested_days(days)), "day", "left_semi")  # a row a calendar day
+    return traffic.daily_traffic(traffic.fold_detail(detail))
 
 
-def daily_pv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views of each requested day, 0 without traffic."""
+def daily_pv(spark: SparkSession, data_dir: str, detail_dir: str | None = None) -> DataFrame:
+    """Page views of each requested day, 0 without traffic.
+
+    Reports that come again and again name a ``detail_dir``: the log is then parsed once, and later requests
+    only add what is new and read the days they ask for. The same holds for ``daily_uv`` and ``summary_publish``.
+    """
     days = report_days(spark, data_dir)
-    return traffic.for_requested_days(_daily(spark, data_dir, days).select("day", "pv"), days, ("pv",))
+    return traffic.for_requested_days(_daily(spark, data_dir, days, detail_dir).select("day", "pv"), days, ("pv",))
 
 
-def daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_uv(spark: SparkSession, data_dir: str, detail_dir: str | None = None) -> DataFrame:
     """Unique visitors of each requested day, 0 without traffic."""
     days = report_days(spark, data_dir)
-    return traffic.for_requested_days(_daily(spark, data_dir, days).select("day", "uv"), days, ("uv",))
+    return traffic.for_requested_days(_daily(spark, data_dir, days, detail_dir).select("day", "uv"), days, ("uv",))
 
 
-def summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_publish(spark: SparkSession, data_dir: str, detail_dir: str | None = None) -> DataFrame:
     """Publish PV and UV of the requested days as cells ``info:PV`` and ``info:UV``.
 
     The cells are written partitioned by day with dynamic overwrite, so only the
     published days of the summary table are replaced.
     """
     days = report_days(spark, data_dir)
-    summary_cells = cells.summary_cells(traffic.for_requested_days(_daily(spark, data_dir, days), days, ("pv", "uv")))
+    daily = _daily(spark, data_dir, days, detail_dir)
+    summary_cells = cells.summary_cells(traffic.for_requested_days(daily, days, ("pv", "uv")))
     out = work_dir(spark, "summary-cells")
     write_partitions(summary_cells.withColumn("day", F.col("row_key")), out, ["day"])
-    return spark.read.parquet(out).select("row_key", "family", "qualifier", "value")
+    return read_written(spark, out, SUMMARY_CELL).select("row_key", "family", "qualifier", "value")
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,24 +703,46 @@ def replay_dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_stats(ids)
 
 
-def source_topic_group(spark: SparkSession, data_dir: str, group_id: str = "web-traffic") -> DataFrame:
-    """Both topics read as one consumer group; copies appear once.
+def source_topic_group(spark: SparkSession, data_dir: str, group_dir: str | None = None) -> DataFrame:
+    """Messages of both topics that a consumer group has not read yet, each once.
+
+    ``group_dir`` keeps the group's positions and what its runs took, so a run carries on where the last one
+    stopped, also if that one failed before it committed. By default a new group reads everything.
+    """
+    from webtally.plans.common import FORUM_TOPIC_TABLE
+
+    both = messages(spark, data_dir, ACCESS_TOPIC_TABLE).unionByName(messages(spark, data_dir, FORUM_TOPIC_TABLE))
+    path = group_dir or work_dir(spark, "consumer-group")
+    taken = [both.limit(0)]
+
+    def take(new: DataFrame, run: int) -> DataFrame:
+        out = os.path.join(path, "messages", f"run={run}")
+        write_table(new, out)
+        taken.append(spark.read.parquet(out))
+        return taken[-1]
+
+    ConsumerGroup(os.path.join(path, "positions")).run(both, take)
+    return taken[-1].select("topic", "partition", "offset", "timestamp", "value")
+
+
+def topic_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None,
+                  most: int = 50_000_000) -> DataFrame:
+    """Archive both topics by day in runs of one consumer group; returns what the archive holds of each partition and day.
 
-    The group's consumed position (next offset per topic partition) is written
-    beside the output, as a Kafka consumer group commits it.
+    ``archive_dir`` keeps the archive and the group's positions from call to call. A run takes at most ``most``
+    offsets of each topic partition, and runs follow until none are left.
     """
     from webtally.plans.common import FORUM_TOPIC_TABLE
-    from webtally.sources.topics import consumed_offsets
 
     prepare(spark)
-    both = (messages(spark, data_dir, ACCESS_TOPIC_TABLE)
-            .unionByName(messages(spark, data_dir, FORUM_TOPIC_TABLE))
-            .dropDuplicates(MESSAGE_ID))
-    out = work_dir(spark, "consumer-group")
-    write_table(both, os.path.join(out, "messages"))
-    consumed = spark.read.parquet(os.path.join(out, "messages"))
-    write_table(consumed_offsets(consumed, group_id), os.path.join(out, "offsets"))
-    return consumed.select("topic", "partition", "offset", "timestamp", "value")
+    path = archive_dir or work_dir(spark, "topic-archive")
+    group, archive = ConsumerGroup(os.path.join(path, "positions")), TopicArchive(os.path.join(path, "messages"))
+    topics = read_table(spark, data_dir, ACCESS_TOPIC_TABLE).unionByName(read_table(spark, data_dir, FORUM_TOPIC_TABLE))
+    while group.run(topics, archive.add, most):
+        pass
+    return (archive.read(spark).groupBy("topic", "partition", "day")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset")))
 
 
 def source_topic_direct(spark: SparkSession, data_dir: str, skip: int = 100, length: int = 500) -> DataFrame:

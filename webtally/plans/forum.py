@@ -9,8 +9,9 @@ from webtally.functions.columns import default_user
 from webtally.operators import cells, forum, visits
 from webtally.operators.traffic import top_per_group
 from webtally.plans.common import FORUM_TOPIC_TABLE, accepted_forum, messages, parsed_forum, unique_messages
+from webtally.schemas import FORUM_EVENT
 from webtally.session import work_dir
-from webtally.sources.sinks import publish_to_topic, to_topic_envelopes, write_partitions
+from webtally.sources.sinks import publish_to_topic, read_written, to_topic_envelopes, write_partitions
 from webtally.sources.topics import MESSAGE_ID
 
 #: Topic the canonical forum events are published to.
@@ -147,8 +148,8 @@ def parse_forum_events(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     raw = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
     write_partitions(parsed.withColumn("raw", raw).drop("value").withColumn("outcome", outcome), out, ["outcome"])
-    return spark.read.parquet(out).select(*MESSAGE_ID, "event_time", "epoch_ms", "user_id", "page_id",
-                                          "channel", "action", "reject_reason")
+    return read_written(spark, out, FORUM_EVENT).select(*MESSAGE_ID, "event_time", "epoch_ms", "user_id", "page_id",
+                                                       "channel", "action", "reject_reason")
 
 
 def forum_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from webtally.functions.codec import counter_hex_to_long, counter_text_to_long,
 from webtally.functions.columns import format_day, parse_day, split_key as split_key_col
 from webtally.operators import cells, counters
 from webtally.operators.stored_cells import read_cells, update_cells
+from webtally.operators.stored_counters import add_deltas, create_counters, read_counters
 from webtally.plans.common import prepare, report_days
 from webtally.session import work_dir
 from webtally.sources.sinks import write_table
@@ -102,6 +103,8 @@ SELECT r.row_key, r.qualifier, coalesce(m.value, 0)::BIGINT AS value, m.value IS
 FROM req r LEFT JOIN merged m ON r.row_key = m.row_key AND r.qualifier = m.qualifier
 """
 
+COUNTER_TABLE_UPDATE_SQL = COUNTER_MERGE_SQL
+
 COUNTER_ROW_MAP_SQL = """
 SELECT row_key, map_from_entries(list(struct_pack(k := qualifier, v := value))) AS counters
 FROM counter_store GROUP BY row_key
@@ -193,6 +196,14 @@ def counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def counter_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the counted deltas to a stored counter table in place; a batch that comes again changes nothing."""
+    path = os.path.join(work_dir(spark, "stored-counters"), "table")
+    create_counters(_table(spark, data_dir, "counter_store"), path)
+    add_deltas(_table(spark, data_dir, "counter_deltas"), path)
+    return read_counters(spark, path)
+
+
 def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested counters from the stored table; unknown keys read 0."""
     return counters.lookup(_table(spark, data_dir, "counter_keys"), _table(spark, data_dir, "counter_store"))
