@@ -78,16 +78,16 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for hashes, text in _held(batches):
         tokens, row = np.unique(hashes, return_inverse=True)
         row, size = row * WIDTH, len(tokens) * WIDTH
-        total = np.zeros(size)
+        total = np.zeros(size, np.int32)
         # An index vector has two entries, +1 or -1, at places that the token's upper hash bits choose.
         places = [((hashes >> np.uint64(s)).astype(np.int64) & (WIDTH - 1),
-                   1.0 - 2.0 * ((hashes >> np.uint64(s + 8)) & np.uint64(1))) for s in (40, 50)]
+                   1 - 2 * ((hashes >> np.uint64(s + 8)) & np.uint64(1)).astype(np.int32)) for s in (40, 50)]
         for gap in range(1, NEIGHBOURS + 1):
             near = text[gap:] == text[:-gap]
             for at, sign in places:
-                total += np.bincount(row[:-gap] + at[gap:], sign[gap:] * near, size)
-                total += np.bincount(row[gap:] + at[:-gap], sign[:-gap] * near, size)
-        total = total.reshape(-1, WIDTH).astype(np.int32)
+                np.add.at(total, row[:-gap] + at[gap:], sign[gap:] * near)
+                np.add.at(total, row[gap:] + at[:-gap], sign[:-gap] * near)
+        total = total.reshape(-1, WIDTH)
         for at in range(0, len(tokens), 50_000):
             some = slice(at, at + 50_000)
             vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[some].ravel()), WIDTH).cast(pa.list_(pa.int32()))
