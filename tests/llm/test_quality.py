@@ -37,6 +37,16 @@ def test_blocks_do_not_change_scores(spark, sf001, monkeypatch):
     assert {r.doc_id: r.score for r in quality.score(docs, model).select("doc_id", "score").collect()} == pytest.approx(whole, abs=1e-5)
 
 
+def test_stored_features_give_the_same_scores(spark, sf0001):
+    docs, labels = (read_table(spark, sf0001, t) for t in ("documents", "labels"))
+    docs, labels = docs.withColumn("x", F.lit("own")), labels.select("doc_id", F.col("quality").alias("label"))
+    want = {r.doc_id: r.score for r in quality.score(docs, quality.fit(docs, labels)).collect()}
+    got = quality.fit_and_score(docs, labels, keep_text=False)
+    assert got.columns == [*(c for c in docs.columns if c != "text"), "score"]
+    rows = got.collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(want, abs=1e-5) and {r.x for r in rows} == {"own"}
+
+
 def test_odd_rows_and_columns(spark):
     """Made-up good and bad texts beside nulls, empties, repeated rows and a column named score."""
     rnd = random.Random(1)

@@ -226,22 +226,62 @@ def train(x: np.ndarray, y: np.ndarray, units: int = 32, epochs: int = 60, seed:
     return net
 
 
+def _chosen(labels: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, label) of about ``sample`` labelled documents at most. The bound lets them be sent to the texts."""
+    known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
+    share = min(1.0, sample / max(known.count(), 1))
+    return F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003) + (share == 1.0)))
+
+
+def _learn(known: DataFrame) -> Network:
+    """A network from the rows (doc_id, label, x)."""
+    rows = known.toPandas().sort_values("doc_id")
+    x = np.stack(rows["x"].to_list()).astype(np.float64) if len(rows) else np.zeros((0, FEATURES))
+    return train(x, rows["label"].to_numpy(np.float64))
+
+
+def _lists(x: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32()))
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, Network]:
     """Word vectors from all ``docs``; a network from those with a ``label`` (0 or 1) in ``labels`` (doc_id, label)."""
     vectors = word_vectors(docs)
-    known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    share = min(1.0, sample / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003) + (share == 1.0))
 
     def result(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
-        x = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32()))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), x], ["doc_id", "label", "x"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), _lists(x)], ["doc_id", "label", "x"])
 
-    # ``sample`` bounds the chosen rows, so they are sent to the texts.
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("label", F.col("label").cast("double"))), "doc_id")
-    rows = _with_features(known, vectors, result, "doc_id bigint, label double, x array<float>").toPandas().sort_values("doc_id")
-    x = np.stack(rows["x"].to_list()).astype(np.float64) if len(rows) else np.zeros((0, FEATURES))
-    return vectors, train(x, rows["label"].to_numpy(np.float64))
+    known = docs.select("doc_id", "text").join(_chosen(labels, sample), "doc_id")
+    return vectors, _learn(_with_features(known, vectors, result, "doc_id bigint, label double, x array<float>"))
+
+
+def fit_and_score(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep_text: bool = True) -> DataFrame:
+    """``score(docs, fit(docs, labels))``, but each document's features are worked out once and stored.
+
+    Without ``keep_text`` the result lacks the column ``text``, and the texts needn't be stored.
+    """
+    docs = docs.drop("score")
+    kept = [c for c in docs.columns if c != "text" or keep_text]
+    name = "x"
+    while name in docs.columns:
+        name += "_"
+
+    def describe(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), _lists(x)], [*kept, name])
+
+    path = f"{work_dir(docs.sparkSession, 'features')}/documents"
+    schema = tx.schema_of(docs.select(*kept))
+    _with_features(docs, word_vectors(docs), describe, f"{schema}, {name} array<float>").write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    net = _learn(stored.select("doc_id", F.col(name).alias("x")).join(_chosen(labels, sample), "doc_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(name).flatten().to_numpy().reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(net.scores(x).astype(np.float64))],
+                                             [*kept, "score"])
+
+    return stored.mapInArrow(run, f"{schema}, score double")
 
 
 def score(docs: DataFrame, model: tuple[DataFrame, Network]) -> DataFrame:
@@ -263,5 +303,5 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that a classifier trained on ``labels`` scores at ``threshold`` or more; columns unchanged."""
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    scored = score(docs.select("doc_id", "text", others), fit(docs, labels))
+    scored = fit_and_score(docs.select("doc_id", "text", others), labels)
     return scored.where(F.col("score") >= threshold).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
