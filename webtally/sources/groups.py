@@ -8,7 +8,6 @@ messages and whatever came since, and replaces what the failed one wrote.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
