@@ -19,9 +19,9 @@ def test_phrases_like_a_plain_search(spark):
     pieces = ["MIT", "License", "license,", "Apache", "general", "public", "GNU", "the", "\n", "é", "mit license"]
     texts = [None, "", "--", "mit", "MIT License", " mit\tlicense", "mit license mit license", "General Public. License", "MİT license", "MIT LICENSE"]
     texts += [" ".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 30))) for _ in range(200)]
-    df = spark.createDataFrame([*enumerate(texts), (4, "MIT License"), (None, "mit license")], "doc_id bigint, text string")
+    df = spark.createDataFrame([*enumerate(texts), (4, "MIT License"), *[(None, "mit license")] * 3], "doc_id bigint, text string")
     got = licenses.scan(df).collect()
-    assert len(got) == len(texts) + 2
+    assert len(got) == len(texts) + 4
     for r in got:
         text = "mit license" if r.doc_id is None else texts[r.doc_id]
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == by_hand(text)
@@ -51,3 +51,25 @@ def test_short_notices_with_a_word_left_out(spark):
     df = spark.createDataFrame(enumerate(wanted), "doc_id bigint, text string")
     got = {r.doc_id: r.labels for r in licenses.scan(df).collect()}
     assert [got[i] for i in range(len(wanted))] == [*wanted.values()]
+
+
+def test_spans_are_compared_in_order(spark):
+    """Made-up texts that hold a notice's word pairs, but not the notice."""
+    wanted = {"You keep all rights; seats and rights reserved online": "",
+              "rights reserved for members; now all rights": "",
+              "Licensed under Apache; needs Apache 2.0 httpd": "",
+              "Redistribution and use in source and binary forms, with or without changes, are permitted": "bsd-text",
+              "This program is free software: you may redistribute it and/or modify it": "gpl-text",
+              "or modify it. You can redistribute it and. This program is free software": "",
+              "All rights reserved. " * 40: "reserved",
+              "x, " * 200_000 + "all rights reserved": "reserved"}
+    df = spark.createDataFrame(enumerate(wanted), "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan(df).collect()}
+    assert [got[i] for i in range(len(wanted))] == [*wanted.values()]
+
+
+def test_spans_of_own_templates(spark):
+    df = spark.createDataFrame([(1, "so one two three. One two, three four five six seven nine ten")], "doc_id int, text string")
+    got = licenses.find(df, {"one two three": "a"}, {"one two three four five six seven eight nine ten": "b"}).collect()
+    assert {(r.label, r.start, r.end, round(r.score, 6)) for r in got if r.exact} == {("a", 1, 4, 1.0), ("a", 4, 7, 1.0)}
+    assert ("b", 4, 13, 0.9) in {(r.label, r.start, r.end, round(r.score, 6)) for r in got}

@@ -2,18 +2,19 @@
 
 Texts and templates are cut into lower-case words. Every run of ``K`` words of every document
 is hashed and joined to the places where the templates have it. A hit votes for a diagonal:
-the document position at which the template would start. A short phrase needs all its votes on
-one diagonal. A notice may have words inserted or left out, which moves the rest to a
-neighbouring diagonal; diagonals at most ``GAP`` words apart are merged, and the notice is found
-if its distinct template words cover at least ``COVERAGE`` of it. In a notice of up to eight words
-a single word left out already costs more than that, so its usual shorter wordings are templates of their
-own, which must be there in full. Hits are verified by comparing words, not hashes.
+the document position at which the template would start. A phrase or a short wording needs all its votes
+on one diagonal. A notice may have words inserted, left out or changed, which moves the rest to a
+neighbouring diagonal. So diagonals at most ``GAP`` words apart are looked at together; where they
+hold ``COVERAGE`` of the notice's runs, the span from the first to the last is compared
+with the notice word by word, in order. The notice is found if at most a quarter as many words as it has
+(1 - ``COVERAGE``) must be inserted, left out or changed to get from one to the other. In a notice of up to
+eight words a single word left out costs too many runs, so its usual shorter wordings are templates of their own.
 
-The templates are this module's constants, a few hundred runs of words, so they are broadcast
-and the documents' words never leave their tasks.
+The templates are this module's constants, a few hundred runs of words, so they are broadcast. The
+documents are read and split once; only hits and one row for each document are shuffled.
 
 Defined results: a null or empty text has no words and no licence; rows that repeat a doc_id
-are told apart by their texts.
+are told apart by their texts, and equal rows each get a row of the result.
 """
 
 from __future__ import annotations
@@ -73,43 +74,59 @@ def _pairs(array: str, first: str, second: str) -> Column:
 
 
 def templates(spark: SparkSession, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
-    """(gram, a, b, template, place, size, least, label, exact): each pair of words of each template."""
-    rows = [(i, text, label, exact, 1.0 if exact or text in WORDINGS else COVERAGE) for exact, texts in ((True, PHRASES if phrases is None else phrases),
-                                                         (False, NOTICES | WORDINGS if notices is None else notices))
-            for i, (text, label) in enumerate(texts.items(), 1000 * exact)]
-    table = spark.createDataFrame(rows, "template int, text string, label string, exact boolean, least double") \
-        .withColumn("w", F.split("text", " "))
-    return (table.select("template", "label", "exact", "least", F.size("w").alias("size"), F.posexplode(_pairs("w", "a", "b")))
-            .select("template", "label", "exact", "least", "size", F.col("pos").alias("place"), "col.a", "col.b")
-            .where("b is not null").withColumn("gram", F.xxhash64("a", "b")))
+    """(gram, a, b, template, place, size, label, exact, merged, code, a_code, b_code): each pair of words of each template.
 
+    A code has one character for each word, the same for equal words. ``merged`` tells whether votes of
+    neighbouring diagonals count together. Template -1 is a pair of empty words.
+    """
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES | WORDINGS if notices is None else notices
+    rows = [(-1, "", "", 0, 2, None, False, False, "", "", "")]
+    for template, (text, label) in enumerate([*phrases.items(), *notices.items()]):
+        parts, exact = text.split(), template < len(phrases)
+        code = "".join(chr(0x4E00 + parts.index(word)) for word in parts)
+        rows += [(template, parts[i], parts[i + 1], i, len(parts), label, exact, not exact and text not in WORDINGS, code, code[i], code[i + 1])
+                 for i in range(len(parts) - 1)]
+    return spark.createDataFrame(rows, "template int, a string, b string, place int, size int, label string, exact boolean, "
+                                       "merged boolean, code string, a_code string, b_code string").withColumn("gram", F.xxhash64("a", "b"))
+
+
+#: What tells documents apart. Equal rows of one input partition share a key and are counted.
+_KEY = ["doc_id", "text_key", "part"]
+
+
+def _spans(docs: DataFrame, phrases: dict[str, str] | None, notices: dict[str, str] | None) -> DataFrame:
+    """Every verified span, and a row with template -1 for each document, with its ``n_words`` and number of ``hits``."""
+    # A pair of empty words, which no text has, keeps documents without hits.
+    pairs = F.concat(F.array(F.struct(F.lit("").alias("x"), F.lit("").alias("y"))), _pairs("w", "x", "y"))
+    grams = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.spark_partition_id().alias("part"), words("text").alias("w"))
+             .select(*_KEY, F.size("w").cast("long").alias("n_words"), F.posexplode(pairs))
+             .select(*_KEY, "n_words", (F.col("pos") - 1).alias("pos"), "col.x", "col.y"))
+    # The join finds equal hashes; comparing the words themselves verifies each hit. One shuffle serves all that follows.
+    hits = (grams.join(F.broadcast(templates(docs.sparkSession, phrases, notices)), F.xxhash64("x", "y") == F.col("gram"))
+            .where("x = a and y = b").withColumn("diagonal", F.col("pos") - F.col("place")).repartition(*_KEY))
+    votes = hits.groupBy(*_KEY, "n_words", "template", "label", "exact", "merged", "size", "code", "diagonal").agg(
+        F.count("*").alias("hits"), F.collect_set("place").alias("places"), F.min("pos").alias("start"), (F.max("pos") + K).alias("end"),
+        F.flatten(F.collect_set(F.expr("array(struct(pos as at, a_code as code), struct(pos + 1 as at, b_code as code))"))).alias("seen"))
+    near = f"over (partition by {', '.join(_KEY)}, template order by diagonal range between {GAP} preceding and {GAP} following)"
+    found = f"""
+        case when size(places) = size - {K - 1} then struct(1D as score, end)
+        when merged and size(array_distinct(flatten(near_places))) >= {COVERAGE} * (size - {K - 1}) then array_max(transform(
+            filter(near_ends, e -> e > start and e <= start + 2 * size),
+            e -> struct(1 - levenshtein(code, array_join(transform(sequence(start, e - 1), p -> coalesce(known[p], '-')), '')) / size as score, e as end)))
+        end"""
+    return (votes.withColumns({"near_places": F.expr(f"collect_list(places) {near}"), "near_ends": F.expr(f"collect_list(end) {near}"),
+                               "near_seen": F.expr(f"collect_list(seen) {near}")})
+            .withColumn("known", F.map_from_entries(F.array_distinct(F.flatten("near_seen"))))
+            .withColumn("found", F.expr(found)).withColumns({"end": F.col("found.end"), "score": F.col("found.score")})
+            .where(F.col("score") >= COVERAGE))
 
-def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
-    """(doc_id, text_key, label, exact, start, end, score): every verified span, in word positions from 0."""
-    grams = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), words("text").alias("w"))
-             .select("doc_id", "text_key", F.posexplode(_pairs("w", "x", "y")))
-             .select("doc_id", "text_key", "pos", "col.x", "col.y"))
-    table = F.broadcast(templates(docs.sparkSession, phrases, notices))
-    # The join finds equal hashes; comparing the words themselves verifies each hit.
-    hits = (grams.join(table, F.xxhash64("x", "y") == F.col("gram")).where("x = a and y = b")
-            .select("doc_id", "text_key", "template", "label", "exact", "least", "size", "place", "pos", (F.col("pos") - F.col("place")).alias("diagonal")))
-    key = ["doc_id", "text_key", "template", "label", "exact", "least", "size"]
-    votes = hits.groupBy(*key, "diagonal").agg(F.collect_set("place").alias("places"), F.min("pos").alias("start"),
-                                               (F.max("pos") + K).alias("end"))
-    whole = (votes.where(F.col("exact") & (F.size("places") == F.col("size") - K + 1))
-             .select("doc_id", "text_key", "label", "exact", "start", "end", F.lit(1.0).alias("score")))
-    # Neighbouring diagonals of a notice: a gap wider than GAP starts the next group.
-    order = "partition by doc_id, text_key, template order by diagonal"
-    near = (votes.where(~F.col("exact"))
-            .withColumn("new", F.expr(f"cast(diagonal - lag(diagonal, 1, diagonal) over ({order}) > {GAP} as int)"))
-            .withColumn("grp", F.expr(f"sum(new) over ({order})"))
-            .groupBy(*key, "grp").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-                                      F.min("start").alias("start"), F.max("end").alias("end"))
-            .withColumn("score", F.size("places") / (F.col("size") - K + 1)).where(F.col("score") >= F.col("least"))
-            .select("doc_id", "text_key", "label", "exact", "start", "end", "score"))
-    return whole.union(near)
 
+def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
+    """(doc_id, label, exact, start, end, score): every verified span, in word positions from 0.
 
+    Equal rows share their spans. A changed notice may be found from more than one of its words on.
+    """
+    return _spans(docs, phrases, notices).where("template >= 0").select("doc_id", "label", "exact", "start", "end", "score")
 def scan(docs: DataFrame) -> DataFrame:
     """One row for each document: word count, phrases found and where, labels, and a score.
 
@@ -117,13 +134,10 @@ def scan(docs: DataFrame) -> DataFrame:
     share of a template that was found, 0 without any.
     """
     base = lambda column: F.when(F.col("exact"), F.col(column))
-    found = find(docs).groupBy("doc_id", "text_key").agg(
-        F.count(base("start")).alias("n_base"), F.min(base("start")).cast("long").alias("first_word"),
-        F.max(base("start")).cast("long").alias("last_word"), F.array_sort(F.collect_set(base("label"))).alias("base_labels"),
-        F.array_sort(F.collect_set("label")).alias("labels"), F.max("score").alias("score"))
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(words("text")).cast("long").alias("n_words"))
-    same = (counted["doc_id"].eqNullSafe(found["doc_id"])) & (counted["text_key"] == found["text_key"])
-    return counted.join(found, same, "left").select(
-        counted["doc_id"], "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word",
-        F.concat_ws(",", "base_labels").alias("base_labels"), F.concat_ws(",", "labels").alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    named = F.col("template") >= 0
+    labels = lambda column: F.concat_ws(",", F.array_sort(F.collect_set(column)))
+    return (_spans(docs, None, None).groupBy(*_KEY).agg(
+        F.max("n_words").alias("n_words"), F.count(base("start")).alias("n_base"), F.min(base("start")).cast("long").alias("first_word"),
+        F.max(base("start")).cast("long").alias("last_word"), labels(base("label")).alias("base_labels"), labels("label").alias("labels"),
+        F.coalesce(F.max(F.when(named, F.col("score"))), F.lit(0.0)).alias("score"), F.max(F.when(~named, F.col("hits"))).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("text_key", "part", "copy", "copies"))
