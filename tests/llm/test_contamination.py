@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from webtally.llm import contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -54,7 +56,9 @@ def test_benchmark_in_blocks(spark):
     check(spark, block_bytes=500)
 
 
-def test_removal(spark):
+@pytest.mark.parametrize("block_bytes", [contamination.BLOCK_BYTES, 500])
+def test_removal(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
     items, docs = tables()
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     df = spark.createDataFrame(docs, "doc_id bigint, text string")
@@ -66,3 +70,13 @@ def test_removal(spark):
         assert len(words(cut[i])) == n - len(hit)
     assert contamination.remove_spans(df.limit(0), benchmark).collect() == []
     assert contamination.scan(df, benchmark.limit(0)).where("size(hits) > 0").count() == 0
+
+
+def test_very_long_texts(spark):
+    """A made-up item a million words long, and a document that holds its end after as many other words."""
+    item = " ".join(f"w{i}" for i in range(1_000_000))
+    doc = "other " * 1_000_000 + item[-200:].split(" ", 1)[1]
+    n = len(item[-200:].split(" ", 1)[1].split())
+    found = contamination.scan(spark.createDataFrame([(1, doc)], "doc_id int, text string"),
+                               spark.createDataFrame([(5, item)], "item_id int, text string")).first()
+    assert [tuple(s) for s in found.hits] == [(1_000_000, 1_000_000 + n)] and found["items"] == ["5"]

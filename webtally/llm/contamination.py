@@ -28,60 +28,78 @@ from pyspark.sql import functions as F
 from webtally.llm import text as tx
 from webtally.session import checkpoint_root
 
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 _FOUND = ", n_words bigint, hits array<struct<start:int,end:int>>, items array<string>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class _Windows:
-    """Windows of one length: a bitmap turns most lookups away, sorted hashes answer the rest."""
-
-    def __init__(self, items: dict[tuple[bytes, ...], set]):
-        self.length = len(next(iter(items)))
-        words = list(items)
-        blob = np.frombuffer(b" ".join(w for window in words for w in window), np.uint8)
-        start, end, _ = tx.word_spans(blob, np.array([0, len(blob)]), tx.ALPHANUMERIC)
-        hashes = _window_hashes(tx.span_hashes(tx.prefix_hashes(blob), start, end), self.length)[::self.length]
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.windows = [(words[i], sorted(items[words[i]])) for i in order]
+    """Windows of one length, told by an item and the place of their first word in it.
+
+    A bitmap turns most lookups away, sorted hashes answer the rest.
+    """
+
+    def __init__(self, items: _Items, length: int, at: np.ndarray):
+        self.items, self.length = items, length
+        hashes = _window_hashes(items.hashes, length)[at]
+        order = np.lexsort((items.owner[at], hashes))
+        hashes, at = hashes[order], at[order]
+        # An item that repeats a window needs it once.
+        new = np.ones(len(at), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (items.owner[at[1:]] != items.owner[at[:-1]])
+        self.hashes, self.at = hashes[new], at[new]
         self.seen = np.zeros(1 << 22, bool)
-        self.seen[hashes >> np.uint64(42)] = True
+        self.seen[self.hashes >> np.uint64(42)] = True
 
-    def candidates(self, hashes: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(first word, number in ``windows``) of every run of words whose hash is a window's."""
+    def found(self, hashes: np.ndarray, owner: np.ndarray, words: Callable[[int, int], bytes]) -> Iterator[tuple[int, list[str]]]:
+        """(first word, item ids) of every run of words that is a window. ``words`` gives some words of the texts."""
         w = _window_hashes(hashes, self.length)
         at = np.flatnonzero(self.seen[w >> np.uint64(42)])
         at = at[owner[at] == owner[at + self.length - 1]]
-        k = np.searchsorted(self.hashes, w[at])
-        for i, j, h in zip(at.tolist(), k.tolist(), w[at], strict=True):
-            while j < len(self.hashes) and self.hashes[j] == h:
-                yield i, j
-                j += 1
+        first, last = (np.searchsorted(self.hashes, w[at], side) for side in ("left", "right"))
+        for k in np.flatnonzero(last > first).tolist():
+            i = int(at[k])
+            run = words(i, i + self.length)
+            same = [j for j in self.at[first[k]:last[k]].tolist() if self.items.words(j, j + self.length) == run]
+            if same:
+                yield i, [x for x in {self.items.ids[self.items.owner[j]] for j in same} if x is not None]
 
 
-def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    total = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
-    for k in range(length):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[k:k + len(total)]
-    return tx.mix(total)
+class _Items:
+    """The words of all items in one run of bytes."""
 
+    def __init__(self, items: pa.Table):
+        raw, offsets = tx.text_bytes(items["text"].combine_chunks())
+        self.ids = items["item_id"].to_pylist()
+        self.data = tx.LOWER[raw]
+        start, end, owner = tx.word_spans(self.data, offsets, tx.ALPHANUMERIC)
+        self.hashes = tx.span_hashes(tx.prefix_hashes(self.data), start, end)
+        self.start, self.end, self.owner = start.astype(np.int32), end.astype(np.int32), owner.astype(np.int32)
 
-def _words(text: str | None) -> list[bytes]:
-    data = tx.LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    start, end, _ = tx.word_spans(data, np.array([0, len(data)]), tx.ALPHANUMERIC)
-    raw = data.tobytes()
-    return [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+    def words(self, first: int, last: int) -> bytes:
+        return _joined(self.data, self.start[first:last], self.end[first:last])
 
+    def windows(self, n: int) -> list[_Windows]:
+        """The items' windows by length: ``n`` words, or all words of a shorter item."""
+        size = np.bincount(self.owner, minlength=len(self.ids))
+        length = np.minimum(size, n)[self.owner]
+        left = np.cumsum(size)[self.owner] - np.arange(len(self.owner))
+        starts = left >= length
+        windows = [_Windows(self, int(k), np.flatnonzero(starts & (length == k)).astype(np.int32)) for k in np.unique(length)]
+        self.hashes = None
+        return windows
 
-def _index(rows: list, n: int) -> list[_Windows]:
-    by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    for item, text in rows:
-        words = _words(text)
-        size = min(n, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            by_length[size][tuple(words[i:i + size])].update([] if item is None else [str(item)])
-    return [_Windows(x) for x in by_length.values()]
+
+def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
+    return b" ".join(data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True))
+
+
+def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    total = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for k in range(length):
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[k:k + len(total)]
+    return tx.mix(total)
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -109,11 +127,9 @@ def _scanner(index, first: bool, cut: bool) -> Callable:
                     if s:
                         spans[i], items[i] = [(base[i] + y["start"], base[i] + y["end"]) for y in s], set(x)
             for windows in lengths:
-                for i, k in windows.candidates(hashes, owner):
-                    words, its_items = windows.windows[k]
-                    if all(data[start[i + j]:end[i + j]].tobytes() == w for j, w in enumerate(words)):
-                        spans[owner[i]].append((i, i + len(words)))
-                        items[owner[i]].update(its_items)
+                for i, ids in windows.found(hashes, owner, lambda a, b: _joined(data, start[a:b], end[a:b])):
+                    spans[owner[i]].append((i, i + windows.length))
+                    items[owner[i]].update(ids)
             merged = {i: _merge(x) for i, x in spans.items()}
             columns = {c: batch.column(c) for c in batch.schema.names if c not in ("n_words", "hits", "items")}
             if cut:
@@ -143,25 +159,23 @@ def _cut(text: pa.Array, raw, offsets, start, end, merged) -> pa.Array:
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, n: int = 10, cut: bool = False,
-         block_bytes: int = BLOCK_BYTES) -> DataFrame:
+         block_bytes: int | None = None) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` (merged [start, end) word ranges) and ``items`` (ids, sorted).
 
     docs: a column ``text`` and any others, which pass through (columns of docs named like the three
     new ones are replaced). benchmark: ``item_id``, ``text``. With ``cut`` the hit spans are taken out
-    of ``text``; that needs the benchmark in one block.
+    of ``text``, once all blocks are through.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_words", "hits", "items")
     schema = tx.schema_of(docs) + _FOUND
-    items = benchmark.select("item_id", "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    if cut and blocks > 1:
-        raise ValueError(f"the benchmark has {size} bytes; spans can be cut for up to {block_bytes}")
+    blocks = size // (block_bytes or BLOCK_BYTES) + 1
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        index = spark.sparkContext.broadcast(_index([tuple(r) for r in rows], n))
-        docs = docs.mapInArrow(_scanner(index, k == 0, cut), schema)
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
+        index = spark.sparkContext.broadcast(_Items(block).windows(n))
+        docs = docs.mapInArrow(_scanner(index, k == 0, cut and k == blocks - 1), schema)
         if k < blocks - 1:
             checkpoint_root(spark)
             docs = docs.checkpoint(eager=True)
