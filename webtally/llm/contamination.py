@@ -69,12 +69,17 @@ class _Items:
     """The words of all items in one run of bytes."""
 
     def __init__(self, items: pa.Table):
-        raw, offsets = tx.text_bytes(items["text"].combine_chunks())
         self.ids = items["item_id"].to_pylist()
-        self.data = tx.LOWER[raw]
-        start, end, owner = tx.word_spans(self.data, offsets, tx.ALPHANUMERIC)
-        self.hashes = tx.span_hashes(tx.prefix_hashes(self.data), start, end)
-        self.start, self.end, self.owner = start.astype(np.int32), end.astype(np.int32), owner.astype(np.int32)
+        parts, row, at = [], 0, 0
+        for batch, raw, offsets in tx.slices(items.to_batches()):
+            data = tx.LOWER[raw]
+            start, end, owner = tx.word_spans(data, offsets, tx.ALPHANUMERIC)
+            parts.append((data, tx.span_hashes(tx.prefix_hashes(data), start, end),
+                          *(x.astype(np.int32) for x in (start + at, end + at, owner + row))))
+            row, at = row + batch.num_rows, at + len(data)
+        none = np.zeros(0, np.int32)
+        self.data, self.hashes, self.start, self.end, self.owner = (
+            np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (none.astype(np.uint8), none.astype(np.uint64), none, none, none)
 
     def words(self, first: int, last: int) -> bytes:
         return _joined(self.data, self.start[first:last], self.end[first:last])
