@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import EPOCH, access_line, envelopes
 from webtally.operators import summary_check, visits
-from webtally.operators.stored_cells import read_cells, update_cells
+from webtally.operators.stored_cells import read_cells, read_rows, update_cells
 from webtally.sources.topics import decode_messages
 from webtally.streaming import latest, ledger, traffic, wide_row
 from webtally.streaming.counters import delta_store
@@ -107,6 +107,18 @@ def test_updates_in_place_touch_only_their_buckets(spark, tmp_path):
     assert got == {("Counter", str(i)): "0" for i in range(50)} | {("Counter", "7"): "new", ("none", "q"): "b"}
 
 
+def test_a_lookup_reads_few_rows(spark, tmp_path):
+    path = str(tmp_path / "cells")
+    stored = spark.range(60_000).selectExpr("concat('row', id div 3) row_key", "'f' family", "cast(id % 3 as string) qualifier",
+                                            "cast(id as string) value", "struct(id batch_id, id offset) version")
+    update_cells(stored, path, buckets=32)
+    found = read_rows(spark, path, ["row777", "no-such-row"])
+    assert {(r.row_key, r.value) for r in found.collect()} == {("row777", str(i)) for i in (2331, 2332, 2333)}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    # Three cells lie in at most three of 32 files of about 1,900 cells; bloom filters may let one more through.
+    assert 3 <= scan.metrics().apply("numOutputRows").value() < 10_000
+
+
 def test_corrected_figures_are_found_correct(spark, tmp_path):
     d = dt.date(2026, 3, 5)
     daily = spark.createDataFrame([(d, 5, 2)], "day date, pv bigint, uv bigint")

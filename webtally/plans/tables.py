@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from webtally.functions.codec import counter_hex_to_long, counter_text_to_long, long_to_counter_hex
 from webtally.functions.columns import format_day, parse_day, split_key as split_key_col
 from webtally.operators import cells, counters
-from webtally.operators.stored_cells import read_cells, update_cells
+from webtally.operators.stored_cells import read_cells, read_rows, update_cells
 from webtally.operators.stored_counters import add_deltas, create_counters, read_counters
 from webtally.plans.common import prepare, report_days
 from webtally.session import work_dir
@@ -49,6 +49,10 @@ SELECT row_key, family, qualifier, value, version FROM cell_store
 WHERE row_key IN ('Counter', 'test', '2026-03-13', 'no-such-row')
 """
 
+CELL_TABLE_LOOKUP_SQL = "WITH" + MERGED_CELLS_CTE + """
+SELECT * FROM merged WHERE row_key IN ('Counter', 'test', '2026-03-13', 'no-such-row')
+"""
+
 SCAN_FIRST_CELL_SQL = """
 SELECT row_key, arg_min(family, (encode(family), encode(qualifier))) AS family,
        arg_min(qualifier, (encode(family), encode(qualifier))) AS qualifier,
@@ -126,10 +130,19 @@ def cell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the written cells into a stored cell table in place; only the buckets they fall in are rewritten."""
+    return read_cells(spark, _updated_table(spark, data_dir))
+
+
+def cell_table_lookup(spark: SparkSession, data_dir: str, row_keys: list[str] | None = None) -> DataFrame:
+    """Cells of the given rows from a stored, updated cell table, reading only the parts of files that may hold them."""
+    return read_rows(spark, _updated_table(spark, data_dir), DEFAULT_ROW_KEYS if row_keys is None else row_keys)
+
+
+def _updated_table(spark: SparkSession, data_dir: str) -> str:
     path = os.path.join(work_dir(spark, "stored-cells"), "table")
     update_cells(_table(spark, data_dir, "cell_store"), path)
     update_cells(_table(spark, data_dir, "cell_puts"), path)
-    return read_cells(spark, path)
+    return path
 
 
 def summary_rows_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
