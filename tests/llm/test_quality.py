@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,35 @@ def test_every_word_has_its_own_vector(spark, monkeypatch):
     assert alone.join(vectors, ["token", "vector"]).count() == 3
 
 
+def test_sums_are_packed_exactly():
+    rnd = np.random.default_rng(3)
+    rows = [np.zeros(quality.WIDTH), np.full(quality.WIDTH, -1), np.eye(quality.WIDTH)[31] * -31, np.eye(quality.WIDTH)[0] * 32_768]
+    rows += [rnd.integers(-k, k + 1, quality.WIDTH) * (rnd.random(quality.WIDTH) < 0.3) for k in (1, 1, 2, 9, 40_000, 1 << 40)]
+    sums = np.array(rows, np.int64)
+    packed = quality._packed(sums)
+    assert (quality._unpacked(packed) == sums).all() and (quality._unpacked(packed.slice(3, 4)) == sums[3:7]).all()
+    assert len(packed[2].as_py()) == 31 and quality._unpacked(quality._packed(sums[:0])).shape == (0, quality.WIDTH)
+
+
+def test_vectors_like_a_plain_count(spark, monkeypatch):
+    """Made-up texts; every token's sum is worked out again from the tokens two places around it."""
+    monkeypatch.setattr(quality, "HELD", 50)
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choice("a b c d e f ! g1 é".split()) for _ in range(rnd.randint(0, 60))) for _ in range(40)] + [None, "", "a"]
+    want = {}
+    for text in texts:
+        raw = np.frombuffer((text or "").encode(), np.uint8)
+        tokens = quality._tokens(raw, np.array([0, len(raw)]))[0].tolist()
+        for i, token in enumerate(tokens):
+            total = want.setdefault(token, [0] * quality.WIDTH)
+            for j in range(max(0, i - 2), min(len(tokens), i + 3)):
+                for shift in (40, 50) if j != i else ():
+                    total[(tokens[j] >> shift) % quality.WIDTH] += 1 - 2 * (tokens[j] >> (shift + 8) & 1)
+    rows = quality.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).toArrow()
+    got = dict(zip(rows["token"].to_numpy().view(np.uint64).tolist(), quality._unpacked(rows["vector"].combine_chunks()).tolist(), strict=True))
+    assert got == want
+
+
 def test_blocks_do_not_change_scores(spark, sf001, monkeypatch):
     docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
     model = quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))

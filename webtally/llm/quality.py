@@ -74,6 +74,47 @@ def _held(batches: Iterator[pa.RecordBatch], column: str | None = None) -> Itera
         yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
 
 
+def _packed(sums: np.ndarray) -> pa.Array:
+    """Rows of WIDTH integers as binary values, short for rare tokens.
+
+    Entries that add up to less than WIDTH, signs aside, are listed as single steps: a byte with the place, plus WIDTH for
+    -1. Others are written as integers of two or eight bytes. The length of a value tells which it is.
+    """
+    size = np.abs(sums)
+    steps, small = size.sum(axis=1), size.max(axis=1, initial=0) < 1 << 15
+    short = steps < WIDTH
+    length = np.where(short, steps, np.where(small, 2 * WIDTH, 8 * WIDTH))
+    offsets = np.concatenate([[0], np.cumsum(length)])
+    data = np.zeros(offsets[-1], np.uint8)
+    row, place = np.nonzero(sums * short[:, None])
+    value = sums[row, place]
+    data[np.repeat(short, length)] = np.repeat(place + WIDTH * (value < 0), np.abs(value))
+    for rows, kind in ((~short & small, np.int16), (~short & ~small, np.int64)):
+        some = sums[rows].astype(kind).view(np.uint8)
+        data[offsets[:-1][rows][:, None] + np.arange(some.shape[1])] = some
+    return pa.Array.from_buffers(pa.binary(), len(sums), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    """What ``_packed`` has written."""
+    column, n = column.cast(pa.large_binary()), len(column)
+    if not n:
+        return np.zeros((0, WIDTH), np.int64)
+    _, at, values = column.buffers()
+    offsets = np.frombuffer(at, np.int64)[column.offset:column.offset + n + 1]
+    data, offsets = np.frombuffer(values or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+    length = np.diff(offsets)
+    short = length < WIDTH
+    code = data[np.repeat(short, length)]
+    entry = np.repeat(np.arange(n), length * short) * WIDTH + code % WIDTH
+    sums = np.bincount(entry, weights=np.where(code < WIDTH, 1, -1), minlength=n * WIDTH).astype(np.int64).reshape(n, WIDTH)
+    for kind in (np.int16, np.int64):
+        width = WIDTH * np.dtype(kind).itemsize
+        rows = np.flatnonzero(length == width)
+        sums[rows] = data[offsets[rows][:, None] + np.arange(width)].view(kind)
+    return sums
+
+
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for hashes, text in _held(batches):
         tokens, row = np.unique(hashes, return_inverse=True)
@@ -90,21 +131,30 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = total.reshape(-1, WIDTH)
         for at in range(0, len(tokens), 50_000):
             some = slice(at, at + 50_000)
-            vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[some].ravel()), WIDTH).cast(pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[some].view(np.int64)), vectors], ["token", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[some].view(np.int64)), _packed(total[some])], ["token", "vector"])
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each token from rows sorted by token."""
+    tokens, sums = np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
+    for batch in batches:
+        tokens = np.concatenate([tokens, batch.column("token").to_numpy()])
+        if not len(tokens):
+            continue
+        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        tokens, sums = tokens[first], np.add.reduceat(np.concatenate([sums, _unpacked(batch.column("vector"))]), first, axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[:-1]), _packed(sums[:-1])], ["token", "vector"])
+        tokens, sums = tokens[-1:], sums[-1:]  # the next batch may go on with this token
+    yield pa.RecordBatch.from_arrays([pa.array(tokens), _packed(sums)], ["token", "vector"])
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:
-    """(token, vector): the unit vector that all documents give each token, by the token's hash."""
-    spark = docs.sparkSession
-    sums = [F.sum(F.col("vector")[k]).cast("double").alias(f"v{k}") for k in range(WIDTH)]
-    length = F.sqrt(sum((F.col(f"v{k}") * F.col(f"v{k}") for k in range(1, WIDTH)), F.col("v0") * F.col("v0")))
+    """(token, vector): the sum that all documents give each token, by the token's hash, as ``_packed`` writes it."""
+    spark, schema = docs.sparkSession, "token bigint, vector binary"
     path = f"{work_dir(spark, 'words')}/vectors"
-    (docs.select("text").mapInArrow(_sums, "token bigint, vector array<int>").groupBy("token").agg(*sums)
-     .withColumn("length", F.greatest(length, F.lit(1e-9)))
-     .select("token", F.array(*[(F.col(f"v{k}") / F.col("length")).cast("float") for k in range(WIDTH)]).alias("vector"))
-     .write.parquet(path))
-    return spark.read.schema("token bigint, vector array<float>").parquet(path)
+    (docs.select("text").mapInArrow(_sums, schema).repartition("token").sortWithinPartitions("token")
+     .mapInArrow(_totals, schema).write.parquet(path))
+    return spark.read.schema(schema).parquet(path)
 
 
 def _block_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +173,21 @@ def _with_features(docs: DataFrame, vectors: DataFrame, result: Callable[[pa.Rec
     blocks = size // BLOCK + 1
     # Documents with neighbouring ids mostly lie together, so a task meets few blocks.
     block = F.pmod(F.coalesce(F.expr(f"doc_id div {n // blocks + 1}"), F.xxhash64("text")), F.lit(blocks)).cast("bigint")
-    needed = (docs.select(block.alias("block"), "text").mapInArrow(_block_tokens, "block bigint, token bigint").distinct()
-              .join(vectors, "token"))
+    # Partitioned by token, the pairs are made distinct and joined in one shuffle.
+    needed = (docs.select(block.alias("block"), "text").mapInArrow(_block_tokens, "block bigint, token bigint")
+              .repartition("token").distinct().join(vectors, "token"))
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         tokens = found["token"].to_numpy().view(np.uint64)
         order = np.argsort(tokens)
         table = np.zeros((len(tokens) + 1, WIDTH), np.float32)  # the last row is for tokens without a vector
-        if len(tokens):
-            table[:-1] = found["vector"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)[order]
+        at = 0
+        for column in found["vector"].chunks:
+            for k in range(0, len(column), 20_000):
+                sums = _unpacked(column.slice(k, 20_000))
+                table[at:at + len(sums)] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+                at += len(sums)
+        table[:-1] = table[order]
         return pa.Table.from_batches([result(batch, features(raw, offsets, tokens[order], table))
                                       for batch, raw, offsets in tx.slices(texts.to_batches())])
 
