@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm import text as tx
-from webtally.session import work_dir
+from webtally.session import brief_shuffles, work_dir
 
 WIDTH = 32
 NEIGHBOURS = 2
@@ -152,8 +152,9 @@ def word_vectors(docs: DataFrame) -> DataFrame:
     """(token, vector): the sum that all documents give each token, by the token's hash, as ``_packed`` writes it."""
     spark, schema = docs.sparkSession, "token bigint, vector binary"
     path = f"{work_dir(spark, 'words')}/vectors"
-    (docs.select("text").mapInArrow(_sums, schema).repartition("token").sortWithinPartitions("token")
-     .mapInArrow(_totals, schema).write.parquet(path))
+    with brief_shuffles(spark):
+        (docs.select("text").mapInArrow(_sums, schema).repartition("token").sortWithinPartitions("token")
+         .mapInArrow(_totals, schema).write.parquet(path))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -327,7 +328,9 @@ def fit_and_score(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep
 
     path = f"{work_dir(docs.sparkSession, 'features')}/documents"
     schema = tx.schema_of(docs.select(*kept))
-    _with_features(docs, word_vectors(docs), describe, f"{schema}, {name} array<float>").write.parquet(path)
+    vectors = word_vectors(docs)
+    with brief_shuffles(docs.sparkSession):
+        _with_features(docs, vectors, describe, f"{schema}, {name} array<float>").write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     net = _learn(stored.select("doc_id", F.col(name).alias("x")).join(_chosen(labels, sample), "doc_id"))
 
