@@ -181,14 +181,15 @@ def _with_features(docs: DataFrame, vectors: DataFrame, result: Callable[[pa.Rec
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         tokens = found["token"].to_numpy().view(np.uint64)
         order = np.argsort(tokens)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
         table = np.zeros((len(tokens) + 1, WIDTH), np.float32)  # the last row is for tokens without a vector
         at = 0
         for column in found["vector"].chunks:
             for k in range(0, len(column), 20_000):
                 sums = _unpacked(column.slice(k, 20_000))
-                table[at:at + len(sums)] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+                table[place[at:at + len(sums)]] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
                 at += len(sums)
-        table[:-1] = table[order]
         return pa.Table.from_batches([result(batch, features(raw, offsets, tokens[order], table))
                                       for batch, raw, offsets in tx.slices(texts.to_batches())])
 
