@@ -35,10 +35,12 @@ def by_hand(train, texts):
     return out
 
 
-@pytest.mark.parametrize("shard", [40, ngrams.SHARD])
-def test_scores(spark, monkeypatch, shard):
-    """Made-up texts whose words follow each other in habits, with odd rows between."""
+@pytest.mark.parametrize("shard,held,mapped", [(400, 300, True), (ngrams.SHARD, ngrams.HELD, True), (4000, ngrams.HELD, False)])
+def test_scores(spark, monkeypatch, shard, held, mapped):
+    """Made-up texts whose words follow each other in habits, with odd rows between; files in place or fetched."""
     monkeypatch.setattr(ngrams, "SHARD", shard)
+    monkeypatch.setattr(ngrams, "HELD", held)
+    monkeypatch.setattr(ngrams, "_can_be_mapped", lambda path: mapped)
     rnd = random.Random(1)
     vocabulary = [f"w{i}é" for i in range(80)]
     texts = [None, "", " \n", "ONE one One", "never-seen words"]

@@ -7,9 +7,10 @@ pointers lead from a word to its range of successors, and a successor is searche
 range alone. What discounting takes away goes to the words' own probabilities, so each word's
 successors still add up to one.
 
-The trie is split by word hash into shards. Tasks build them; Spark writes each to its own file in
-the shared folder and copies the files to every executor, where all workers map the same
-pages into memory. No shard passes through the driver's memory.
+The trie is split by word hash into shards. Tasks build them from one shuffle of counts, and Spark
+writes each to its own file in the shared folder. Workers map these files into memory and read
+the pages that their texts need; nothing is copied, and no shard passes through the driver. Where the
+shared folder is storage that can't be mapped, such as an object store, executors fetch the files first.
 
 Words are runs of anything but white space, A-Z lower-cased; one end token closes each text and
 stands before its first word. Defined results: a null or empty text is an end token alone;
@@ -19,6 +20,7 @@ without training texts every token gets the same probability.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -33,13 +35,13 @@ from webtally.session import work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
-#: Entries of a shard, about ten bytes each.
-SHARD = 400_000
+#: Bytes of training text for each shard. They give about 600,000 entries of ten bytes at most.
+SHARD = 4 << 20
 #: Keys a task counts before it passes them on.
 HELD = 2_000_000
 #: Counts from here on stand in the list of large counts.
 LARGE = 255
-_SCHEMA = "level int, key bigint, n bigint"
+_SCHEMA = "shard bigint, level int, keys binary, n binary"
 
 
 class Monotone:
@@ -164,78 +166,118 @@ def _pair(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (before & np.uint64(0xFFFFFFFF00000000)) | (hashes >> np.uint64(32))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between ``edges`` as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1,
+                                 [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _count(bits: int):
+    """Counts of words (level 0) and word pairs (level 1): sorted keys and their numbers, a row for each shard they belong to."""
     def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for level, parts in enumerate(zip(*held, strict=True)):
             keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            for at in range(0, len(keys), 200_000):
-                some = slice(at, at + 200_000)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[some]), level, np.int32)),
-                                                  pa.array(keys[some].view(np.int64)), pa.array(n[some])], ["level", "key", "n"])
-
-    held, size = [], 0
-    for _, raw, offsets in tx.slices(batches):
-        hashes, before, _ = _token_stream(raw, offsets)
-        held.append((hashes, _pair(before, hashes)))
-        size += len(hashes)
-        if size >= HELD:
+            shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
+            yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), pa.array(np.full(len(edges) - 1, level, np.int32)),
+                                              _binary(keys, edges), _binary(n.astype(np.int32), edges)], ["shard", "level", "keys", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, raw, offsets in tx.slices(batches):
+            hashes, before, _ = _token_stream(raw, offsets)
+            held.append((hashes, _pair(before, hashes)))
+            size += len(hashes)
+            if size >= HELD:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
             yield from counted(held)
-            held, size = [], 0
-    if held:
-        yield from counted(held)
+    return run
+
+
+class _Counts:
+    """Sums of counts by key. Repeated keys are added up whenever ``HELD`` more have come."""
+
+    def __init__(self):
+        self.parts, self.new = [], 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.new += len(keys)
+        if self.new >= HELD:
+            self.parts, self.new = [self.total()], 0
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        if not self.parts:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, n = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return keys[first], np.add.reduceat(n[order], first)
 
 
 def _build(bits: int):
+    """The file of each shard, with its distinct words and its tokens, from rows sorted by shard."""
+    def built(number: int, levels: tuple[_Counts, _Counts]) -> pa.RecordBatch:
+        (words, n), pairs = levels[0].total(), levels[1].total()
+        blob = Shard.build(number, bits, words, n, *pairs)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(words)]), pa.array([int(n.sum())]), pa.array([blob], pa.binary())],
+                                          ["shard", "words", "tokens", "blob"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        level, n = table["level"].to_numpy(), table["n"].to_numpy()
-        keys = table["key"].to_numpy().view(np.uint64)
-        shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
-        for number in np.unique(shard):
-            parts = []
-            for k in (0, 1):
-                at = np.flatnonzero((shard == number) & (level == k))
-                at = at[np.argsort(keys[at])]
-                parts += [keys[at], n[at]]
-            blob = Shard.build(int(number), bits, *parts)
-            yield pa.RecordBatch.from_arrays([pa.array([int(number)]), pa.array([blob], pa.binary())], ["shard", "blob"])
+        number, levels = None, ()
+        for batch in batches:
+            for shard, level, keys, n in zip(*batch.columns, strict=True):
+                if shard.as_py() != number:
+                    if levels:
+                        yield built(number, levels)
+                    number, levels = shard.as_py(), (_Counts(), _Counts())
+                levels[level.as_py()].add(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int32).astype(np.int64))
+        if levels:
+            yield built(number, levels)
     return run
 
 
 @cache
-def _open(names: tuple[str, ...]) -> dict[int, Shard]:
-    return {s.number: s for s in (Shard(SparkFiles.get(n)) for n in names)}
+def _open(folder: str | None, names: tuple[str, ...]) -> dict[int, Shard]:
+    return {s.number: s for s in (Shard(SparkFiles.get(f"{folder}/{n}") if folder else n) for n in names)}
 
 
 class Model:
-    """File names of the shards and the totals: tokens, distinct tokens."""
+    """Paths of the shards' files and the totals: tokens, distinct tokens. ``folder``: where executors keep fetched files."""
+
+    def __init__(self, names: tuple[str, ...], bits: int, tokens: int, distinct: int, folder: str | None = None):
+        self.names, self.bits, self.tokens, self.distinct, self.folder = names, bits, tokens, distinct, folder
+
 
-    def __init__(self, names: tuple[str, ...], bits: int, tokens: int, distinct: int):
-        self.names, self.bits, self.tokens, self.distinct = names, bits, tokens, distinct
+def _can_be_mapped(path: str) -> bool:
+    return path.startswith(("/", "file:"))
 
 
 def learn(docs: DataFrame) -> Model:
     """The model of all ``text`` in ``docs``."""
     spark = docs.sparkSession
-    folder = work_dir(spark, "ngrams")
-    (docs.select("text").mapInArrow(_count, _SCHEMA).groupBy("level", "key").agg(F.sum("n").alias("n"))
-     .write.parquet(f"{folder}/counts"))
-    counts = spark.read.schema(_SCHEMA).parquet(f"{folder}/counts")
-    size, distinct, tokens = counts.agg(F.count(F.lit(1)), F.count_if(F.col("level") == 0), F.sum(F.when(F.col("level") == 0, F.col("n")))).first()
-    if not size:
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    if not rows:
         return Model((), 1, 0, 0)
     bits = max(1, (size // SHARD).bit_length())
-    shard = F.shiftrightunsigned("key", 64 - bits)
-    blobs = counts.repartition(1 << bits, shard).mapInArrow(_build(bits), "shard bigint, blob binary")
-    # One row is one file: the text writer puts the bytes down as they are.
-    blobs.select(F.col("blob").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{folder}/trie")
-    files = [r[0] for r in spark.read.format("binaryFile").load(f"{folder}/trie").where("length > 4096").select("path").collect()]
-    for path in files:
-        spark.sparkContext.addFile(path)
-    return Model(tuple(sorted(p.rsplit("/", 1)[-1] for p in files)), bits, tokens, distinct)
+    path = work_dir(spark, "ngrams")
+    path = f"{path}/{path.rsplit('/', 1)[-1]}"
+    # One row is one file: the text writer puts the bytes down as they are. The folders' names tell the totals.
+    (docs.select("text").mapInArrow(_count(bits), _SCHEMA).repartition("shard").sortWithinPartitions("shard")
+     .mapInArrow(_build(bits), "shard bigint, words bigint, tokens bigint, blob binary")
+     .withColumn("blob", F.col("blob").cast("string")).write.partitionBy("shard", "words", "tokens").text(path, lineSep="\n"))
+    files = spark.read.format("binaryFile").load(path).select("path", "words", "tokens").collect()
+    names, folder = tuple(sorted(f.path for f in files)), None
+    if _can_be_mapped(path):
+        names = tuple(re.sub("^file:/+", "/", n) for n in names)
+    else:
+        spark.sparkContext.addFile(path, recursive=True)
+        folder = path.rsplit("/", 1)[-1]
+        names = tuple(n.rsplit(f"/{folder}/", 1)[1] for n in names)
+    return Model(names, bits, sum(f.tokens for f in files), sum(f.words for f in files), folder)
 
 
 def score_texts(model: Model, shards: dict[int, Shard], raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -274,7 +316,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, offsets in tx.slices(batches):
-            found = score_texts(model, _open(model.names), raw, offsets)
+            found = score_texts(model, _open(model.folder, model.names), raw, offsets)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, *names])
 
     return docs.mapInArrow(run, f"{tx.schema_of(docs)}, n_tokens bigint, n_known bigint, base_score double, score double")
