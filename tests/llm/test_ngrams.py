@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from webtally.llm import ngrams
+from webtally.llm import mapped, ngrams
 
 
 def tokens(text):
@@ -35,12 +35,12 @@ def by_hand(train, texts):
     return out
 
 
-@pytest.mark.parametrize("shard,held,mapped", [(400, 300, True), (ngrams.SHARD, ngrams.HELD, True), (4000, ngrams.HELD, False)])
-def test_scores(spark, monkeypatch, shard, held, mapped):
+@pytest.mark.parametrize("shard,held,in_place", [(400, 300, True), (mapped.SHARD, ngrams.HELD, True), (4000, ngrams.HELD, False)])
+def test_scores(spark, monkeypatch, shard, held, in_place):
     """Made-up texts whose words follow each other in habits, with odd rows between; files in place or fetched."""
-    monkeypatch.setattr(ngrams, "SHARD", shard)
+    monkeypatch.setattr(mapped, "SHARD", shard)
     monkeypatch.setattr(ngrams, "HELD", held)
-    monkeypatch.setattr(ngrams, "_can_be_mapped", lambda path: mapped)
+    monkeypatch.setattr(mapped, "_can_be_mapped", lambda path: in_place)
     rnd = random.Random(1)
     vocabulary = [f"w{i}é" for i in range(80)]
     texts = [None, "", " \n", "ONE one One", "never-seen words"]
@@ -89,7 +89,7 @@ def test_probabilities_after_a_very_common_word(tmp_path):
         (tmp_path / str(k)).write_bytes(blob)
         shards[k] = ngrams.Shard(str(tmp_path / str(k)))
     total, size = counts[the], sum(counts.values())
-    model = ngrams.Model((), 1, size, len(words))
+    model = ngrams.Model(mapped.Files(), 1, size, len(words))
     for word, n in zip("abcd", seen.values(), strict=True):
         text = np.frombuffer(f"the {word}".encode(), np.uint8)
         score = ngrams.score_texts(model, shards, text, np.array([0, len(text)]))[3][0]

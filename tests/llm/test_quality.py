@@ -4,10 +4,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from webtally.llm import quality
+from webtally.llm import mapped, quality
 from webtally.sources.tables import read_table
 
 
+def stored(vectors):
+    """Every token's sum, as the files hold it."""
+    tokens = [mapped.unpack(path)[1]["tokens"] for path in vectors.files.paths()]
+    assert all((np.diff(t) > 0).all() for t in tokens)
+    tokens = np.sort(np.concatenate(tokens))
+    return dict(zip(tokens.tolist(), vectors.sums(tokens).tolist(), strict=True))
+
+
 def test_tells_held_out_documents_apart(spark, sf001):
     docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
     labels = labels.select("doc_id", F.col("quality").alias("label"))
@@ -24,25 +32,27 @@ def test_every_word_has_its_own_vector(spark, monkeypatch):
     """More words than fit a small table, each between two neighbours of its own."""
     monkeypatch.setattr(quality, "HELD", 5000)
     df = spark.createDataFrame([(i, f"a{i} w{i} b{i}") for i in range(20_000)], "doc_id bigint, text string")
-    vectors = quality.word_vectors(df)
-    assert vectors.count() == vectors.select("token").distinct().count() == 60_000
-    alone = quality.word_vectors(df.where("doc_id = 7"))
-    assert alone.join(vectors, ["token", "vector"]).count() == 3
+    vectors = stored(quality.word_vectors(df))
+    assert len(vectors) == 60_000
+    alone = stored(quality.word_vectors(df.where("doc_id = 7")))
+    assert len(alone) == 3 and alone.items() <= vectors.items()
 
 
 def test_sums_are_packed_exactly():
     rnd = np.random.default_rng(3)
     rows = [np.zeros(quality.WIDTH), np.full(quality.WIDTH, -1), np.eye(quality.WIDTH)[31] * -31, np.eye(quality.WIDTH)[0] * 32_768]
-    rows += [rnd.integers(-k, k + 1, quality.WIDTH) * (rnd.random(quality.WIDTH) < 0.3) for k in (1, 1, 2, 9, 40_000, 1 << 40)]
+    rows += [rnd.integers(-k, k + 1, quality.WIDTH) * (rnd.random(quality.WIDTH) < 0.3) for k in (1, 1, 2, 9, 127, 128, 40_000, 1 << 40)]
     sums = np.array(rows, np.int64)
-    packed = quality._packed(sums)
-    assert (quality._unpacked(packed) == sums).all() and (quality._unpacked(packed.slice(3, 4)) == sums[3:7]).all()
-    assert len(packed[2].as_py()) == 31 and quality._unpacked(quality._packed(sums[:0])).shape == (0, quality.WIDTH)
+    length, data = quality._packed(sums)
+    assert (quality._unpacked(length, data) == sums).all() and length[2] == 31
+    assert quality._unpacked(*quality._packed(sums[:0])).shape == (0, quality.WIDTH)
 
 
 def test_vectors_like_a_plain_count(spark, monkeypatch):
     """Made-up texts; every token's sum is worked out again from the tokens two places around it."""
     monkeypatch.setattr(quality, "HELD", 50)
+    monkeypatch.setattr(quality, "PART", 7)
+    monkeypatch.setattr(mapped, "SHARD", 300)
     rnd = random.Random(5)
     texts = [" ".join(rnd.choice("a b c d e f ! g1 é".split()) for _ in range(rnd.randint(0, 60))) for _ in range(40)] + [None, "", "a"]
     want = {}
@@ -54,27 +64,32 @@ def test_vectors_like_a_plain_count(spark, monkeypatch):
             for j in range(max(0, i - 2), min(len(tokens), i + 3)):
                 for shift in (40, 50) if j != i else ():
                     total[(tokens[j] >> shift) % quality.WIDTH] += 1 - 2 * (tokens[j] >> (shift + 8) & 1)
-    rows = quality.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).toArrow()
-    got = dict(zip(rows["token"].to_numpy().view(np.uint64).tolist(), quality._unpacked(rows["vector"].combine_chunks()).tolist(), strict=True))
-    assert got == want
+    assert stored(quality.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))) == want
 
 
-def test_blocks_do_not_change_scores(spark, sf001, monkeypatch):
-    docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
-    model = quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    whole = {r.doc_id: r.score for r in quality.score(docs, model).select("doc_id", "score").collect()}
-    monkeypatch.setattr(quality, "BLOCK", 50_000)
-    assert {r.doc_id: r.score for r in quality.score(docs, model).select("doc_id", "score").collect()} == pytest.approx(whole, abs=1e-5)
+def test_features_like_a_plain_mean(spark, monkeypatch):
+    """Made-up texts, one of them long; the pooled part is worked out again from the tokens' unit vectors."""
+    monkeypatch.setattr(quality, "PART", 50)
+    texts = ["a b c a", "", "c! " * 400, "a unknown b"]
+    vectors = quality.word_vectors(spark.createDataFrame([(t,) for t in texts[:3]], "text string"))
+    sums, raw = stored(vectors), np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    got = quality.features(raw, offsets, vectors)[:, :quality.WIDTH]
+    for text, row in zip(texts, got, strict=True):
+        tokens = quality._tokens(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0].tolist()
+        units = [np.array(v) / max(np.linalg.norm(v), 1e-9) for v in (sums.get(t, [0] * quality.WIDTH) for t in tokens)]
+        assert row == pytest.approx(np.mean(units, axis=0) if units else np.zeros(quality.WIDTH), abs=1e-5)
 
 
-def test_stored_features_give_the_same_scores(spark, sf0001):
-    docs, labels = (read_table(spark, sf0001, t) for t in ("documents", "labels"))
+def test_shards_do_not_change_scores(spark, sf001, monkeypatch):
+    docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
     docs, labels = docs.withColumn("x", F.lit("own")), labels.select("doc_id", F.col("quality").alias("label"))
-    want = {r.doc_id: r.score for r in quality.score(docs, quality.fit(docs, labels)).collect()}
-    got = quality.fit_and_score(docs, labels, keep_text=False)
-    assert got.columns == [*(c for c in docs.columns if c != "text"), "score"]
-    rows = got.collect()
-    assert {r.doc_id: r.score for r in rows} == pytest.approx(want, abs=1e-5) and {r.x for r in rows} == {"own"}
+    whole = {r.doc_id: r.score for r in quality.score(docs, quality.fit(docs, labels)).select("doc_id", "score").collect()}
+    monkeypatch.setattr(mapped, "SHARD", 50_000)
+    again = quality.score(docs, quality.fit(docs, labels))
+    assert again.columns == [*docs.columns, "score"]
+    rows = again.collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(whole, abs=1e-5) and {r.x for r in rows} == {"own"}
 
 
 def test_odd_rows_and_columns(spark):

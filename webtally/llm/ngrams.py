@@ -19,24 +19,18 @@ without training texts every token gets the same probability.
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from webtally.llm import mapped
 from webtally.llm import text as tx
-from webtally.session import work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
-#: Bytes of training text for each shard. They give about 600,000 entries of ten bytes at most.
-SHARD = 4 << 20
 #: Keys a task counts before it passes them on.
 HELD = 2_000_000
 #: Counts from here on stand in the list of large counts.
@@ -86,24 +80,11 @@ class Monotone:
         return np.where((a < end) & (self.lows[np.minimum(a, top)] == low), a, -1)
 
 
-def _pack(arrays: dict[str, np.ndarray], **more: int) -> bytes:
-    """One block of bytes: a JSON head of 4096 bytes, then the arrays."""
-    places, blocks, at = {}, [], 4096
-    for name, array in arrays.items():
-        raw = array.tobytes()
-        places[name] = (at, len(array), array.dtype.str)
-        blocks.append(raw + b"\0" * (-len(raw) % 8))
-        at += len(blocks[-1])
-    return b"".join([json.dumps({"arrays": places} | more).encode().ljust(4096), *blocks])
-
-
 class Shard:
     """One mapped file of the trie."""
 
     def __init__(self, path: str):
-        raw = np.memmap(path, np.uint8, "r")
-        head = json.loads(raw[:4096].tobytes())
-        part = {k: raw[at:at + n * np.dtype(kind).itemsize].view(kind) for k, (at, n, kind) in head["arrays"].items()}
+        head, part = mapped.unpack(path)
         self.number, self.low = head["shard"], head["low"]
         self.words = Monotone(*(part[f"word_{k}"] for k in ("bits", "zeros", "lows")))
         self.next = Monotone(*(part[f"next_{k}"] for k in ("bits", "zeros", "lows")))
@@ -125,10 +106,10 @@ class Shard:
         large = np.flatnonzero(seen >= LARGE)
         follows = Monotone.build((owner.astype(np.uint64) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF)), 32, len(words) + 1)
         known = Monotone.build(words & inside, low, (1 << wide) + 1)
-        return _pack({f"word_{k}": v for k, v in known.items()} | {f"next_{k}": v for k, v in follows.items()}
-                     | {"counts": counts.astype(np.int64), "seen": np.minimum(seen, LARGE).astype(np.uint8),
-                        "large_at": large, "large": seen[large].astype(np.int64),
-                        "rest": np.stack([(total - taken) / total, total, first], 1).ravel()}, shard=number, low=low)
+        return mapped.pack({f"word_{k}": v for k, v in known.items()} | {f"next_{k}": v for k, v in follows.items()}
+                           | {"counts": counts.astype(np.int64), "seen": np.minimum(seen, LARGE).astype(np.uint8),
+                              "large_at": large, "large": seen[large].astype(np.int64),
+                              "rest": np.stack([(total - taken) / total, total, first], 1).ravel()}, shard=number, low=low)
 
     def look_up(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
         """(count, share left to single words, count as a context, range of successors) of each word."""
@@ -166,21 +147,15 @@ def _pair(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (before & np.uint64(0xFFFFFFFF00000000)) | (hashes >> np.uint64(32))
 
 
-def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The stretches of ``values`` between ``edges`` as binary values."""
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1,
-                                 [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
-
-
 def _count(bits: int):
     """Counts of words (level 0) and word pairs (level 1): sorted keys and their numbers, a row for each shard they belong to."""
     def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for level, parts in enumerate(zip(*held, strict=True)):
             keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
-            edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
-            yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), pa.array(np.full(len(edges) - 1, level, np.int32)),
-                                              _binary(keys, edges), _binary(n.astype(np.int32), edges)], ["shard", "level", "keys", "n"])
+            shard, edges = mapped.shard_edges(keys, bits)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard), pa.array(np.full(len(shard), level, np.int32)), mapped.stretches(keys, edges),
+                 mapped.stretches(n.astype(np.int32), edges)], ["shard", "level", "keys", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -196,31 +171,9 @@ def _count(bits: int):
     return run
 
 
-class _Counts:
-    """Sums of counts by key. Repeated keys are added up whenever ``HELD`` more have come."""
-
-    def __init__(self):
-        self.parts, self.new = [], 0
-
-    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
-        self.parts.append((keys, n))
-        self.new += len(keys)
-        if self.new >= HELD:
-            self.parts, self.new = [self.total()], 0
-
-    def total(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.parts:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        keys, n = (np.concatenate(x) for x in zip(*self.parts, strict=True))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        return keys[first], np.add.reduceat(n[order], first)
-
-
 def _build(bits: int):
     """The file of each shard, with its distinct words and its tokens, from rows sorted by shard."""
-    def built(number: int, levels: tuple[_Counts, _Counts]) -> pa.RecordBatch:
+    def built(number: int, levels: tuple[mapped.Totals, mapped.Totals]) -> pa.RecordBatch:
         (words, n), pairs = levels[0].total(), levels[1].total()
         blob = Shard.build(number, bits, words, n, *pairs)
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(words)]), pa.array([int(n.sum())]), pa.array([blob], pa.binary())],
@@ -233,7 +186,7 @@ def _build(bits: int):
                 if shard.as_py() != number:
                     if levels:
                         yield built(number, levels)
-                    number, levels = shard.as_py(), (_Counts(), _Counts())
+                    number, levels = shard.as_py(), (mapped.Totals(HELD), mapped.Totals(HELD))
                 levels[level.as_py()].add(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int32).astype(np.int64))
         if levels:
             yield built(number, levels)
@@ -241,43 +194,26 @@ def _build(bits: int):
 
 
 @cache
-def _open(folder: str | None, names: tuple[str, ...]) -> dict[int, Shard]:
-    return {s.number: s for s in (Shard(SparkFiles.get(f"{folder}/{n}") if folder else n) for n in names)}
+def _open(files: mapped.Files) -> dict[int, Shard]:
+    return {s.number: s for s in map(Shard, files.paths())}
 
 
 class Model:
-    """Paths of the shards' files and the totals: tokens, distinct tokens. ``folder``: where executors keep fetched files."""
-
-    def __init__(self, names: tuple[str, ...], bits: int, tokens: int, distinct: int, folder: str | None = None):
-        self.names, self.bits, self.tokens, self.distinct, self.folder = names, bits, tokens, distinct, folder
-
+    """The trie's files and the totals: tokens, distinct tokens."""
 
-def _can_be_mapped(path: str) -> bool:
-    return path.startswith(("/", "file:"))
+    def __init__(self, files: mapped.Files, bits: int, tokens: int, distinct: int):
+        self.files, self.bits, self.tokens, self.distinct = files, bits, tokens, distinct
 
 
 def learn(docs: DataFrame) -> Model:
     """The model of all ``text`` in ``docs``."""
-    spark = docs.sparkSession
-    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    if not rows:
-        return Model((), 1, 0, 0)
-    bits = max(1, (size // SHARD).bit_length())
-    path = work_dir(spark, "ngrams")
-    path = f"{path}/{path.rsplit('/', 1)[-1]}"
-    # One row is one file: the text writer puts the bytes down as they are. The folders' names tell the totals.
-    (docs.select("text").mapInArrow(_count(bits), _SCHEMA).repartition("shard").sortWithinPartitions("shard")
-     .mapInArrow(_build(bits), "shard bigint, words bigint, tokens bigint, blob binary")
-     .withColumn("blob", F.col("blob").cast("string")).write.partitionBy("shard", "words", "tokens").text(path, lineSep="\n"))
-    files = spark.read.format("binaryFile").load(path).select("path", "words", "tokens").collect()
-    names, folder = tuple(sorted(f.path for f in files)), None
-    if _can_be_mapped(path):
-        names = tuple(re.sub("^file:/+", "/", n) for n in names)
-    else:
-        spark.sparkContext.addFile(path, recursive=True)
-        folder = path.rsplit("/", 1)[-1]
-        names = tuple(n.rsplit(f"/{folder}/", 1)[1] for n in names)
-    return Model(names, bits, sum(f.tokens for f in files), sum(f.words for f in files), folder)
+    bits = mapped.shard_bits(docs)
+    if bits is None:
+        return Model(mapped.Files(), 1, 0, 0)
+    shards = (docs.select("text").mapInArrow(_count(bits), _SCHEMA).repartition("shard").sortWithinPartitions("shard")
+              .mapInArrow(_build(bits), "shard bigint, words bigint, tokens bigint, blob binary"))
+    files, rows = mapped.store(shards, "ngrams")
+    return Model(files, bits, sum(r.tokens for r in rows), sum(r.words for r in rows))
 
 
 def score_texts(model: Model, shards: dict[int, Shard], raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -316,7 +252,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, offsets in tx.slices(batches):
-            found = score_texts(model, _open(model.folder, model.names), raw, offsets)
+            found = score_texts(model, _open(model.files), raw, offsets)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, *names])
 
     return docs.mapInArrow(run, f"{tx.schema_of(docs)}, n_tokens bigint, n_known bigint, base_score double, score double")

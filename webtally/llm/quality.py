@@ -4,8 +4,8 @@ Random indexing gives every token a fixed sparse random vector, its index, and a
 token's meaning the indexes of its neighbours wherever it occurs. Tokens that keep the
 same company end up with similar vectors, without a matrix of all pairs of tokens. All
 documents take part and every token has a vector of its own, in a table that Spark sums up and
-keeps in the shared folder. To be pooled, documents are dealt out in blocks, and each block
-gets the vectors of its own tokens, so no task or driver holds the whole table.
+keeps in files of the shared folder. Workers map these files and look up the tokens of the texts
+at hand, so no task or driver holds the whole table.
 
 A document is the mean of its tokens' vectors, with a few shares of the text beside them:
 how often a token repeats the one before, how many are signs or capitals, and the like. A
@@ -23,14 +23,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtally.llm import mapped
 from webtally.llm import text as tx
-from webtally.session import brief_shuffles, work_dir
 
 WIDTH = 32
 NEIGHBOURS = 2
@@ -38,8 +39,8 @@ SAMPLE = 50_000
 THRESHOLD = 0.3
 #: Tokens a task takes together before it passes their sums on.
 HELD = 1_000_000
-#: Bytes of text in a block of documents, about.
-BLOCK = 16 << 20
+#: Vectors that are packed, unpacked or added up at a time.
+PART = 50_000
 
 _UPPER = np.zeros(256, bool)
 _UPPER[0x41:0x5B] = True
@@ -60,12 +61,12 @@ def _tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return tx.span_hashes(sums, start, end), start, end, text
 
 
-def _held(batches: Iterator[pa.RecordBatch], column: str | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(hash, text) of the tokens of many texts at a time; a text is told by its number, or by its value in ``column``."""
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hash, number of the text) of the tokens of many texts at a time."""
     held, size, texts = [], 0, 0
     for batch, raw, offsets in tx.slices(batches):
         hashes, _, _, text = _tokens(raw, offsets)
-        held.append((hashes, text + texts if column is None else batch.column(column).to_numpy()[text]))
+        held.append((hashes, text + texts))
         size, texts = size + len(hashes), texts + batch.num_rows
         if size >= HELD:
             yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
@@ -74,146 +75,157 @@ def _held(batches: Iterator[pa.RecordBatch], column: str | None = None) -> Itera
         yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
 
 
-def _packed(sums: np.ndarray) -> pa.Array:
-    """Rows of WIDTH integers as binary values, short for rare tokens.
+def _packed(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of WIDTH integers in few bytes: the length of each row, and the bytes of all.
 
     Entries that add up to less than WIDTH, signs aside, are listed as single steps: a byte with the place, plus WIDTH for
-    -1. Others are written as integers of two or eight bytes. The length of a value tells which it is.
+    -1. Others are written as integers of one, two or eight bytes. The length of a row tells which it is.
     """
     size = np.abs(sums)
-    steps, small = size.sum(axis=1), size.max(axis=1, initial=0) < 1 << 15
+    steps, most = size.sum(axis=1), size.max(axis=1, initial=0)
     short = steps < WIDTH
-    length = np.where(short, steps, np.where(small, 2 * WIDTH, 8 * WIDTH))
+    bytes_each = np.where(most < 1 << 7, 1, np.where(most < 1 << 15, 2, 8))
+    length = np.where(short, steps, WIDTH * bytes_each)
     offsets = np.concatenate([[0], np.cumsum(length)])
     data = np.zeros(offsets[-1], np.uint8)
     row, place = np.nonzero(sums * short[:, None])
     value = sums[row, place]
     data[np.repeat(short, length)] = np.repeat(place + WIDTH * (value < 0), np.abs(value))
-    for rows, kind in ((~short & small, np.int16), (~short & ~small, np.int64)):
+    for kind in (np.int8, np.int16, np.int64):
+        rows = ~short & (bytes_each == np.dtype(kind).itemsize)
         some = sums[rows].astype(kind).view(np.uint8)
         data[offsets[:-1][rows][:, None] + np.arange(some.shape[1])] = some
-    return pa.Array.from_buffers(pa.binary(), len(sums), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    return length.astype(np.uint16), data
 
 
-def _unpacked(column: pa.Array) -> np.ndarray:
+def _unpacked(length: np.ndarray, data: np.ndarray) -> np.ndarray:
     """What ``_packed`` has written."""
-    column, n = column.cast(pa.large_binary()), len(column)
-    if not n:
-        return np.zeros((0, WIDTH), np.int64)
-    _, at, values = column.buffers()
-    offsets = np.frombuffer(at, np.int64)[column.offset:column.offset + n + 1]
-    data, offsets = np.frombuffer(values or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
-    length = np.diff(offsets)
+    n, length = len(length), length.astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(length)])
     short = length < WIDTH
     code = data[np.repeat(short, length)]
     entry = np.repeat(np.arange(n), length * short) * WIDTH + code % WIDTH
     sums = np.bincount(entry, weights=np.where(code < WIDTH, 1, -1), minlength=n * WIDTH).astype(np.int64).reshape(n, WIDTH)
-    for kind in (np.int16, np.int64):
+    for kind in (np.int8, np.int16, np.int64):
         width = WIDTH * np.dtype(kind).itemsize
         rows = np.flatnonzero(length == width)
         sums[rows] = data[offsets[rows][:, None] + np.arange(width)].view(kind)
     return sums
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for hashes, text in _held(batches):
-        tokens, row = np.unique(hashes, return_inverse=True)
-        row, size = row * WIDTH, len(tokens) * WIDTH
-        total = np.zeros(size, np.int32)
-        # An index vector has two entries, +1 or -1, at places that the token's upper hash bits choose.
-        places = [((hashes >> np.uint64(s)).astype(np.int64) & (WIDTH - 1),
-                   1 - 2 * ((hashes >> np.uint64(s + 8)) & np.uint64(1)).astype(np.int32)) for s in (40, 50)]
-        for gap in range(1, NEIGHBOURS + 1):
-            near = text[gap:] == text[:-gap]
-            for at, sign in places:
-                np.add.at(total, row[:-gap] + at[gap:], sign[gap:] * near)
-                np.add.at(total, row[gap:] + at[:-gap], sign[:-gap] * near)
-        total = total.reshape(-1, WIDTH)
-        for at in range(0, len(tokens), 50_000):
-            some = slice(at, at + 50_000)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[some].view(np.int64)), _packed(total[some])], ["token", "vector"])
-
-
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each token from rows sorted by token."""
-    tokens, sums = np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
+def _packed_in_parts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    parts = [_packed(sums[at:at + PART]) for at in range(0, max(len(sums), 1), PART)]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _sums(bits: int):
+    """What many texts at a time give their tokens: sorted tokens and packed vectors, a row for each shard they belong to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, text in _held(batches):
+            tokens, row = np.unique(hashes, return_inverse=True)
+            row, size = row * WIDTH, len(tokens) * WIDTH
+            total = np.zeros(size, np.int32)
+            # An index vector has two entries, +1 or -1, at places that the token's upper hash bits choose.
+            places = [((hashes >> np.uint64(s)).astype(np.int64) & (WIDTH - 1),
+                       1 - 2 * ((hashes >> np.uint64(s + 8)) & np.uint64(1)).astype(np.int32)) for s in (40, 50)]
+            for gap in range(1, NEIGHBOURS + 1):
+                near = text[gap:] == text[:-gap]
+                for at, sign in places:
+                    np.add.at(total, row[:-gap] + at[gap:], sign[gap:] * near)
+                    np.add.at(total, row[gap:] + at[:-gap], sign[:-gap] * near)
+            length, data = _packed_in_parts(total.reshape(-1, WIDTH))
+            shard, edges = mapped.shard_edges(tokens, bits)
+            ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(shard), mapped.stretches(tokens, edges), mapped.stretches(length, edges),
+                                              mapped.stretches(data, ends[edges])], ["shard", "tokens", "length", "data"])
+    return run
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The file of each shard from rows sorted by shard."""
+    def built(number: int, totals: mapped.Totals) -> pa.RecordBatch:
+        tokens, sums = totals.total()
+        length, data = _packed_in_parts(sums)
+        blob = mapped.pack({"tokens": tokens, "ends": np.concatenate([[0], np.cumsum(length, dtype=np.int64)]), "data": data}, shard=number)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([blob], pa.binary())], ["shard", "blob"])
+
+    number, totals = None, None
     for batch in batches:
-        tokens = np.concatenate([tokens, batch.column("token").to_numpy()])
-        if not len(tokens):
-            continue
-        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-        tokens, sums = tokens[first], np.add.reduceat(np.concatenate([sums, _unpacked(batch.column("vector"))]), first, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[:-1]), _packed(sums[:-1])], ["token", "vector"])
-        tokens, sums = tokens[-1:], sums[-1:]  # the next batch may go on with this token
-    yield pa.RecordBatch.from_arrays([pa.array(tokens), _packed(sums)], ["token", "vector"])
-
-
-def word_vectors(docs: DataFrame) -> DataFrame:
-    """(token, vector): the sum that all documents give each token, by the token's hash, as ``_packed`` writes it."""
-    spark, schema = docs.sparkSession, "token bigint, vector binary"
-    path = f"{work_dir(spark, 'words')}/vectors"
-    with brief_shuffles(spark):
-        (docs.select("text").mapInArrow(_sums, schema).repartition("token").sortWithinPartitions("token")
-         .mapInArrow(_totals, schema).write.parquet(path))
-    return spark.read.schema(schema).parquet(path)
-
-
-def _block_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, token) of the tokens in each block of documents, mostly once."""
-    for hashes, block in _held(batches, "block"):
-        order = np.lexsort((hashes, block))
-        hashes, block = hashes[order], block[order]
-        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1])])
-        yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(hashes[new].view(np.int64))], ["block", "token"])
-
-
-def _with_features(docs: DataFrame, vectors: DataFrame, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+        for shard, *values in zip(*batch.columns, strict=True):
+            if shard.as_py() != number:
+                if totals:
+                    yield built(number, totals)
+                number, totals = shard.as_py(), mapped.Totals(PART)
+            tokens, length, data = (np.frombuffer(v.as_py(), kind) for v, kind in zip(values, (np.uint64, np.uint16, np.uint8), strict=True))
+            totals.add(tokens, _unpacked(length, data))
+    if totals:
+        yield built(number, totals)
+
+
+@cache
+def _open(files: mapped.Files) -> dict[int, dict[str, np.ndarray]]:
+    return {head["shard"]: table for head, table in map(mapped.unpack, files.paths())}
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The sum that all documents give each token, by the token's hash."""
+
+    files: mapped.Files
+    bits: int
+
+    def sums(self, tokens: np.ndarray) -> np.ndarray:
+        """A row for each of the sorted ``tokens``, zero for those without a vector."""
+        tables, out = _open(self.files), np.zeros((len(tokens), WIDTH), np.int64)
+        shards, edges = mapped.shard_edges(tokens, self.bits)
+        for number, a, b in zip(shards.tolist(), edges[:-1], edges[1:], strict=True):
+            if (table := tables.get(number)) is None:
+                continue
+            at = np.searchsorted(table["tokens"], tokens[a:b])
+            found = np.flatnonzero(table["tokens"][np.minimum(at, len(table["tokens"]) - 1)] == tokens[a:b])
+            begin, end = table["ends"][at[found]], table["ends"][at[found] + 1]
+            length = end - begin
+            place = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+            out[a + found] = _unpacked(length, table["data"][place])
+        return out
+
+
+def word_vectors(docs: DataFrame) -> WordVectors:
+    """The vectors of all tokens in the ``text`` of ``docs``."""
+    bits = mapped.shard_bits(docs)
+    if bits is None:
+        return WordVectors(mapped.Files(), 1)
+    rows = docs.select("text").mapInArrow(_sums(bits), "shard bigint, tokens binary, length binary, data binary")
+    tables = rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(_tables, "shard bigint, blob binary")
+    return WordVectors(mapped.store(tables, "words")[0], bits)
+
+
+def _with_features(docs: DataFrame, vectors: WordVectors, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
                    schema: str) -> DataFrame:
     """What ``result`` makes of the documents and their features."""
-    n, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    blocks = size // BLOCK + 1
-    # Documents with neighbouring ids mostly lie together, so a task meets few blocks.
-    block = F.pmod(F.coalesce(F.expr(f"doc_id div {n // blocks + 1}"), F.xxhash64("text")), F.lit(blocks)).cast("bigint")
-    # Partitioned by token, the pairs are made distinct and joined in one shuffle.
-    needed = (docs.select(block.alias("block"), "text").mapInArrow(_block_tokens, "block bigint, token bigint")
-              .repartition("token").distinct().join(vectors, "token"))
-
-    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        tokens = found["token"].to_numpy().view(np.uint64)
-        order = np.argsort(tokens)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        table = np.zeros((len(tokens) + 1, WIDTH), np.float32)  # the last row is for tokens without a vector
-        at = 0
-        for column in found["vector"].chunks:
-            for k in range(0, len(column), 20_000):
-                sums = _unpacked(column.slice(k, 20_000))
-                table[place[at:at + len(sums)]] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-                at += len(sums)
-        return pa.Table.from_batches([result(batch, features(raw, offsets, tokens[order], table))
-                                      for batch, raw, offsets in tx.slices(texts.to_batches())])
-
-    return docs.groupBy(block.alias("block")).cogroup(needed.groupBy("block")).applyInArrow(run, schema)
-
-
-def features(raw: np.ndarray, offsets: np.ndarray, tokens: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """(texts, FEATURES): the pooled word vectors and nine shares of each text.
-
-    tokens: sorted hashes. vectors: a row for each of them, and one for all other tokens.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, raw, offsets in tx.slices(batches):
+            yield result(batch, features(raw, offsets, vectors))
+
+    return docs.mapInArrow(run, schema)
+
+
+def features(raw: np.ndarray, offsets: np.ndarray, vectors: WordVectors) -> np.ndarray:
+    """(texts, FEATURES): the pooled word vectors and nine shares of each text."""
     n = len(offsets) - 1
     out = np.zeros((n, FEATURES), np.float32)
     hashes, start, end, text = _tokens(raw, offsets)
     count = np.bincount(text, minlength=n)
     size = np.diff(offsets)
-    some = np.flatnonzero(count)
-    if len(some):
-        row = np.searchsorted(tokens, hashes)
-        row[np.append(tokens, np.uint64(0))[row] != hashes] = len(tokens)
-        first = np.searchsorted(text, some)
-        for at in range(0, len(some), 512):  # pooled in parts, to keep the gathered vectors small
-            a, b = first[at], first[at + 512] if at + 512 < len(some) else len(text)
-            out[some[at:at + 512], :WIDTH] = np.add.reduceat(vectors[row[a:b]], first[at:at + 512] - a, axis=0)
+    tokens, row = np.unique(hashes, return_inverse=True)
+    units = np.zeros((len(tokens), WIDTH), np.float32)
+    for at in range(0, len(tokens), PART):
+        sums = vectors.sums(tokens[at:at + PART])
+        units[at:at + PART] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+    for at in range(0, len(text), PART):  # pooled in parts, to keep the gathered vectors small
+        owner = text[at:at + PART]
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        out[owner[first], :WIDTH] += np.add.reduceat(units[row[at:at + PART]], first, axis=0)
     per_token = lambda x: np.bincount(text, weights=x, minlength=n) / np.maximum(count, 1)
     out[:, :WIDTH] /= np.maximum(count, 1)[:, None]
     again = lambda gap: np.concatenate([np.zeros(min(gap, len(text)), bool),
@@ -302,7 +314,7 @@ def _lists(x: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32()))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[DataFrame, Network]:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[WordVectors, Network]:
     """Word vectors from all ``docs``; a network from those with a ``label`` (0 or 1) in ``labels`` (doc_id, label)."""
     vectors = word_vectors(docs)
 
@@ -313,38 +325,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[DataF
     return vectors, _learn(_with_features(known, vectors, result, "doc_id bigint, label double, x array<float>"))
 
 
-def fit_and_score(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep_text: bool = True) -> DataFrame:
-    """``score(docs, fit(docs, labels))``, but each document's features are worked out once and stored.
-
-    Without ``keep_text`` the result lacks the column ``text``, and the texts needn't be stored.
-    """
-    docs = docs.drop("score")
-    kept = [c for c in docs.columns if c != "text" or keep_text]
-    name = "x"
-    while name in docs.columns:
-        name += "_"
-
-    def describe(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), _lists(x)], [*kept, name])
-
-    path = f"{work_dir(docs.sparkSession, 'features')}/documents"
-    schema = tx.schema_of(docs.select(*kept))
-    vectors = word_vectors(docs)
-    with brief_shuffles(docs.sparkSession):
-        _with_features(docs, vectors, describe, f"{schema}, {name} array<float>").write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    net = _learn(stored.select("doc_id", F.col(name).alias("x")).join(_chosen(labels, sample), "doc_id"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column(name).flatten().to_numpy().reshape(-1, FEATURES)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(net.scores(x).astype(np.float64))],
-                                             [*kept, "score"])
-
-    return stored.mapInArrow(run, f"{schema}, score double")
-
-
-def score(docs: DataFrame, model: tuple[DataFrame, Network]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[WordVectors, Network]) -> DataFrame:
     """``docs`` with ``score`` double: the probability of label 1. A column ``score`` of docs is replaced."""
     docs = docs.drop("score")
     vectors, net = model
@@ -363,5 +344,5 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that a classifier trained on ``labels`` scores at ``threshold`` or more; columns unchanged."""
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    scored = fit_and_score(docs.select("doc_id", "text", others), labels)
+    scored = score(docs.select("doc_id", "text", others), fit(docs, labels))
     return scored.where(F.col("score") >= threshold).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learned from the labels outside fold 0."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.fit_and_score(docs, labels.where(quality.fold() != 0), keep_text=False).select(
+    return quality.score(docs, quality.fit(docs, labels.where(quality.fold() != 0))).select(
         "doc_id", (quality.fold() == 0).alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
