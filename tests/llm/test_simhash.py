@@ -66,8 +66,11 @@ def test_close_pairs(split):
 
 
 def test_repeated_and_missing_ids(spark):
-    """No text is lost where ids repeat or are missing."""
-    a, b = "one two three four", "five six seven eight"
-    df = spark.createDataFrame([(None, a), (None, a), (None, "nine ten eleven"), (3, a), (5, a), (5, b), (7, b), (7, b)], "doc_id bigint, text string")
-    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(df).collect()]
-    assert sorted(kept, key=str) == sorted([(None, a), (None, a), (None, "nine ten eleven"), (3, a), (5, a), (5, b)], key=str)
+    """Made-up groups of equal texts: one row of each stays."""
+    a, b, c, d = "one two three four", "five six seven eight", "nine ten eleven", "twelve thirteen fourteen"
+    rows = [(None, a), (None, a), (3, a), (5, a), (5, b), (7, b), (7, b), (None, c), (None, c), (8, d), (8, d), (9, None), (9, None), (9, "")]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, digest string")
+    kept = simhash.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    kept = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (5, b), (None, c), (8, d), (9, "")], key=str)

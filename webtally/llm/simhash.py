@@ -18,7 +18,7 @@ link.
 
 Defined results: null, empty and blank texts have fingerprint zero and are linked like any
 others; a text with fewer words than a shingle is hashed whole; a group without any doc_id has a
-null ``component_id``, and rows without doc_id always stay.
+null ``component_id``. Of each group one row stays, also where ids repeat or are missing.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def fingerprint(data: np.ndarray, start: list[int], end: list[int], shingle: int
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp bigint): the fingerprint of every document's whole text, as a signed 64-bit integer."""
+    """(doc_id, digest, fp bigint): XXH64 digest and fingerprint of every document's whole text, as signed 64-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, offsets in tx.slices(batches):
             data = tx.LOWER[raw]
@@ -75,9 +75,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                 fps.append(fingerprint(joined[base:to[b - 1] + sizes[b - 1]] if a < b else joined[:0],
                                        (to[a:b] - base).tolist(), (to[a:b] + sizes[a:b] - 1 - base).tolist(), shingle))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(fps, np.uint64).view(np.int64))], ["doc_id", "fp"])
+                [batch.column("doc_id"), batch.column("digest"), pa.array(np.array(fps, np.uint64).view(np.int64))],
+                ["doc_id", "digest", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fp bigint")
+    return (docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+            .mapInArrow(run, "doc_id bigint, digest bigint, fp bigint"))
 
 
 def close_pairs(fps: np.ndarray, radius: int, split: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -182,8 +184,8 @@ def links(prints: DataFrame, radius: int = 2, block: int = BLOCK) -> DataFrame:
     return rows.mapInArrow(compare, "src bigint, dst bigint")
 
 
-def groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fp, component_id): every document with the smallest doc_id of its group."""
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """(doc_id, digest, fp, component, component_id) of every document; ``component`` is never null."""
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint(eager=True)
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
@@ -192,15 +194,26 @@ def groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     joined = (distinct.join(found.withColumnRenamed("node", "fp"), "fp", "left")
               .select("fp", "first", F.coalesce("component", "fp").alias("component")))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(joined.join(smallest, "component").select("fp", "component", "component_id"), "fp")
+
+
+def groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """(doc_id, fp, component_id): every document with the smallest doc_id of its group."""
+    return _grouped(docs, shingle, radius).select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each group, the one with the smallest doc_id; columns unchanged.
 
-    Rows that repeat a doc_id all stay or all go; they stay if one of them is the first of its group.
+    Rows without doc_id come last. Of rows with the same doc_id the one whose text has the smallest digest
+    stays; of rows that repeat both, any one.
     """
-    gone = (groups(docs, shingle, radius).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
-            .where("not first").select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti")
+    same = _grouped(docs, shingle, radius).groupBy("component", "doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    first = (same.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "n")).alias("first"))
+             .select(F.col("first.doc_id").alias("id"), "first.digest", "first.n").checkpoint(eager=True))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return docs.join(rows, docs["doc_id"].eqNullSafe(rows["id"]) & (F.xxhash64(docs["text"]) == rows["digest"]), "left_semi")
+
+    # Few rows repeat both id and text, if any; only these are brought together.
+    return chosen(first.where("n = 1")).unionAll(chosen(first.where("n > 1")).dropDuplicates(["doc_id", "text"]))
