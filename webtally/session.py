@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -85,19 +83,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(_strip_scheme(path), exist_ok=True)
     return path
-
-
-@contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside delete their shuffle files when they end, not when the driver next collects garbage.
-
-    For jobs that store a large intermediate table and go on. The setting is the session's, so other queries that
-    start meanwhile do the same; one that is run again makes its shuffles anew.
-    """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
