@@ -141,3 +141,10 @@ def test_visits_end_after_more_than_thirty_minutes(spark):
     lines = spark.createDataFrame(rows, "agent_ip string, log_time timestamp_ntz, request string, topic string, partition int, offset bigint")
     got = sorted((r.hits, r.entry_request, r.exit_request) for r in visits.sessions(lines).collect())
     assert got == [(1, "r4", "r4"), (4, "r0", "r3")]
+
+
+def test_a_visitors_lines_are_sorted_once_when_gathered(spark):
+    # Each further sort would hold all lines of a task in memory once more.
+    lines = spark.createDataFrame([], "agent_ip string, log_time timestamp_ntz, request string, topic string, partition int, offset bigint")
+    gathered, exchange, _ = visits.sessions(lines)._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning(agent_ip")
+    assert exchange and gathered.count("Sort [") == 1

@@ -15,16 +15,21 @@ def sessions(lines: DataFrame) -> DataFrame:
     """
     at = F.struct("log_time", "topic", "partition", "offset", "request")
     blocks = (lines.groupBy("agent_ip", F.window("log_time", "30 minutes").alias("half_hour"))
-              .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("hits")))
-    order = Window.partitionBy("agent_ip").orderBy("first.log_time")
-    before = F.lag("last.log_time").over(order)
-    new = F.coalesce((F.col("first.log_time") > before + F.expr("INTERVAL 30 MINUTES")).cast("int"), F.lit(0))
-    visits = (blocks.withColumn("new", new).withColumn("visit", F.sum("new").over(order))
-              .groupBy("agent_ip", "visit")
-              .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits")))
-    return visits.select("agent_ip", F.col("first.log_time").alias("session_start"),
-                         F.col("last.log_time").alias("session_end"), "hits",
-                         F.col("first.request").alias("entry_request"), F.col("last.request").alias("exit_request"))
+              .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("hits"))
+              .select("agent_ip", F.col("first.log_time").alias("session_start"), F.col("first.request").alias("entry_request"),
+                      F.col("last.log_time").alias("end"), F.col("last.request").alias("exit"), "hits"))
+    # One sort serves all steps from here on: of each visit only the first block is kept, and what
+    # stands just before the next visit's first block, or last of all, is where the visit ends.
+    order = Window.partitionBy("agent_ip").orderBy("session_start")
+    so_far = F.struct("end", "exit", F.sum("hits").over(order).alias("hits"))
+    starts = (blocks.withColumn("reached", so_far)
+              .withColumn("before", F.lag("reached").over(order))
+              .withColumn("final", F.last("reached").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .where(F.col("before").isNull() | (F.col("session_start") > F.col("before.end") + F.expr("INTERVAL 30 MINUTES"))))
+    visits = starts.withColumn("reached", F.coalesce(F.lead("before").over(order), "final"))
+    return visits.select("agent_ip", "session_start", F.col("reached.end").alias("session_end"),
+                         (F.col("reached.hits") - F.coalesce(F.col("before.hits"), F.lit(0))).alias("hits"),
+                         "entry_request", F.col("reached.exit").alias("exit_request"))
 
 
 def retention(detail: DataFrame) -> DataFrame:
